@@ -174,10 +174,15 @@ def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str =
     hist, areas = read_canopy(spark, root)
     records, violations = deflate_zeros(hist, areas, unit)
     require_empty(violations, "canopy correction failed")
-    cells = shuffled_cells(cells_of(records), seed)
-    csv_sink(cells, f"{out_dir}/canopy.csv", single_file=True)
-    manifest = write_workbook_table(cells.limit(SHEET_ROWS), f"{out_dir}/canopy.xlsx")
-    return {"csv": f"{out_dir}/canopy.csv", "xlsx": manifest}
+    cells = cells_of(records)
+    keyed = cells.withColumn("_h", seeded_hash(seed, cell_key(cells)))
+    ordered = keyed.orderBy("_h", "county", "row_no", "ordinal")
+    csv_file = csv_sink(ordered.select("value", "county"), f"{out_dir}/canopy", single_file=True,
+                        file_name="canopy.csv")
+    capped = ordered.limit(SHEET_ROWS).select("value", "county", "_h", F.col("row_no").alias("_r"),
+                                             F.col("ordinal").alias("_o"))
+    manifest = write_workbook_table(capped, f"{out_dir}/canopy.xlsx", order_by=("_h", "county", "_r", "_o"))
+    return {"csv": csv_file, "xlsx": manifest}
 
 
 # ---------------------------------------------------------------- distribution summaries

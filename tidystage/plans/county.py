@@ -584,3 +584,94 @@ SELECT lower(state) AS state, count(*) AS rows,
        CAST(max(CAST(timezone('UTC', loaded_at) AS DATE) - CAST(date AS DATE)) AS INTEGER) AS max_delay_days
 FROM county_daily GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- survey clusters
+
+def survey_clusters(mask_use: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """k-means clusters of counties by their five answer shares (Spark ML, distributed).
+
+    Missing shares are filled with the column mean first, so every county is assigned; the
+    output keeps the delivered shares, marks filled rows, and gives the distance to the centre.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Imputer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    filled = [f"_{c}" for c in SURVEY_ANSWERS]
+    imputer = Imputer(inputCols=SURVEY_ANSWERS, outputCols=filled, strategy="mean")
+    assembler = VectorAssembler(inputCols=filled, outputCol="_features")
+    kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="cluster", maxIter=50)
+    model = Pipeline(stages=[imputer, assembler, kmeans]).fit(mask_use)
+    centres = model.stages[-1].clusterCenters()
+    spark = mask_use.sparkSession
+    centre_df = spark.createDataFrame([(i, [float(x) for x in c]) for i, c in enumerate(centres)],
+                                      "cluster int, _centre array<double>")
+    scored = model.transform(mask_use).withColumn("cluster", F.col("cluster").cast("int"))
+    feats = vector_to_array("_features")
+    dist = F.sqrt(F.aggregate(F.zip_with(feats, F.col("_centre"), lambda a, b: (a - b) * (a - b)),
+                              F.lit(0.0), lambda acc, x: acc + x))
+    nulls = F.lit(False)
+    for c in SURVEY_ANSWERS:
+        nulls = nulls | F.col(c).isNull()
+    return (scored.join(F.broadcast(centre_df), "cluster")
+            .select(F.col("COUNTYFP").alias("fips"), "cluster", *[F.col(c).alias(c.lower()) for c in SURVEY_ANSWERS],
+                    nulls.alias("imputed"), dist.alias("distance")))
+
+
+def mask_use_clusters(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return survey_clusters(read_table(spark, root, "mask_use"), k)
+
+
+# ---------------------------------------------------------------- files for recipients
+
+def write_samples(samples: DataFrame, violations: DataFrame, out_dir: str, prefix: str = "CV") -> DataFrame:
+    """Gate, then one CSV and one workbook per sample; returns the CSV manifest."""
+    from tidystage.operators.quality import require_empty
+    from tidystage.sinks.csv import csv_fanout_sink
+    from tidystage.sinks.xlsx import workbook_fanout_sink
+    require_empty(violations, "a sample has a survey column without values; nothing written")
+    manifest = csv_fanout_sink(samples, out_dir, prefix, order_by=("state", "county"))
+    workbook_fanout_sink(samples, out_dir, prefix, order_by=("state", "county")).collect()
+    return manifest
+
+
+def deal_state_files(spark: SparkSession, root: str, out_dir: str, n: int, seed: int | str = DEFAULT_SEED,
+                     stage_first: bool = False, sources: dict[str, str] | None = None,
+                     min_rows: int = MIN_ROWS) -> DataFrame:
+    """The dealing job: optionally stage the sources first, build the county table, draw ``n``
+    states, gate completeness, and write ``CV_<i>.csv`` and ``CV_<i>.xlsx`` per recipient."""
+    if stage_first:
+        from tidystage.sources.csv import read_text_csv, stage_sources
+        if not sources:
+            raise ValueError("staging needs the source locations")
+        raw = f"{root.rstrip('/')}/raw"
+        stage_sources(spark, sources, raw).collect()
+        daily = read_text_csv(spark, f"{raw}/covid_nyt").selectExpr(
+            "date", "county", "state", "cast(cast(fips as double) as bigint) as fips", "cast(cases as bigint) cases",
+            "cast(deaths as bigint) deaths", "cast(loaded_at as timestamp) loaded_at")
+        masks = read_text_csv(spark, f"{raw}/maskuse_nyt").selectExpr(
+            "cast(COUNTYFP as bigint) COUNTYFP", *[f"cast({c} as double) {c}" for c in SURVEY_ANSWERS])
+    else:
+        daily, masks = read_inputs(spark, root)
+    samples, violations = deal_states(build_county_table(daily, masks), n, seed, min_rows)
+    return write_samples(samples, violations, out_dir)
+
+
+def csv_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
+                    seed: int | str = DEFAULT_SEED, prefix: str = "CV") -> DataFrame:
+    """Each dealt sample as its own headed CSV file; returns ``(sample_id, file, rows)``."""
+    from tidystage.session import fresh_dir
+    from tidystage.sinks.csv import csv_fanout_sink as fanout
+    samples, _ = deal_states(county_table(spark, root), n, seed)
+    return fanout(samples, fresh_dir(spark, "csv-fanout"), prefix, order_by=("state", "county"))
+
+
+def xlsx_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
+                     seed: int | str = DEFAULT_SEED, prefix: str = "CV") -> DataFrame:
+    """Each dealt sample as its own workbook; returns ``(sample_id, file, rows)``."""
+    from tidystage.session import fresh_dir
+    from tidystage.sinks.xlsx import workbook_fanout_sink
+    samples, _ = deal_states(county_table(spark, root), n, seed)
+    return workbook_fanout_sink(samples, fresh_dir(spark, "xlsx-fanout"), prefix, order_by=("state", "county"))

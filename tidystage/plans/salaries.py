@@ -228,3 +228,12 @@ GROUP BY path, EMPLOYEE_NAME, EMPLOYEE_HOME_DEPARTMENT, EMPLOYEE_JOB_TITLE, INIT
          EMPLOYEE_ANNUAL_BASE_SALARY, EMPLOYEE_FTE
 HAVING count(*) >= 2
 """
+
+
+def salary_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned payroll as headed CSV to a fresh folder and read it back typed."""
+    from tidystage.session import fresh_dir
+    from tidystage.sinks.csv import csv_sink, read_csv
+    table = salary_table(spark, root)
+    out = csv_sink(table, fresh_dir(spark, "salaries-csv"))
+    return read_csv(spark, out, table.schema)

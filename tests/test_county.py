@@ -131,3 +131,16 @@ def test_weighted_draws_follow_weights(spark, sf001):
     for s, w in pool.items():
         expected = 20000 * w / total
         assert abs(counts.get(s, 0) - expected) <= 5 * expected ** 0.5 + 5
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_daily_increments_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(county.daily_increments(spark, root), county.DAILY_INCREMENTS_SQL, root)
+
+
+def test_increments_add_up_to_the_rollup(spark, sf001):
+    inc = county.daily_increments(spark, sf001).groupBy("county", "state").agg(F.sum("new_cases").alias("s"))
+    roll = county.county_rollup(spark, sf001).select("county", "state", "cases")
+    bad = inc.join(roll, ["county", "state"]).where(F.col("s") != F.col("cases"))
+    assert bad.isEmpty()

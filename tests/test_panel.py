@@ -115,3 +115,26 @@ def test_unusable_search_response_fails(spark):
                                '{"count": 0}')])
     with pytest.raises(Exception):
         payloads.search_records(resp).collect()
+
+
+def test_panel_files_name_the_series(spark, sf001):
+    import os
+    import tempfile
+    from tidystage.sources.xlsx_codec import read_first_sheet
+    out = tempfile.mkdtemp(prefix="panels-")
+    manifest = {r.sample_id: r.rows for r in panel.write_country_panels(spark, sf001, out, 4, seed=9).collect()}
+    dealt = panel.country_panels(spark, sf001, 4, seed=9)
+    want = {r.sample_id: r["count"] for r in dealt.groupBy("sample_id").count().collect()}
+    assert manifest == want
+    ids = {r.sample_id: r.panel_id for r in dealt.select("sample_id", "panel_id").distinct().collect()}
+    for i in range(4):
+        with open(os.path.join(out, f"FRED_{i}.csv")) as f:
+            header = f.readline().strip().split(",")
+        assert header[0] == "date" and header[1] == ids[i] and len(header) == 4
+        h2, rows = read_first_sheet(open(os.path.join(out, f"FRED_{i}.xlsx"), "rb").read())
+        assert h2 == header and len(rows) == want[i]
+    assert os.path.exists(os.path.join(out, "dropped", "dropped.csv"))
+
+
+def test_series_growth_matches_sql(spark, sf001):
+    assert_same(panel.series_growth(spark, sf001), panel.SERIES_GROWTH_SQL, sf001, tol=1e-9)

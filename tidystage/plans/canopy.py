@@ -2,9 +2,9 @@
 
 The attribute table of a county raster is a histogram ``(Value, Count)`` of percent tree cover
 over 900 m² cells. Its zero bucket also counts the padding cells outside the county, so the
-job first removes the excess: the cells' total area beyond the county's land area. The original
-correction subtracts that excess *in km²* from a count of cells (unit ``km2``, the default);
-unit ``cells`` converts it to whole cells first. The corrected histogram is then expanded to one
+job first removes the excess: the cells' total area beyond the county's land area. The default
+correction (unit ``km2``) subtracts that excess *in km²* from the count of cells, as the
+published extracts were made; unit ``cells`` converts it to whole cells first. The corrected histogram is then expanded to one
 row per cell and put in a seeded random order, so that a plain uniform sample of rows is a
 uniform sample of land.
 

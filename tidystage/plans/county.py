@@ -675,3 +675,38 @@ def xlsx_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS
     from tidystage.sinks.xlsx import workbook_fanout_sink
     samples, _ = deal_states(county_table(spark, root), n, seed)
     return workbook_fanout_sink(samples, fresh_dir(spark, "xlsx-fanout"), prefix, order_by=("state", "county"))
+
+
+# ---------------------------------------------------------------- daily new counts
+
+def increments_of(daily: DataFrame) -> DataFrame:
+    """New cases and deaths per county and day from the cumulative counters.
+
+    A day's level is its greatest reported value; the new count is the rise of that level over
+    the greatest level of any earlier day, never negative, so repeats, late rows and downward
+    revisions add nothing. The running maximum is a window over one county's days.
+    """
+    per_day = keyed_daily(daily).groupBy("county", "state", "date").agg(
+        F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
+    earlier = Window.partitionBy("county", "state").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    prior_c, prior_d = F.max("cases").over(earlier), F.max("deaths").over(earlier)
+    return per_day.select(
+        "county", "state", "date",
+        F.greatest(F.col("cases") - F.coalesce(prior_c, F.lit(0)), F.lit(0)).alias("new_cases"),
+        F.when(F.col("deaths").isNotNull(),
+               F.greatest(F.col("deaths") - F.coalesce(prior_d, F.lit(0)), F.lit(0))).alias("new_deaths"))
+
+
+def daily_increments(spark: SparkSession, root: str) -> DataFrame:
+    return increments_of(read_table(spark, root, "county_daily"))
+
+
+DAILY_INCREMENTS_SQL = f"""
+WITH p AS (SELECT county, state, date, max(cases) AS cases, max(deaths) AS deaths
+           FROM ({_DAILY_KEYED_SQL}) d GROUP BY ALL),
+w AS (SELECT *, max(cases) OVER e AS pc, max(deaths) OVER e AS pd FROM p
+      WINDOW e AS (PARTITION BY county, state ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT county, state, date, greatest(cases - coalesce(pc, 0), 0) AS new_cases,
+       CASE WHEN deaths IS NOT NULL THEN greatest(deaths - coalesce(pd, 0), 0) END AS new_deaths
+FROM w
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, GDP_EXCLUDED, gdp_country,
@@ -486,3 +486,100 @@ SELECT j.gdp, j.country,
                  AND n_males IS NOT NULL THEN coalesce(al.null_values, 0) ELSE 0 END AS null_values
 FROM j LEFT JOIN al ON al.panel_id = j.gdp
 """
+
+
+# ---------------------------------------------------------------- files for recipients
+
+def write_panel_files(dealt: DataFrame, out_dir: str, prefix: str = "FRED") -> DataFrame:
+    """One CSV and one workbook per sample, ``<prefix>_<i>``, with columns ``date`` and the three
+    series named by their ids. Each sample is one group written by one task; returns a manifest."""
+    import csv
+    import io
+
+    import pyarrow as pa
+
+    from tidystage.sinks.files import qualified, write_bytes_atomically
+    from tidystage.sources.xlsx_codec import write_workbook
+
+    base = qualified(dealt.sparkSession, out_dir)
+    ids = (dealt.join(catalog_ids(dealt), "panel_id")
+           .select("sample_id", "date", "gdp", "females", "males", "gdp_id", "females_id", "males_id"))
+
+    def write(t: pa.Table) -> pa.Table:
+        t = t.sort_by("date")
+        i = t.column("sample_id")[0].as_py()
+        header = ["date", t.column("gdp_id")[0].as_py(), t.column("females_id")[0].as_py(),
+                  t.column("males_id")[0].as_py()]
+        rows = [[r["date"], r["gdp"], r["females"], r["males"]] for r in t.to_pylist()]
+        buf = io.StringIO()
+        w = csv.writer(buf, lineterminator="\n")
+        w.writerow(header)
+        w.writerows([[d.isoformat(), *["" if v is None else repr(v) for v in vals]] for d, *vals in rows])
+        write_bytes_atomically(f"{base}/{prefix}_{i}.csv", buf.getvalue().encode())
+        write_bytes_atomically(f"{base}/{prefix}_{i}.xlsx", write_workbook(header, rows))
+        return pa.table({"sample_id": pa.array([i], type=pa.int32()), "file": [f"{prefix}_{i}"],
+                         "rows": pa.array([len(rows)], type=pa.int64())})
+
+    return ids.groupBy("sample_id").applyInArrow(write, "sample_id int, file string, rows bigint")
+
+
+def catalog_ids(dealt: DataFrame) -> DataFrame:
+    """The series ids behind each dealt panel, carried by the dealt rows' catalogue."""
+    return dealt.select("panel_id", F.col("panel_id").alias("gdp_id"), "_f", "_m").distinct() \
+        .select("panel_id", "gdp_id", F.col("_f").alias("females_id"), F.col("_m").alias("males_id"))
+
+
+def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str) -> DataFrame:
+    """Dealt panel rows that keep the female and male series ids for file headers."""
+    panels, pool = align(catalog, responses)
+    ids = complete_rows(catalog).select("panel_id", "_f", "_m")
+    draws = draw_with_replacement(pool, "panel_id", n, seed)
+    return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id")
+
+
+def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, seed: int | str = DEFAULT_SEED,
+                         key: str | None = None, base_url: str = "https://api.stlouisfed.org/fred",
+                         partitions: int = 8) -> DataFrame:
+    """The panel job: with a service ``key``, fetch and land payloads first (under ``out_dir``);
+    otherwise use the landed responses under ``root``. Writes ``FRED_<i>`` files per recipient
+    and ``dropped.csv`` listing catalogue rows left out for missing observations."""
+    from tidystage.sinks.csv import csv_sink
+    from tidystage.sources.fetch import HttpTransport, fetch_payloads
+    catalog_table = read_table(spark, root, "series_catalog")
+    if key:
+        responses = fetch_payloads(spark, catalog_table, [EMPLOYMENT_TAGS, GDP_TAGS], HttpTransport(base_url, key),
+                                   f"{out_dir}/landed/api_responses", partitions)
+        catalog = catalog_from_payloads(responses)
+    else:
+        responses = read_table(spark, root, "api_responses")
+        catalog = catalog_from_table(catalog_table)
+    csv_sink(coverage(catalog, responses).where(~F.col("complete")), f"{out_dir}/dropped", single_file=True,
+             file_name="dropped.csv")
+    return write_panel_files(deal_panel_rows(catalog, responses, n, seed), out_dir)
+
+
+# ---------------------------------------------------------------- growth of each series
+
+def growth_of(obs: DataFrame) -> DataFrame:
+    """Per series and date, the change from the previous observation in percent.
+
+    NULL when either value is missing or the previous value is zero. The window runs over one
+    series' dates.
+    """
+    w = Window.partitionBy("series_id").orderBy("date")
+    prev = F.lag("value").over(w)
+    return obs.select("series_id", "date", "value", prev.alias("previous"),
+                      F.when(prev != 0, (F.col("value") - prev) / F.abs(prev) * 100.0).alias("pct_change"))
+
+
+def series_growth(spark: SparkSession, root: str) -> DataFrame:
+    return growth_of(payloads.observations(read_table(spark, root, "api_responses")))
+
+
+SERIES_GROWTH_SQL = f"""
+SELECT series_id, date, value, lag(value) OVER w AS previous,
+       CASE WHEN lag(value) OVER w <> 0 THEN (value - lag(value) OVER w) / abs(lag(value) OVER w) * 100.0 END
+           AS pct_change
+FROM ({SERIES_OBSERVATIONS_SQL}) o
+WINDOW w AS (PARTITION BY series_id ORDER BY date)
+"""

@@ -24,6 +24,7 @@ from tidystage.operators.quality import fail_if_any
 from tidystage.operators.rollup import cumulative_rollup
 from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_with_replacement,
                                           draw_without_replacement, number_keys)
+from tidystage.session import cut_lineage
 from tidystage.sources.tables import read_table
 
 # Survey answer columns as delivered, and their names in the county table.
@@ -51,8 +52,18 @@ def standardize_daily(daily: DataFrame) -> DataFrame:
 
 
 def first_seen() -> Column:
-    """Order of observation: the reported date, then arrival time for rows of the same date."""
-    return F.struct(F.col("date").alias("date"), F.col("loaded_at").alias("loaded_at"))
+    """Order of observation as one ``bigint``: the reported date, then arrival time within it.
+
+    The high bits hold the day number and the low 42 bits the arrival delay after midnight of
+    that day in milliseconds (clamped to 0 .. 2^42 - 1, about 139 years). One fixed-width
+    ordering value keeps ``min_by`` inside Spark's hash aggregation; a struct ordering would
+    force a sort-based aggregate.
+    """
+    day = F.unix_date(F.col("date")).cast("bigint")
+    midnight_ms = day * 86_400_000
+    arrival_ms = F.coalesce(F.unix_millis(F.col("loaded_at")), midnight_ms)
+    delay = F.least(F.greatest(arrival_ms - midnight_ms, F.lit(0)), F.lit((1 << 42) - 1))
+    return F.shiftleft(day, 42) + delay
 
 
 def roll_up_counties(daily: DataFrame, keep_first_date: bool = False) -> DataFrame:
@@ -108,6 +119,12 @@ def county_table(spark: SparkSession, root: str) -> DataFrame:
     return build_county_table(*read_inputs(spark, root))
 
 
+def stored_county_table(spark: SparkSession, root: str) -> DataFrame:
+    """The county table computed once and read back from the checkpoint folder, for jobs that
+    use it several times (profiles, draws, dealing)."""
+    return cut_lineage(county_table(spark, root))
+
+
 def survey_table(spark: SparkSession, root: str) -> DataFrame:
     return standardize_survey(read_table(spark, root, "mask_use"))
 
@@ -202,17 +219,17 @@ def draws_from_table(table: DataFrame, n: int, seed: int | str, min_rows: int =
 
 def draw_groups(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                 seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
-    return draws_from_table(county_table(spark, root), n, seed, min_rows, "uniform")
+    return draws_from_table(stored_county_table(spark, root), n, seed, min_rows, "uniform")
 
 
 def draw_groups_without_replacement(spark: SparkSession, root: str, n: int = 2,
                                     seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
-    return draws_from_table(county_table(spark, root), n, seed, min_rows, "distinct")
+    return draws_from_table(stored_county_table(spark, root), n, seed, min_rows, "distinct")
 
 
 def draw_groups_weighted(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                          seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
-    return draws_from_table(county_table(spark, root), n, seed, min_rows, "weighted")
+    return draws_from_table(stored_county_table(spark, root), n, seed, min_rows, "weighted")
 
 
 def completeness_violations(table: DataFrame, draws: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
@@ -236,14 +253,14 @@ def deal_states(table: DataFrame, n: int, seed: int | str, min_rows: int = MIN_R
 def state_samples(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                   seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
     """The dealt table; evaluating it fails when a drawn sample fails the completeness gate."""
-    samples, violations = deal_states(county_table(spark, root), n, seed, min_rows)
+    samples, violations = deal_states(stored_county_table(spark, root), n, seed, min_rows)
     msg = F.concat(F.lit("sample "), F.col("sample_id").cast("string"), F.lit(" has no value in "), F.col("column"))
     return fail_if_any(samples, violations, msg)
 
 
 def sample_completeness(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                         seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
-    table = county_table(spark, root)
+    table = stored_county_table(spark, root)
     draws = draws_from_table(table, n, seed, min_rows, "uniform")
     return completeness_violations(table, draws, min_rows)
 
@@ -655,7 +672,7 @@ def deal_state_files(spark: SparkSession, root: str, out_dir: str, n: int, seed:
             "cast(COUNTYFP as bigint) COUNTYFP", *[f"cast({c} as double) {c}" for c in SURVEY_ANSWERS])
     else:
         daily, masks = read_inputs(spark, root)
-    samples, violations = deal_states(build_county_table(daily, masks), n, seed, min_rows)
+    samples, violations = deal_states(cut_lineage(build_county_table(daily, masks)), n, seed, min_rows)
     return write_samples(samples, violations, out_dir)
 
 
@@ -664,7 +681,7 @@ def csv_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
     """Each dealt sample as its own headed CSV file; returns ``(sample_id, file, rows)``."""
     from tidystage.session import fresh_dir
     from tidystage.sinks.csv import csv_fanout_sink as fanout
-    samples, _ = deal_states(county_table(spark, root), n, seed)
+    samples, _ = deal_states(stored_county_table(spark, root), n, seed)
     return fanout(samples, fresh_dir(spark, "csv-fanout"), prefix, order_by=("state", "county"))
 
 
@@ -673,7 +690,7 @@ def xlsx_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS
     """Each dealt sample as its own workbook; returns ``(sample_id, file, rows)``."""
     from tidystage.session import fresh_dir
     from tidystage.sinks.xlsx import workbook_fanout_sink
-    samples, _ = deal_states(county_table(spark, root), n, seed)
+    samples, _ = deal_states(stored_county_table(spark, root), n, seed)
     return workbook_fanout_sink(samples, fresh_dir(spark, "xlsx-fanout"), prefix, order_by=("state", "county"))
 
 

@@ -33,19 +33,19 @@ def build_session(app_name: str = "tidystage", master: str | None = None,
 def shared_base(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    In local mode with the setting absent, a fresh folder is made once per process and
-    registered as the checkpoint directory; on a cluster the setting is required.
+    In local mode with the setting absent, a fresh folder is made once per application; on a
+    cluster the setting is required. The folder is also made the checkpoint directory if none is
+    set yet.
     """
-    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getConf().get("spark.checkpoint.dir", None) or _local_base.get(sc.applicationId)
     if not base:
-        base = _local_base.get(spark.sparkContext.applicationId)
-    if not base:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="tidystage-")
-        _local_base[spark.sparkContext.applicationId] = base
-        spark.sparkContext.setCheckpointDir(base + "/checkpoints")
+        _local_base[sc.applicationId] = base
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(base.rstrip("/") + "/checkpoints")
     return base.rstrip("/")
 
 
@@ -57,3 +57,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used where a job must fix its own fan-out."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the checkpoint folder and continue from the stored copy.
+
+    Used where a small intermediate table (one row per county or state) feeds several parts of
+    one plan, so that it is computed once instead of once per use.
+    """
+    shared_base(df.sparkSession)
+    return df.checkpoint(eager=True)

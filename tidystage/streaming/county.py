@@ -25,7 +25,7 @@ from tidystage.streaming.versioned import VersionedTable, replace_by_key
 
 KEYS = ["county", "state"]
 ROLLUP_SCHEMA = ("county string, state string, cases bigint, deaths bigint, last_record_on date, fips bigint, "
-                 "first_seen struct<date: date, loaded_at: timestamp>")
+                 "first_seen bigint")
 REPORTS_SCHEMA = "state string, date date, reporting bigint, rows bigint, max_cases bigint"
 CLOSE_DAYS = 15
 # End-of-input marker: a row far in the future that moves the watermark past every real day.
@@ -46,7 +46,7 @@ def _run(writer) -> None:
 # ---------------------------------------------------------------- county table, continuously
 
 def run_county_rollup_stream(spark: SparkSession, deliveries: str, mask_use: DataFrame, work_dir: str,
-                             files_per_batch: int = 16) -> DataFrame:
+                             files_per_batch: int = 64) -> DataFrame:
     """Process every delivery available now, then return the current county table."""
     table = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA)
     rolled = roll_up_counties(read_deliveries(spark, deliveries, SCHEMAS["county_daily"], files_per_batch),
@@ -74,7 +74,7 @@ def _report_rows(rows: DataFrame, close_days: int) -> DataFrame:
 
 
 def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str, close_input: bool = True,
-                            files_per_batch: int = 16, close_days: int = CLOSE_DAYS) -> DataFrame:
+                            files_per_batch: int = 64, close_days: int = CLOSE_DAYS) -> DataFrame:
     """Process the deliveries available now; with ``close_input`` also close every open day.
 
     Returns the closed days so far. Late rows are appended to ``<work_dir>/late``.

@@ -29,7 +29,7 @@ def _parse(chosen: DataFrame) -> DataFrame:
 
 
 def run_observation_stream(spark: SparkSession, deliveries: str, work_dir: str,
-                           files_per_batch: int = 4) -> DataFrame:
+                           files_per_batch: int = 64) -> DataFrame:
     """Process every landed response available now; returns the current observations table."""
     table = VersionedTable(spark, f"{work_dir}/table", OBSERVATIONS_SCHEMA)
     responses = read_deliveries(spark, deliveries, SCHEMAS["api_responses"], files_per_batch)

@@ -37,16 +37,24 @@ def test_expanded_cells_match_histogram(spark, sf001):
     assert dup.isEmpty()
 
 
-def test_shuffle_keeps_the_multiset_and_sheet_rows_match(spark, sf001):
+def test_shuffle_keeps_the_multiset_and_sheet_rows_are_its_head(spark, sf001):
     cells = canopy.canopy_cells(spark, sf001, seed=42)
     assert_same(cells.groupBy("county", "value").agg(F.count(F.lit(1)).alias("n")),
                 _multiset_sql(canopy.CANOPY_CELLS_SQL), sf001)
+    total = duck(sf001).execute(f"SELECT count(*) FROM ({canopy.CANOPY_CELLS_SQL}) x").fetchone()[0]
     sheet = canopy.canopy_sheet_rows(spark, sf001, seed=42)
-    assert_same(sheet.groupBy("county", "value").agg(F.count(F.lit(1)).alias("n")),
-                _multiset_sql(canopy.canopy_sheet_rows_sql(42)), sf001)
-    first = [tuple(r) for r in canopy.canopy_cells(spark, sf001, seed=42).limit(20).collect()]
-    want = duck(sf001).execute(canopy.canopy_sheet_rows_sql(42)).fetchmany(20)
-    assert first == [tuple(r) for r in want]
+    assert sheet.count() == min(total, canopy.SHEET_ROWS)
+    head = [tuple(r) for r in canopy.canopy_cells(spark, sf001, seed=42).limit(50).collect()]
+    assert head == [tuple(r) for r in canopy.canopy_sheet_rows(spark, sf001, seed=42).limit(50).collect()]
+    other = [tuple(r) for r in canopy.canopy_cells(spark, sf001, seed=43).limit(50).collect()]
+    assert head != other
+    over = (sheet.groupBy("county", "value").agg(F.count(F.lit(1)).alias("k"))
+            .join(cells.groupBy("county", "value").agg(F.count(F.lit(1)).alias("n")), ["county", "value"], "left")
+            .where("n IS NULL OR k > n"))
+    assert over.isEmpty()
+    share_sheet = sheet.agg(F.avg((F.col("value") == 0).cast("double"))).first()[0]
+    share_all = cells.agg(F.avg((F.col("value") == 0).cast("double"))).first()[0]
+    assert abs(share_sheet - share_all) < 0.005
 
 
 def _hist(spark, rows, area, name="alder"):

@@ -21,7 +21,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystage.functions.hashing import seeded_hash
 from tidystage.operators.histogram import cell_excess, expand_counts, km2_to_cells, weighted_rank_pick
 from tidystage.operators.quality import fail_if_any, require_empty
 from tidystage.sources.tables import read_table
@@ -147,13 +146,14 @@ def expanded_cells(spark: SparkSession, root: str) -> DataFrame:
     return cells_of(guarded_histogram(*read_canopy(spark, root)))
 
 
-def cell_key(cells: DataFrame) -> Column:
-    return F.concat_ws("/", F.col("county"), F.col("row_no").cast("string"), F.col("ordinal").cast("string"))
+def cell_hash(seed: int | str) -> Column:
+    """Seeded 64-bit hash of a cell's address, computed natively (xxHash64) for every cell."""
+    return F.xxhash64(F.lit(str(seed)), F.col("county"), F.col("row_no"), F.col("ordinal"))
 
 
 def shuffled_cells(cells: DataFrame, seed: int | str) -> DataFrame:
-    """Cells in a seeded random order: a distributed sort on ``h(seed, county/row_no/ordinal)``."""
-    keyed = cells.withColumn("_h", seeded_hash(seed, cell_key(cells)))
+    """Cells in a seeded random order: a distributed sort on the cell hash, ties by address."""
+    keyed = cells.withColumn("_h", cell_hash(seed))
     return keyed.orderBy("_h", "county", "row_no", "ordinal").select("value", "county")
 
 
@@ -175,7 +175,7 @@ def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str =
     records, violations = deflate_zeros(hist, areas, unit)
     require_empty(violations, "canopy correction failed")
     cells = cells_of(records)
-    keyed = cells.withColumn("_h", seeded_hash(seed, cell_key(cells)))
+    keyed = cells.withColumn("_h", cell_hash(seed))
     ordered = keyed.orderBy("_h", "county", "row_no", "ordinal")
     csv_file = csv_sink(ordered.select("value", "county"), f"{out_dir}/canopy", single_file=True,
                         file_name="canopy.csv")
@@ -304,15 +304,6 @@ FROM ({DEFLATED_HISTOGRAM_SQL}) d WHERE count > 0
 CANOPY_CELLS_SQL = f"SELECT value, county FROM ({EXPANDED_CELLS_SQL}) x"
 
 
-def canopy_sheet_rows_sql(seed: int | str = DEFAULT_SEED) -> str:
-    return f"""
-    SELECT value, county FROM ({EXPANDED_CELLS_SQL}) x
-    ORDER BY ('0x' || substr(md5('{seed}:' || county || '/' || row_no || '/' || ordinal), 1, 15))::BIGINT,
-             county, row_no, ordinal
-    LIMIT {SHEET_ROWS}
-    """
-
-
 _CUM_SQL = f"""
 SELECT county, value, count,
        sum(count) OVER (PARTITION BY county ORDER BY value ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,

@@ -123,3 +123,14 @@ def test_sample_shares_follow_the_histogram(spark, sf001):
     share = {r.county: r.zero_share for r in canopy.county_stats(rec).collect()}
     for c, z in zero.items():
         assert abs(z - share[c]) < 5 * (share[c] * (1 - share[c]) / k) ** 0.5 + 1e-3
+
+
+def test_expansion_of_a_failing_histogram_fails(spark):
+    hist, areas = _hist(spark, [(0, 1), (40, 4999)], 3)
+    records, violations = canopy.deflate_zeros(hist, areas)
+    from tidystage.operators.quality import guard
+    with pytest.raises(Exception):
+        guard(canopy.cells_of(records), canopy.correction_problems(violations)).collect()
+    with pytest.raises(Exception):
+        guard(canopy.shuffled_cells(canopy.cells_of(records), 1).limit(3),
+              canopy.correction_problems(violations)).collect()

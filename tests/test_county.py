@@ -144,3 +144,22 @@ def test_increments_add_up_to_the_rollup(spark, sf001):
     roll = county.county_rollup(spark, sf001).select("county", "state", "cases")
     bad = inc.join(roll, ["county", "state"]).where(F.col("s") != F.col("cases"))
     assert bad.isEmpty()
+
+
+def test_survey_clusters_assign_each_county_to_its_nearest_centre(spark, sf001):
+    out = county.mask_use_clusters(spark, sf001, k=4).collect()
+    masks = county.read_table(spark, sf001, "mask_use")
+    assert len(out) == masks.count() and {r.cluster for r in out} <= set(range(4))
+    cols = ["never", "rarely", "sometimes", "frequently", "always"]
+    means = {c: sum(getattr(r, c) for r in out if getattr(r, c) is not None) /
+             max(1, sum(1 for r in out if getattr(r, c) is not None)) for c in cols}
+    points = [[getattr(r, c) if getattr(r, c) is not None else means[c] for c in cols] for r in out]
+    centres = {}
+    for r, p in zip(out, points):
+        centres.setdefault(r.cluster, []).append(p)
+    centres = {k: [sum(x) / len(v) for x in zip(*v)] for k, v in centres.items()}
+    for r, p in zip(out, points):
+        dist = {k: sum((a - b) ** 2 for a, b in zip(p, c)) ** 0.5 for k, c in centres.items()}
+        assert dist[r.cluster] <= min(dist.values()) + 1e-6
+        assert abs(dist[r.cluster] - r.distance) < 1e-6
+        assert r.imputed == any(getattr(r, c) is None for c in cols)

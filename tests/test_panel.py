@@ -138,3 +138,20 @@ def test_panel_files_name_the_series(spark, sf001):
 
 def test_series_growth_matches_sql(spark, sf001):
     assert_same(panel.series_growth(spark, sf001), panel.SERIES_GROWTH_SQL, sf001, tol=1e-9)
+
+
+def test_duplicate_gender_fails_panels_too(spark):
+    import datetime as dt
+    e = panel.EMPLOYMENT_TAGS
+    rows = [("A", "Employment to Population Rate: All Ages: Females for Arcadia", e),
+            ("B", "Employment to Population Rate: All Ages: Females for Arcadia", e),
+            ("M", "Employment to Population Rate: All Ages: Males for Arcadia", e),
+            ("G", "Gross Domestic Product for Arcadia", panel.GDP_TAGS)]
+    catalog, bad = panel.catalog_parts(_catalog(spark, rows))
+    resp = _responses(spark, [("r1", "series/observations", "G", None, 0, dt.datetime(2021, 1, 1), 200,
+                               '{"observations": []}')])
+    from tidystage.operators.quality import guard
+    with pytest.raises(Exception):
+        guard(panel.align(catalog, resp)[0], bad).collect()
+    with pytest.raises(Exception):
+        guard(panel.coverage(catalog, resp), bad).count()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidystage.functions.hashing import seeded_hash, seeded_pick
-from tidystage.operators.quality import fail_if_any
+from tidystage.operators.quality import guard, problems
 
 
 def number_keys(df: DataFrame, key: str, name: str = "key_no") -> DataFrame:
@@ -30,16 +30,19 @@ def int_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("bigint")
 
 
-def _empty(pool: DataFrame, m: Column) -> DataFrame:
-    """One row when the pool size ``m`` is zero, else none."""
-    return pool.sparkSession.range(1).where(m == 0)
+def pool_problems(pool: DataFrame, key: str, n: int | None = None) -> DataFrame:
+    """``problem`` rows for an empty pool, or (with ``n``) a pool too small for ``n`` distinct draws."""
+    m = pool.select(key).distinct().agg(F.count(F.lit(1))).scalar()
+    bad = (m == 0) if n is None else ((m == 0) | (m < n))
+    text = "cannot draw from an empty pool" if n is None else f"cannot draw {n} distinct groups from a smaller or empty pool"
+    return problems(pool.sparkSession.range(1).where(bad), text)
 
 
 def _draw_ids(pool: DataFrame, n: int) -> DataFrame:
     return pool.sparkSession.range(n).select(F.col("id").cast("int").alias("draw_id"))
 
 
-def draw_with_replacement(pool: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
+def draw_with_replacement(pool: DataFrame, key: str, n: int, seed: int | str, checked: bool = True) -> DataFrame:
     """``n`` independent uniform draws from the distinct values of ``key``.
 
     Draw ``i`` takes pool entry ``h(seed, i) mod m`` of the pool sorted ascending. An empty
@@ -49,25 +52,24 @@ def draw_with_replacement(pool: DataFrame, key: str, n: int, seed: int | str) ->
     m = numbered.agg(F.count(F.lit(1))).scalar()
     draws = _draw_ids(pool, n).withColumn("_no", seeded_pick(seed, F.col("draw_id"), m).cast("int"))
     out = draws.join(numbered, "_no").select("draw_id", key)
-    return fail_if_any(out, _empty(pool, m), "cannot draw from an empty pool")
+    return guard(out, pool_problems(pool, key)) if checked else out
 
 
-def draw_without_replacement(pool: DataFrame, key: str, n: int, seed: int | str) -> DataFrame:
+def draw_without_replacement(pool: DataFrame, key: str, n: int, seed: int | str, checked: bool = True) -> DataFrame:
     """``n`` distinct values of ``key`` in a uniformly random order.
 
     Sorting the pool by ``h(seed, value)`` gives a uniform permutation; its first ``n`` entries
     are a uniform ``n``-subset in uniform order. Raises if the pool is empty or smaller than ``n``.
     """
     keys = pool.select(key).distinct()
-    m = keys.agg(F.count(F.lit(1))).scalar()
     ranked = keys.withColumn("_h", seeded_hash(seed, F.col(key)))
     ranked = ranked.withColumn("draw_id", (F.row_number().over(Window.orderBy("_h", key)) - 1).cast("int"))
     out = ranked.where(F.col("draw_id") < n).select("draw_id", key)
-    too_few = pool.sparkSession.range(1).where((m == 0) | (m < n))
-    return fail_if_any(out, too_few, f"cannot draw {n} distinct groups from a smaller or empty pool")
+    return guard(out, pool_problems(pool, key, n)) if checked else out
 
 
-def draw_weighted(pool: DataFrame, key: str, weight: str, n: int, seed: int | str) -> DataFrame:
+def draw_weighted(pool: DataFrame, key: str, weight: str, n: int, seed: int | str,
+                  checked: bool = True) -> DataFrame:
     """``n`` independent draws, value ``v`` drawn with probability ``weight(v) / total``.
 
     Each draw picks a point ``t = h(seed, i) mod total`` on the line of cumulative integer
@@ -85,8 +87,8 @@ def draw_weighted(pool: DataFrame, key: str, weight: str, n: int, seed: int | st
     draws = _draw_ids(pool, n).withColumn("_t", seeded_pick(seed, F.col("draw_id"), F.coalesce(total, F.lit(0))))
     draws = draws.withColumn("_b", int_div(F.col("_t"), width))
     hit = draws.join(buckets, "_b").where((F.col("_lo") <= F.col("_t")) & (F.col("_t") < F.col("_hi")))
-    m = stats.select("m").scalar()
-    return fail_if_any(hit.select("draw_id", key), _empty(pool, m), "cannot draw from an empty pool")
+    out = hit.select("draw_id", key)
+    return guard(out, pool_problems(grouped, key)) if checked else out
 
 
 def deal_groups(data: DataFrame, draws: DataFrame, key: str, sample_col: str = "sample_id") -> DataFrame:

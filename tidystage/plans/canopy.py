@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.operators.histogram import cell_excess, expand_counts, km2_to_cells, weighted_rank_pick
-from tidystage.operators.quality import fail_if_any, require_empty
+from tidystage.operators.quality import guard, problems, require_empty
 from tidystage.sources.tables import read_table
 
 SHEET_ROWS = 1_000_001
@@ -105,10 +105,21 @@ def read_canopy(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
             read_table(spark, root, "county_area"))
 
 
+def correction_problems(violations: DataFrame) -> DataFrame:
+    return problems(violations, F.concat(F.lit("canopy correction failed for "), F.col("county"),
+                                         F.lit(": "), F.col("reason")))
+
+
+def corrected(spark: SparkSession, root: str, unit: str = "km2") -> tuple[DataFrame, DataFrame]:
+    """``(records, problems)`` of the corrected histograms under ``root``."""
+    records, violations = deflate_zeros(*read_canopy(spark, root), unit)
+    return records, correction_problems(violations)
+
+
 def guarded_histogram(hist: DataFrame, areas: DataFrame, unit: str = "km2") -> DataFrame:
+    """The corrected records, failing when any county fails the correction (a final output)."""
     records, violations = deflate_zeros(hist, areas, unit)
-    msg = F.concat(F.lit("canopy correction failed for "), F.col("county"), F.lit(": "), F.col("reason"))
-    return fail_if_any(records, violations, msg)
+    return guard(records, correction_problems(violations))
 
 
 def deflated_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +154,8 @@ def cells_of(records: DataFrame) -> DataFrame:
 
 
 def expanded_cells(spark: SparkSession, root: str) -> DataFrame:
-    return cells_of(guarded_histogram(*read_canopy(spark, root)))
+    records, bad = corrected(spark, root)
+    return guard(cells_of(records), bad)
 
 
 def cell_hash(seed: int | str) -> Column:
@@ -158,12 +170,14 @@ def shuffled_cells(cells: DataFrame, seed: int | str) -> DataFrame:
 
 
 def canopy_cells(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED, unit: str = "km2") -> DataFrame:
-    return shuffled_cells(cells_of(guarded_histogram(*read_canopy(spark, root), unit=unit)), seed)
+    records, bad = corrected(spark, root, unit)
+    return guard(shuffled_cells(cells_of(records), seed), bad)
 
 
 def canopy_sheet_rows(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """The first 1,000,001 rows of the shuffled cells, the capped extract for one workbook."""
-    return canopy_cells(spark, root, seed).limit(SHEET_ROWS)
+    records, bad = corrected(spark, root)
+    return guard(shuffled_cells(cells_of(records), seed).limit(SHEET_ROWS), bad)
 
 
 def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str = DEFAULT_SEED,
@@ -200,7 +214,8 @@ def county_stats(records: DataFrame) -> DataFrame:
 
 
 def canopy_county_stats(spark: SparkSession, root: str) -> DataFrame:
-    return county_stats(guarded_histogram(*read_canopy(spark, root)))
+    records, bad = corrected(spark, root)
+    return guard(county_stats(records), bad)
 
 
 def county_quantiles(records: DataFrame) -> DataFrame:
@@ -212,7 +227,8 @@ def county_quantiles(records: DataFrame) -> DataFrame:
 
 def canopy_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Percentiles of cell tree cover per county, computed exactly from the histogram."""
-    return county_quantiles(guarded_histogram(*read_canopy(spark, root)))
+    records, bad = corrected(spark, root)
+    return guard(county_quantiles(records), bad)
 
 
 # ---------------------------------------------------------------- sampling straight from the histogram
@@ -248,7 +264,8 @@ def sample_cells(records: DataFrame, k: int, seed: int | str) -> DataFrame:
 
 def canopy_cell_sample(spark: SparkSession, root: str, k: int = DEFAULT_SAMPLE,
                        seed: int | str = DEFAULT_SEED) -> DataFrame:
-    return sample_cells(guarded_histogram(*read_canopy(spark, root)), k, seed)
+    records, bad = corrected(spark, root)
+    return guard(sample_cells(records, k, seed), bad)
 
 
 # ---------------------------------------------------------------- statements of the results in DuckDB SQL

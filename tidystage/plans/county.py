@@ -20,10 +20,11 @@ from tidystage.functions.dates import strict_iso_date
 from tidystage.functions.text import normalize_names, prefix_names
 from tidystage.operators.enrich import left_enrich
 from tidystage.operators.profile import all_values, any_value, empty_columns, nonnull_profile
-from tidystage.operators.quality import fail_if_any
+from tidystage.operators.quality import guard, problems
+from tidystage.operators.reshape import cast_columns
 from tidystage.operators.rollup import cumulative_rollup
 from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_with_replacement,
-                                          draw_without_replacement, number_keys)
+                                          draw_without_replacement, number_keys, pool_problems)
 from tidystage.session import cut_lineage
 from tidystage.sources.tables import read_table
 
@@ -91,11 +92,8 @@ def standardize_survey(mask_use: DataFrame) -> DataFrame:
     """
     named = normalize_names(mask_use, "survey")
     named = prefix_names(named, "masks_", keep=["fips"])
-    code = F.col("fips").cast("double")
-    strict = (F.when(code.isNotNull() & (code != F.floor(code)),
-                     F.raise_error(F.concat(F.lit("county code is not whole: "), F.col("fips").cast("string"))))
-              .otherwise(code.cast("bigint")))
-    return named.select(strict.alias("fips"), *[F.col(c).cast("double") for c in MASK_COLUMNS])
+    typed = cast_columns(named, {"fips": "int", **{c: "float" for c in MASK_COLUMNS}})
+    return typed.select("fips", *MASK_COLUMNS)
 
 
 def attach_survey(counties: DataFrame, survey: DataFrame) -> DataFrame:
@@ -206,17 +204,23 @@ def state_mask_means(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- draws and dealing
 
 def draws_from_table(table: DataFrame, n: int, seed: int | str, min_rows: int = MIN_ROWS,
-                     how: str = "uniform") -> DataFrame:
+                     how: str = "uniform", checked: bool = True) -> DataFrame:
+    """``n`` draws of eligible states; ``checked`` guards the result against an empty pool (use
+    ``checked=False`` when the draws feed further steps, and guard the final output instead)."""
     pool = eligible_pool(table, min_rows)
     if how == "uniform":
-        return draw_with_replacement(pool, "state", n, seed)
+        return draw_with_replacement(pool, "state", n, seed, checked)
     if how == "distinct":
-        return draw_without_replacement(pool, "state", n, seed)
+        return draw_without_replacement(pool, "state", n, seed, checked)
     if how == "weighted":
-        return draw_weighted(pool, "state", "rows", n, seed)
+        return draw_weighted(pool, "state", "rows", n, seed, checked)
     raise ValueError(f"unknown draw method {how!r}")
 
 
+def draw_problems(table: DataFrame, n: int, min_rows: int = MIN_ROWS, how: str = "uniform") -> DataFrame:
+    return pool_problems(eligible_pool(table, min_rows), "state", n if how == "distinct" else None)
+
+
 def draw_groups(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                 seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
     return draws_from_table(stored_county_table(spark, root), n, seed, min_rows, "uniform")
@@ -244,25 +248,33 @@ def completeness_violations(table: DataFrame, draws: DataFrame, min_rows: int =
 
 
 def deal_states(table: DataFrame, n: int, seed: int | str, min_rows: int = MIN_ROWS) -> tuple[DataFrame, DataFrame]:
-    """``(samples, violations)``: every drawn state's rows under its ``sample_id``."""
-    draws = draws_from_table(table, n, seed, min_rows, "uniform")
+    """``(samples, violations)``: every drawn state's rows under its ``sample_id``, and the
+    completeness violations of the draws. See ``dealing_problems`` for everything that stops a run."""
+    draws = draws_from_table(table, n, seed, min_rows, "uniform", checked=False)
     samples = deal_groups(table, draws, "state").select("sample_id", *COUNTY_COLUMNS)
     return samples, completeness_violations(table, draws, min_rows)
 
 
+def dealing_problems(table: DataFrame, violations: DataFrame, n: int, min_rows: int = MIN_ROWS) -> DataFrame:
+    """Everything that stops a dealing run: an empty pool, or a sample with an empty survey column."""
+    msg = F.concat(F.lit("sample "), F.col("sample_id").cast("string"), F.lit(" ("), F.col("state"),
+                   F.lit(") has no value in "), F.col("column"))
+    return problems(violations, msg).unionByName(draw_problems(table, n, min_rows))
+
+
 def state_samples(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                   seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
     """The dealt table; evaluating it fails when a drawn sample fails the completeness gate."""
-    samples, violations = deal_states(stored_county_table(spark, root), n, seed, min_rows)
-    msg = F.concat(F.lit("sample "), F.col("sample_id").cast("string"), F.lit(" has no value in "), F.col("column"))
-    return fail_if_any(samples, violations, msg)
+    table = stored_county_table(spark, root)
+    samples, violations = deal_states(table, n, seed, min_rows)
+    return guard(samples, dealing_problems(table, violations, n, min_rows))
 
 
 def sample_completeness(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                         seed: int | str = DEFAULT_SEED, min_rows: int = MIN_ROWS) -> DataFrame:
     table = stored_county_table(spark, root)
-    draws = draws_from_table(table, n, seed, min_rows, "uniform")
-    return completeness_violations(table, draws, min_rows)
+    draws = draws_from_table(table, n, seed, min_rows, "uniform", checked=False)
+    return guard(completeness_violations(table, draws, min_rows), draw_problems(table, n, min_rows))
 
 
 # ---------------------------------------------------------------- survey audits
@@ -648,7 +660,7 @@ def write_samples(samples: DataFrame, violations: DataFrame, out_dir: str, prefi
     from tidystage.operators.quality import require_empty
     from tidystage.sinks.csv import csv_fanout_sink
     from tidystage.sinks.xlsx import workbook_fanout_sink
-    require_empty(violations, "a sample has a survey column without values; nothing written")
+    require_empty(violations, "dealing stopped before writing anything")
     manifest = csv_fanout_sink(samples, out_dir, prefix, order_by=("state", "county"))
     workbook_fanout_sink(samples, out_dir, prefix, order_by=("state", "county")).collect()
     return manifest
@@ -672,8 +684,9 @@ def deal_state_files(spark: SparkSession, root: str, out_dir: str, n: int, seed:
             "cast(COUNTYFP as bigint) COUNTYFP", *[f"cast({c} as double) {c}" for c in SURVEY_ANSWERS])
     else:
         daily, masks = read_inputs(spark, root)
-    samples, violations = deal_states(cut_lineage(build_county_table(daily, masks)), n, seed, min_rows)
-    return write_samples(samples, violations, out_dir)
+    table = cut_lineage(build_county_table(daily, masks))
+    samples, violations = deal_states(table, n, seed, min_rows)
+    return write_samples(samples, dealing_problems(table, violations, n, min_rows), out_dir)
 
 
 def csv_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
@@ -681,7 +694,10 @@ def csv_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
     """Each dealt sample as its own headed CSV file; returns ``(sample_id, file, rows)``."""
     from tidystage.session import fresh_dir
     from tidystage.sinks.csv import csv_fanout_sink as fanout
-    samples, _ = deal_states(stored_county_table(spark, root), n, seed)
+    from tidystage.operators.quality import require_empty
+    table = stored_county_table(spark, root)
+    samples, violations = deal_states(table, n, seed)
+    require_empty(dealing_problems(table, violations, n), "dealing stopped before writing anything")
     return fanout(samples, fresh_dir(spark, "csv-fanout"), prefix, order_by=("state", "county"))
 
 
@@ -690,7 +706,10 @@ def xlsx_fanout_sink(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS
     """Each dealt sample as its own workbook; returns ``(sample_id, file, rows)``."""
     from tidystage.session import fresh_dir
     from tidystage.sinks.xlsx import workbook_fanout_sink
-    samples, _ = deal_states(stored_county_table(spark, root), n, seed)
+    from tidystage.operators.quality import require_empty
+    table = stored_county_table(spark, root)
+    samples, violations = deal_states(table, n, seed)
+    require_empty(dealing_problems(table, violations, n), "dealing stopped before writing anything")
     return workbook_fanout_sink(samples, fresh_dir(spark, "xlsx-fanout"), prefix, order_by=("state", "county"))
 
 

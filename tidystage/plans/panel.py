@@ -17,10 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, GDP_EXCLUDED, gdp_country,
-                                        is_employment_title, is_gdp_title, split_title)
-from tidystage.operators.quality import fail_if_any
-from tidystage.operators.sampling import deal_groups, draw_with_replacement
+from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, EMPLOYMENT_PREFIXES, GDP_EXCLUDED, GDP_PREFIX,
+                                        gdp_country, is_employment_title, is_gdp_title, split_title)
+from tidystage.operators.quality import guard, problems
+from tidystage.operators.reshape import pivot_cells, title_filter
+from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
 from tidystage.sources import payloads
 from tidystage.sources.tables import read_table
 
@@ -54,14 +55,14 @@ def filter_by_tags(catalog: DataFrame, wanted: Sequence[str] = tuple(EMPLOYMENT_
 def employment_series(candidates: DataFrame) -> DataFrame:
     """Kept employment series ``(id, gender, country)``."""
     gender, country = split_title("title")
-    kept = candidates.where(~F.col("title").contains(EMPLOYMENT_EXCLUDED) & is_employment_title("title"))
+    kept = title_filter(candidates, "title", EMPLOYMENT_PREFIXES, EMPLOYMENT_EXCLUDED)
     return (kept.select("id", gender.alias("gender"), country.alias("country"))
             .where(F.col("country").isNotNull()))
 
 
 def gdp_series(candidates: DataFrame) -> DataFrame:
     """Kept GDP series ``(gdp, country)``."""
-    kept = candidates.where(is_gdp_title("title") & ~F.lower("title").contains(GDP_EXCLUDED))
+    kept = title_filter(candidates, "title", [GDP_PREFIX], GDP_EXCLUDED, lower_first=True)
     return (kept.select(F.col("id").alias("gdp"), gdp_country("title").alias("country"))
             .where(F.col("country").isNotNull()))
 
@@ -73,22 +74,28 @@ def gender_conflicts(empl: DataFrame) -> DataFrame:
             .where(F.col("_n") >= 2).select("country", "gender", "ids"))
 
 
-def match_series(empl: DataFrame, gdp: DataFrame) -> DataFrame:
-    """``(country, Females, Males, gdp)``: one row per GDP series of a country that has an
-    employment series. Two employment ids for one ``(country, gender)`` fail the job."""
+def match_series(empl: DataFrame, gdp: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(catalog, problems)``. The catalogue ``(country, Females, Males, gdp)`` has one row per
+    GDP series of a country that has an employment series; two employment ids for one
+    ``(country, gender)`` are a problem that fails any job built on it."""
     kept_gdp = gdp.join(empl.select("country").distinct(), "country", "left_semi")
-    spread = empl.groupBy("country").pivot("gender", GENDERS).agg(F.max("id"))
+    spread = pivot_cells(empl, "country", "gender", GENDERS, "id")
     out = spread.join(kept_gdp, "country").select("country", *GENDERS, "gdp")
     msg = F.concat(F.lit("several employment series for "), F.col("country"), F.lit(" / "), F.col("gender"))
-    return fail_if_any(out, gender_conflicts(empl), msg)
+    return out, problems(gender_conflicts(empl), msg)
 
 
-def catalog_from_table(catalog: DataFrame) -> DataFrame:
+def catalog_parts(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     empl = employment_series(filter_by_tags(catalog, EMPLOYMENT_TAGS))
     gdp = gdp_series(filter_by_tags(catalog, GDP_TAGS))
     return match_series(empl, gdp)
 
 
+def catalog_from_table(catalog: DataFrame) -> DataFrame:
+    """The country catalogue from the stored catalogue; fails on a duplicate gender."""
+    return guard(*catalog_parts(catalog))
+
+
 def series_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog_from_table(read_table(spark, root, "series_catalog"))
 
@@ -123,7 +130,7 @@ def rejects(catalog: DataFrame) -> DataFrame:
     Reasons are checked in order; a candidate that passes every title rule was dropped by the
     country match with the other search.
     """
-    out = catalog_from_table(catalog)
+    out, bad = catalog_parts(catalog)
     used_empl = out.select(F.explode(F.array(*GENDERS)).alias("id")).where(F.col("id").isNotNull())
     used_gdp = out.select(F.col("gdp").alias("id"))
     _, country = split_title("title")
@@ -137,8 +144,8 @@ def rejects(catalog: DataFrame) -> DataFrame:
                 .when(F.lower("title").contains(GDP_EXCLUDED), "excluded_phrase")
                 .when(gdp_country("title").isNull(), "no_country")
                 .otherwise("no_employment_match"))
-    return (e.select("id", F.lit("employment").alias("search"), e_reason.alias("reason"))
-            .unionByName(g.select("id", F.lit("gdp").alias("search"), g_reason.alias("reason"))))
+    return guard(e.select("id", F.lit("employment").alias("search"), e_reason.alias("reason"))
+                 .unionByName(g.select("id", F.lit("gdp").alias("search"), g_reason.alias("reason"))), bad)
 
 
 def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -156,16 +163,23 @@ def tag_counts(catalog: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def tag_usage(spark: SparkSession, root: str) -> DataFrame:
-    return tag_counts(read_table(spark, root, "series_catalog"),
-                      payloads.tag_catalog(read_table(spark, root, "api_responses")))
+    responses = read_table(spark, root, "api_responses")
+    return guard(tag_counts(read_table(spark, root, "series_catalog"), payloads.tag_rows(responses)),
+                 payloads.response_problems(responses, payloads.TAGS))
 
 
-def catalog_from_payloads(responses: DataFrame) -> DataFrame:
-    """The country catalogue built from landed tag-search responses (all pages, ids once)."""
-    recs = payloads.search_records(responses)
+def payload_catalog_parts(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(catalog, problems)`` from landed tag-search responses (all pages, each id once)."""
+    recs = payloads.search_rows(responses)
     empl_c = recs.where(F.col("tag_names") == EMPLOYMENT_SEARCH).groupBy("id").agg(F.min("title").alias("title"))
     gdp_c = recs.where(F.col("tag_names") == GDP_SEARCH).groupBy("id").agg(F.min("title").alias("title"))
-    return match_series(employment_series(empl_c), gdp_series(gdp_c))
+    out, bad = match_series(employment_series(empl_c), gdp_series(gdp_c))
+    return out, bad.unionByName(payloads.response_problems(responses, payloads.SEARCH))
+
+
+def catalog_from_payloads(responses: DataFrame) -> DataFrame:
+    """The country catalogue built from landed tag-search responses, as a final output."""
+    return guard(*payload_catalog_parts(responses))
 
 
 def payload_series_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -200,26 +214,32 @@ def align(catalog: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFram
     return panels, pool.select("panel_id", "country")
 
 
-def read_panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    catalog = catalog_from_table(read_table(spark, root, "series_catalog"))
-    return catalog, read_table(spark, root, "api_responses")
+def read_panel_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(catalog, responses, problems)`` for the panel jobs."""
+    catalog, bad = catalog_parts(read_table(spark, root, "series_catalog"))
+    return catalog, read_table(spark, root, "api_responses"), bad
 
 
 def aligned_panels(spark: SparkSession, root: str) -> DataFrame:
-    return align(*read_panel_inputs(spark, root))[0]
+    catalog, responses, bad = read_panel_inputs(spark, root)
+    return guard(align(catalog, responses)[0], bad)
 
 
-def deal_panels(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str) -> DataFrame:
-    """Each recipient's panel rows under ``sample_id``; panels are drawn uniformly with replacement."""
+def deal_panels(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str) -> tuple[DataFrame, DataFrame]:
+    """``(rows, problems)``: each recipient's panel rows under ``sample_id``, panels drawn
+    uniformly with replacement; an empty pool is a problem."""
     panels, pool = align(catalog, responses)
-    draws = draw_with_replacement(pool, "panel_id", n, seed)
-    return (deal_groups(panels, draws, "panel_id")
+    draws = draw_with_replacement(pool, "panel_id", n, seed, checked=False)
+    rows = (deal_groups(panels, draws, "panel_id")
             .select(F.col("sample_id").cast("int"), "panel_id", "country", "date", "gdp", "females", "males"))
+    return rows, pool_problems(pool, "panel_id")
 
 
 def country_panels(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
                    seed: int | str = DEFAULT_SEED) -> DataFrame:
-    return deal_panels(*read_panel_inputs(spark, root), n, seed)
+    catalog, responses, bad = read_panel_inputs(spark, root)
+    rows, empty = deal_panels(catalog, responses, n, seed)
+    return guard(rows, bad, empty)
 
 
 def coverage(catalog: DataFrame, responses: DataFrame) -> DataFrame:
@@ -245,7 +265,8 @@ def coverage(catalog: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return coverage(*read_panel_inputs(spark, root))
+    catalog, responses, bad = read_panel_inputs(spark, root)
+    return guard(coverage(catalog, responses), bad)
 
 
 def series_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -533,7 +554,7 @@ def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int
     """Dealt panel rows that keep the female and male series ids for file headers."""
     panels, pool = align(catalog, responses)
     ids = complete_rows(catalog).select("panel_id", "_f", "_m")
-    draws = draw_with_replacement(pool, "panel_id", n, seed)
+    draws = draw_with_replacement(pool, "panel_id", n, seed, checked=False)
     return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id")
 
 
@@ -546,13 +567,16 @@ def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, s
     from tidystage.sinks.csv import csv_sink
     from tidystage.sources.fetch import HttpTransport, fetch_payloads
     catalog_table = read_table(spark, root, "series_catalog")
+    from tidystage.operators.quality import require_empty
     if key:
         responses = fetch_payloads(spark, catalog_table, [EMPLOYMENT_TAGS, GDP_TAGS], HttpTransport(base_url, key),
                                    f"{out_dir}/landed/api_responses", partitions)
-        catalog = catalog_from_payloads(responses)
+        catalog, bad = payload_catalog_parts(responses)
     else:
         responses = read_table(spark, root, "api_responses")
-        catalog = catalog_from_table(catalog_table)
+        catalog, bad = catalog_parts(catalog_table)
+    _, pool = align(catalog, responses)
+    require_empty(bad.unionByName(pool_problems(pool, "panel_id")), "panel job stopped before writing anything")
     csv_sink(coverage(catalog, responses).where(~F.col("complete")), f"{out_dir}/dropped", single_file=True,
              file_name="dropped.csv")
     return write_panel_files(deal_panel_rows(catalog, responses, n, seed), out_dir)
@@ -573,6 +597,7 @@ def growth_of(obs: DataFrame) -> DataFrame:
 
 
 def series_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of every series' usable observations."""
     return growth_of(payloads.observations(read_table(spark, root, "api_responses")))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidystage.functions.dates import HIRE_DATE_FORMATS, parse_dates
 from tidystage.functions.text import lower_strings, normalize_names
+from tidystage.operators.reshape import derive_year
 from tidystage.sources.tables import read_table
 
 SALARY_COLUMNS = ["path", "row_no", "name", "home_department", "job_title", "initial_hire_date",
@@ -30,7 +31,7 @@ def clean_payroll(payroll: DataFrame) -> DataFrame:
             if f.dataType.simpleString() == "string" and f.name not in ("path", "initial_hire_date")]
     lowered = lower_strings(named, text)
     hired = parse_dates("initial_hire_date", HIRE_DATE_FORMATS, "hire date")
-    return lowered.withColumn("initial_hire_date", hired).withColumn("hire_year", F.year("initial_hire_date"))
+    return lowered.withColumn("initial_hire_date", hired).withColumn("hire_year", derive_year("initial_hire_date"))
 
 
 def salary_table(spark: SparkSession, root: str) -> DataFrame:

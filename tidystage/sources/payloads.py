@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.functions.dates import strict_iso_date
-from tidystage.operators.quality import fail_if_any
+from tidystage.operators.quality import guard, problems
 
 TAGS = "tags"
 SEARCH = "tags/series"
@@ -49,28 +49,38 @@ def unusable_reason(key: str) -> Column:
             .when(~holds_array(F.col("body"), key), F.lit(f"no {key} array")))
 
 
+def response_problems(responses: DataFrame, endpoint: str) -> DataFrame:
+    """``problem`` rows for responses of ``endpoint`` that are not usable."""
+    key = RECORDS_KEY[endpoint]
+    bad = (responses.where(F.col("endpoint") == endpoint)
+           .select("request_id", unusable_reason(key).alias("reason")).where(F.col("reason").isNotNull()))
+    return problems(bad, F.concat(F.lit(f"unusable {endpoint} response "), F.col("request_id"), F.lit(": "),
+                                  F.col("reason")))
+
+
 def records(responses: DataFrame, endpoint: str, record_ddl: str, keep: list[str]) -> DataFrame:
     """One row per element of each response's records array, with its 0-based ``pos``.
 
-    Fails when any response of the endpoint is unusable.
+    Pair with ``response_problems``: a job built on these rows fails if any response is unusable.
     """
     key = RECORDS_KEY[endpoint]
     rows = responses.where(F.col("endpoint") == endpoint)
-    bad = rows.select("request_id", "status", unusable_reason(key).alias("reason")).where(F.col("reason").isNotNull())
     parsed = rows.select(*keep, F.from_json("body", f"struct<{key}: array<struct<{record_ddl}>>>")[key].alias("_a"))
-    out = parsed.select(*keep, F.posexplode("_a").alias("pos", "_r"))
-    msg = F.concat(F.lit(f"unusable {endpoint} response "), F.col("request_id"), F.lit(": "), F.col("reason"))
-    return fail_if_any(out, bad, msg)
+    return parsed.select(*keep, F.posexplode("_a").alias("pos", "_r"))
 
 
-def search_records(responses: DataFrame) -> DataFrame:
+def search_rows(responses: DataFrame) -> DataFrame:
     out = records(responses, SEARCH, SERIES_RECORD, ["request_id", "tag_names", "page"])
     return out.select("request_id", "tag_names", "page", F.col("pos").cast("int"),
                       "_r.id", "_r.title", "_r.frequency_short", "_r.seasonal_adjustment_short", "_r.units")
 
 
-def tag_catalog(responses: DataFrame) -> DataFrame:
-    """The tag vocabulary: one row per tag name, from the latest response that lists it."""
+def search_records(responses: DataFrame) -> DataFrame:
+    """Catalogue rows of the landed tag searches; fails on any unusable search response."""
+    return guard(search_rows(responses), response_problems(responses, SEARCH))
+
+
+def tag_rows(responses: DataFrame) -> DataFrame:
     out = records(responses, TAGS, TAG_RECORD, ["request_id", "fetched_at"])
     pick = F.max_by(F.struct("_r.group_id", "_r.popularity", "_r.series_count", "_r.created"),
                     F.struct("fetched_at", "request_id", "pos"))
@@ -78,6 +88,11 @@ def tag_catalog(responses: DataFrame) -> DataFrame:
             .select("name", "_t.group_id", "_t.popularity", "_t.series_count", "_t.created"))
 
 
+def tag_catalog(responses: DataFrame) -> DataFrame:
+    """The tag vocabulary: one row per tag name, from the latest response that lists it."""
+    return guard(tag_rows(responses), response_problems(responses, TAGS))
+
+
 def observation_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("endpoint") == OBSERVATIONS)
 

@@ -134,3 +134,12 @@ def test_expansion_of_a_failing_histogram_fails(spark):
     with pytest.raises(Exception):
         guard(canopy.shuffled_cells(canopy.cells_of(records), 1).limit(3),
               canopy.correction_problems(violations)).collect()
+
+
+def test_head_of_shuffle_is_exact_for_small_caps_and_large_caps(spark):
+    hist, areas = _hist(spark, [(0, 60_000), (10, 700), (55, 3000)], 1)
+    records, _ = canopy.deflate_zeros(hist, areas)
+    full = [tuple(r) for r in canopy.shuffled_cells(canopy.cells_of(records), 5).collect()]
+    for cap in (1, 10, 2_000, len(full) + 5):
+        got = [tuple(r) for r in canopy.head_of_shuffle(records, 5, cap).collect()]
+        assert got == full[:cap]

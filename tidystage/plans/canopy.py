@@ -174,10 +174,31 @@ def canopy_cells(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED,
     return guard(shuffled_cells(cells_of(records), seed), bad)
 
 
+def head_of_shuffle(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS) -> DataFrame:
+    """The first ``cap`` cells of the seeded permutation, without sorting every cell into one task.
+
+    Cell hashes are uniform over the 64-bit range, and the number of cells is known exactly from
+    the histogram, so a hash threshold can be set that keeps about ``cap`` plus ten standard
+    deviations of cells. A scalar check counts the cells under the threshold and drops the
+    threshold if they are too few, so the result is always exactly the head of the full order.
+    """
+    cells = cells_of(records).withColumn("_h", cell_hash(seed))
+    total = records.agg(F.sum(F.when(F.col("count") > 0, F.col("count")).otherwise(0))).scalar()
+    wanted = float(cap) + 10.0 * cap ** 0.5 + 1000.0
+    share = F.least(F.lit(1.0), F.lit(wanted) / F.greatest(total.cast("double"), F.lit(1.0)))
+    top = F.lit((1 << 63) - 1).cast("bigint")
+    threshold = F.when(share >= 1.0, top).otherwise(
+        (F.lit(-9.223372036854775e18) + share * F.lit(1.8446744073709552e19)).cast("bigint"))
+    kept = cells.where(F.col("_h") <= threshold).agg(F.count(F.lit(1))).scalar()
+    cut = F.when(kept >= F.least(total, F.lit(cap).cast("bigint")), threshold).otherwise(top)
+    return (cells.where(F.col("_h") <= cut).orderBy("_h", "county", "row_no", "ordinal")
+            .limit(cap).select("value", "county"))
+
+
 def canopy_sheet_rows(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """The first 1,000,001 rows of the shuffled cells, the capped extract for one workbook."""
     records, bad = corrected(spark, root)
-    return guard(shuffled_cells(cells_of(records), seed).limit(SHEET_ROWS), bad)
+    return guard(head_of_shuffle(records, seed), bad)
 
 
 def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str = DEFAULT_SEED,

@@ -80,7 +80,7 @@ def test_gate_failure_writes_nothing(spark):
 
 def test_canopy_files(spark, sf0001):
     out = tempfile.mkdtemp(prefix="canopy-")
-    result = canopy.write_canopy(spark, sf0001, out, seed=42)
+    result = canopy.write_canopy(spark, sf0001, out, seed=42, single_file=True)
     total = duck(sf0001).execute(f"SELECT count(*) FROM ({canopy.EXPANDED_CELLS_SQL}) x").fetchone()[0]
     csv_path = result["csv"].replace("file:", "")
     with open(csv_path) as f:
@@ -91,3 +91,19 @@ def test_canopy_files(spark, sf0001):
     header, rows = read_first_sheet(open(os.path.join(out, "canopy.xlsx"), "rb").read())
     assert header == ["value", "county"]
     assert [(int(v), c) for v, c in rows[:5]] == first
+
+
+def test_canopy_parts_keep_the_shuffled_order(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="canopy-parts-")
+    result = canopy.write_canopy(spark, sf0001, out, seed=42)
+    folder = result["csv"].replace("file:", "")
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    rows = []
+    for name in parts:
+        with open(os.path.join(folder, name)) as f:
+            assert f.readline().strip() == "value,county"
+            rows.extend(tuple(line.rstrip("\n").split(",")) for line in f)
+    expected = [(str(v), c) for v, c in canopy.canopy_cells(spark, sf0001, seed=42).collect()]
+    assert rows == expected
+    assert result["xlsx"]["rows"] == min(len(expected), canopy.SHEET_ROWS)

@@ -182,6 +182,11 @@ def head_of_shuffle(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS)
     deviations of cells. A scalar check counts the cells under the threshold and drops the
     threshold if they are too few, so the result is always exactly the head of the full order.
     """
+    return head_keys(records, seed, cap).select("value", "county")
+
+
+def head_keys(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS) -> DataFrame:
+    """:func:`head_of_shuffle` with the sort keys ``_h``, ``county``, ``row_no``, ``ordinal`` kept."""
     cells = cells_of(records).withColumn("_h", cell_hash(seed))
     total = records.agg(F.sum(F.when(F.col("count") > 0, F.col("count")).otherwise(0))).scalar()
     wanted = float(cap) + 10.0 * cap ** 0.5 + 1000.0
@@ -191,8 +196,7 @@ def head_of_shuffle(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS)
         (F.lit(-9.223372036854775e18) + share * F.lit(1.8446744073709552e19)).cast("bigint"))
     kept = cells.where(F.col("_h") <= threshold).agg(F.count(F.lit(1))).scalar()
     cut = F.when(kept >= F.least(total, F.lit(cap).cast("bigint")), threshold).otherwise(top)
-    return (cells.where(F.col("_h") <= cut).orderBy("_h", "county", "row_no", "ordinal")
-            .limit(cap).select("value", "county"))
+    return cells.where(F.col("_h") <= cut).orderBy("_h", "county", "row_no", "ordinal").limit(cap)
 
 
 def canopy_sheet_rows(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
@@ -202,22 +206,27 @@ def canopy_sheet_rows(spark: SparkSession, root: str, seed: int | str = DEFAULT_
 
 
 def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str = DEFAULT_SEED,
-                 unit: str = "km2") -> dict:
-    """Gate, then write every shuffled cell as one headed CSV and the capped extract as a workbook."""
+                 unit: str = "km2", single_file: bool = False) -> dict:
+    """Gate, then write every shuffled cell as headed CSV and the capped extract as a workbook.
+
+    The cells are range-partitioned by the distributed sort, so by default every task writes
+    its own headed part of ``out_dir/canopy`` in parallel and the parts, in file-name order,
+    hold the cells in shuffled order. ``single_file`` writes one ``canopy.csv`` instead, which
+    passes every cell through one writing task and suits a bounded number of counties. The
+    workbook takes the head of the same order through a hash threshold, so only about
+    1,000,001 cells are sorted for it.
+    """
     from tidystage.sinks.csv import csv_sink
     from tidystage.sinks.xlsx import write_workbook_table
     hist, areas = read_canopy(spark, root)
     records, violations = deflate_zeros(hist, areas, unit)
     require_empty(violations, "canopy correction failed")
-    cells = cells_of(records)
-    keyed = cells.withColumn("_h", cell_hash(seed))
-    ordered = keyed.orderBy("_h", "county", "row_no", "ordinal")
-    csv_file = csv_sink(ordered.select("value", "county"), f"{out_dir}/canopy", single_file=True,
-                        file_name="canopy.csv")
-    capped = ordered.limit(SHEET_ROWS).select("value", "county", "_h", F.col("row_no").alias("_r"),
+    ordered = shuffled_cells(cells_of(records), seed)
+    csv_out = csv_sink(ordered, f"{out_dir}/canopy", single_file=single_file, file_name="canopy.csv")
+    capped = head_keys(records, seed).select("value", "county", "_h", F.col("row_no").alias("_r"),
                                              F.col("ordinal").alias("_o"))
     manifest = write_workbook_table(capped, f"{out_dir}/canopy.xlsx", order_by=("_h", "county", "_r", "_o"))
-    return {"csv": csv_file, "xlsx": manifest}
+    return {"csv": csv_out, "xlsx": manifest}
 
 
 # ---------------------------------------------------------------- distribution summaries

@@ -59,12 +59,13 @@ def draw_without_replacement(pool: DataFrame, key: str, n: int, seed: int | str,
     """``n`` distinct values of ``key`` in a uniformly random order.
 
     Sorting the pool by ``h(seed, value)`` gives a uniform permutation; its first ``n`` entries
-    are a uniform ``n``-subset in uniform order. Raises if the pool is empty or smaller than ``n``.
+    are a uniform ``n``-subset in uniform order. They are taken by a distributed top-``n`` before
+    numbering, so only ``n`` rows meet in one task. Raises if the pool is empty or smaller than ``n``.
     """
     keys = pool.select(key).distinct()
-    ranked = keys.withColumn("_h", seeded_hash(seed, F.col(key)))
-    ranked = ranked.withColumn("draw_id", (F.row_number().over(Window.orderBy("_h", key)) - 1).cast("int"))
-    out = ranked.where(F.col("draw_id") < n).select("draw_id", key)
+    head = keys.withColumn("_h", seeded_hash(seed, F.col(key))).orderBy("_h", key).limit(n)
+    ranked = head.withColumn("draw_id", (F.row_number().over(Window.orderBy("_h", key)) - 1).cast("int"))
+    out = ranked.select("draw_id", key)
     return guard(out, pool_problems(pool, key, n)) if checked else out
 
 

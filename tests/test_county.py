@@ -139,6 +139,21 @@ def test_daily_increments_match_sql(spark, request, which):
     assert_same(county.daily_increments(spark, root), county.DAILY_INCREMENTS_SQL, root)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_weekly_state_increments_match_sql(spark, request, which):
+    root = request.getfixturevalue(which)
+    assert_same(county.weekly_state_increments(spark, root), county.WEEKLY_STATE_INCREMENTS_SQL, root)
+
+
+def test_weeks_start_on_monday_and_add_up_to_the_states(spark, sf001):
+    weekly = county.weekly_state_increments(spark, sf001)
+    assert weekly.where(F.dayofweek("week_start") != 2).isEmpty()
+    weeks = weekly.groupBy("state").agg(F.sum("new_cases").alias("s"))
+    states = county.county_rollup(spark, sf001).groupBy("state").agg(F.sum("cases").alias("cases"))
+    bad = weeks.join(states, "state", "full").where(~F.col("s").eqNullSafe(F.col("cases")))
+    assert bad.isEmpty()
+
+
 def test_increments_add_up_to_the_rollup(spark, sf001):
     inc = county.daily_increments(spark, sf001).groupBy("county", "state").agg(F.sum("new_cases").alias("s"))
     roll = county.county_rollup(spark, sf001).select("county", "state", "cases")

@@ -737,6 +737,24 @@ def daily_increments(spark: SparkSession, root: str) -> DataFrame:
     return increments_of(read_table(spark, root, "county_daily"))
 
 
+def weekly_by_state(increments: DataFrame) -> DataFrame:
+    """New cases and deaths per state and calendar week (weeks start on Monday).
+
+    Sums the daily county increments, so a state's weekly counts add up to its counties'
+    latest totals over all weeks; ``county_days`` counts the county-days behind each week.
+    Both steps aggregate partially before their shuffles, so a large state is combined on
+    every mapper first.
+    """
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return (increments.groupBy("state", week.alias("week_start"))
+            .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"),
+                 F.count(F.lit(1)).alias("county_days")))
+
+
+def weekly_state_increments(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_by_state(daily_increments(spark, root))
+
+
 DAILY_INCREMENTS_SQL = f"""
 WITH p AS (SELECT county, state, date, max(cases) AS cases, max(deaths) AS deaths
            FROM ({_DAILY_KEYED_SQL}) d GROUP BY ALL),
@@ -746,3 +764,9 @@ SELECT county, state, date, greatest(cases - coalesce(pc, 0), 0) AS new_cases,
        CASE WHEN deaths IS NOT NULL THEN greatest(deaths - coalesce(pd, 0), 0) END AS new_deaths
 FROM w
 """
+
+WEEKLY_STATE_INCREMENTS_SQL = f"""
+SELECT state, CAST(date_trunc('week', date) AS DATE) AS week_start,
+       sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths, count(*) AS county_days
+FROM ({DAILY_INCREMENTS_SQL}) i GROUP BY ALL
+"""

@@ -15,6 +15,7 @@ CASES = [
     ("hire_year_profile", salaries.hire_year_profile, salaries.HIRE_YEAR_PROFILE_SQL),
     ("hire_date_formats", salaries.hire_date_formats, salaries.HIRE_DATE_FORMATS_SQL),
     ("payroll_repeats", salaries.payroll_repeats, salaries.PAYROLL_REPEATS_SQL),
+    ("salary_band_counts", salaries.salary_band_counts, salaries.SALARY_BAND_COUNTS_SQL),
 ]
 
 
@@ -61,6 +62,16 @@ def test_worked_example(spark):
     assert got[1][2:] == ("person b", None, None, 52000.0, None)
 
 
+def test_band_edges(spark):
+    # Made-up salaries on and around band edges, a negative one and a missing one.
+    table = spark.createDataFrame(
+        [("a", 0.0), ("a", 9999.99), ("a", 10000.0), ("a", -0.5), ("a", None), (None, 25000.0)],
+        "home_department string, annual_base_salary double")
+    got = sorted((r.home_department or "", r.band_start if r.band_start is not None else -1, r.employees)
+                 for r in salaries.salary_bands(table).collect())
+    assert got == [("", 20000, 1), ("a", -10000, 1), ("a", -1, 1), ("a", 0, 2), ("a", 10000, 1)]
+
+
 def test_colliding_headers_fail(spark):
     df = spark.createDataFrame([(1, 2)], "`EMPLOYEE NAME` int, `NAME` int")
     with pytest.raises(ValueError):

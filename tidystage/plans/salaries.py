@@ -87,6 +87,25 @@ def hire_year_profile(spark: SparkSession, root: str) -> DataFrame:
     return hire_years(salary_table(spark, root))
 
 
+SALARY_BAND_WIDTH = 10_000
+
+
+def salary_bands(table: DataFrame, width: int = SALARY_BAND_WIDTH) -> DataFrame:
+    """Rows per department and salary band ``[band_start, band_start + width)``.
+
+    Bands are fixed-width and start at multiples of ``width`` (whole currency units), so
+    histograms of different departments line up; a missing salary has a missing band. The
+    count is a plain grouped count, combined on every mapper before the shuffle.
+    """
+    band = (F.floor(F.col("annual_base_salary") / F.lit(width)) * F.lit(width)).cast("bigint")
+    return (table.groupBy("home_department", band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("employees")))
+
+
+def salary_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    return salary_bands(salary_table(spark, root))
+
+
 def salary_quartiles(table: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Quartiles per department from the percentile sketch (rank error about 1 / accuracy)."""
     q = F.percentile_approx("annual_base_salary", [0.25, 0.5, 0.75], accuracy)
@@ -184,6 +203,12 @@ FROM t LEFT JOIN m ON t.home_department IS NOT DISTINCT FROM m.home_department
 GROUP BY t.home_department
 """
 
+SALARY_BAND_COUNTS_SQL = f"""
+SELECT home_department, CAST(floor(annual_base_salary / {SALARY_BAND_WIDTH}) * {SALARY_BAND_WIDTH} AS BIGINT) AS band_start,
+       count(*) AS employees
+FROM ({SALARY_TABLE_SQL}) t GROUP BY ALL
+"""
+
 HIRE_YEAR_PROFILE_SQL = f"""
 SELECT hire_year, count(*) AS employees, avg(annual_base_salary) AS mean_salary,
        count(DISTINCT home_department) AS departments

@@ -22,6 +22,7 @@ CASES = [
     ("response_status_summary", panel.response_status_summary, panel.RESPONSE_STATUS_SUMMARY_SQL),
     ("payload_series_catalog", panel.payload_series_catalog, panel.PAYLOAD_SERIES_CATALOG_SQL),
     ("aligned_panels", panel.aligned_panels, panel.ALIGNED_PANELS_SQL),
+    ("panel_growth", panel.panel_growth, panel.PANEL_GROWTH_SQL),
     ("panel_coverage", panel.panel_coverage, panel.PANEL_COVERAGE_SQL),
     ("country_panels", panel.country_panels, panel.country_panels_sql()),
 ]
@@ -107,6 +108,11 @@ def test_alignment_keeps_missing_values_and_drops_absent_dates(spark):
     assert got == [("2020-01-01", 100.5, 55.1, 66.2), ("2020-04-01", None, 54.0, 65.0)]
     q = {r.request_id: r.reason for r in payloads.quarantine(resp).collect()}
     assert q == {"r3": "superseded", "r5": "status 429"}
+    growth = [tuple(r) for r in panel.panel_growth_of(panels).orderBy("date").collect()]
+    assert [(str(g[2]), str(g[3])) for g in growth] == [("2020-01-01", "None"), ("2020-04-01", "2020-01-01")]
+    assert growth[1][4] is None
+    assert growth[1][5] == pytest.approx((54.0 - 55.1) / 55.1 * 100.0)
+    assert growth[1][6] == pytest.approx((65.0 - 66.2) / 66.2 * 100.0)
 
 
 def test_unusable_search_response_fails(spark):

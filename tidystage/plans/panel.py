@@ -601,6 +601,29 @@ def series_growth(spark: SparkSession, root: str) -> DataFrame:
     return growth_of(payloads.observations(read_table(spark, root, "api_responses")))
 
 
+def panel_growth_of(panels: DataFrame) -> DataFrame:
+    """Per panel and aligned date, the percent change of each series from the panel's previous
+    aligned date.
+
+    Only dates kept by the alignment count, so a date missing from one series makes all three
+    changes span the gap together. A change is NULL when either value is missing or the
+    previous value is zero. The window runs over one panel's dates.
+    """
+    w = Window.partitionBy("panel_id").orderBy("date")
+
+    def pct(c: str) -> Column:
+        prev = F.lag(c).over(w)
+        return F.when(prev != 0, (F.col(c) - prev) / F.abs(prev) * 100.0).alias(f"{c}_pct_change")
+
+    return panels.select("panel_id", "country", "date", F.lag("date").over(w).alias("previous_date"),
+                         pct("gdp"), pct("females"), pct("males"))
+
+
+def panel_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of each aligned panel's three series between consecutive aligned dates."""
+    return panel_growth_of(aligned_panels(spark, root))
+
+
 SERIES_GROWTH_SQL = f"""
 SELECT series_id, date, value, lag(value) OVER w AS previous,
        CASE WHEN lag(value) OVER w <> 0 THEN (value - lag(value) OVER w) / abs(lag(value) OVER w) * 100.0 END
@@ -608,3 +631,15 @@ SELECT series_id, date, value, lag(value) OVER w AS previous,
 FROM ({SERIES_OBSERVATIONS_SQL}) o
 WINDOW w AS (PARTITION BY series_id ORDER BY date)
 """
+
+PANEL_GROWTH_SQL = f"""
+SELECT panel_id, country, date, lag(date) OVER w AS previous_date,
+       CASE WHEN lag(gdp) OVER w <> 0 THEN (gdp - lag(gdp) OVER w) / abs(lag(gdp) OVER w) * 100.0 END
+           AS gdp_pct_change,
+       CASE WHEN lag(females) OVER w <> 0 THEN (females - lag(females) OVER w) / abs(lag(females) OVER w) * 100.0 END
+           AS females_pct_change,
+       CASE WHEN lag(males) OVER w <> 0 THEN (males - lag(males) OVER w) / abs(lag(males) OVER w) * 100.0 END
+           AS males_pct_change
+FROM ({ALIGNED_PANELS_SQL}) a
+WINDOW w AS (PARTITION BY panel_id ORDER BY date)
+"""

@@ -32,10 +32,25 @@ CLOSE_DAYS = 15
 END_OF_INPUT = dt.datetime(9000, 1, 1)
 
 
-def read_deliveries(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    """Parquet deliveries under ``folder``, oldest file first, a few files per micro-batch."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true").parquet(folder))
+# Input bytes per micro-batch: big enough that a batch's fixed cost (state store, table commit)
+# is small beside its work, small enough for the cluster to hold; size it to the cluster.
+BATCH_BYTES = 4 << 30
+
+
+def read_deliveries(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None,
+                    bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Parquet deliveries under ``folder``, oldest file first.
+
+    A micro-batch takes files up to ``bytes_per_batch`` of input, so catching up on a backlog
+    runs in batches of bounded size whatever the size of each delivery; ``files_per_batch``
+    bounds batches by file count instead.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(folder)
 
 
 def _run(writer) -> None:
@@ -46,11 +61,11 @@ def _run(writer) -> None:
 # ---------------------------------------------------------------- county table, continuously
 
 def run_county_rollup_stream(spark: SparkSession, deliveries: str, mask_use: DataFrame, work_dir: str,
-                             files_per_batch: int = 64) -> DataFrame:
+                             files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Process every delivery available now, then return the current county table."""
     table = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA)
-    rolled = roll_up_counties(read_deliveries(spark, deliveries, SCHEMAS["county_daily"], files_per_batch),
-                              keep_first_date=True)
+    deliveries_df = read_deliveries(spark, deliveries, SCHEMAS["county_daily"], files_per_batch, bytes_per_batch)
+    rolled = roll_up_counties(deliveries_df, keep_first_date=True)
 
     def merge(batch: DataFrame, epoch: int) -> None:
         table.commit(epoch, replace_by_key(KEYS, batch))
@@ -74,7 +89,8 @@ def _report_rows(rows: DataFrame, close_days: int) -> DataFrame:
 
 
 def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str, close_input: bool = True,
-                            files_per_batch: int = 64, close_days: int = CLOSE_DAYS) -> DataFrame:
+                            files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES,
+                            close_days: int = CLOSE_DAYS) -> DataFrame:
     """Process the deliveries available now; with ``close_input`` also close every open day.
 
     Returns the closed days so far. Late rows are appended to ``<work_dir>/late``.
@@ -82,7 +98,7 @@ def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str,
     control = f"{work_dir}/control"
     make_dirs(spark, control)
     schema = SCHEMAS["county_daily"]
-    rows = _report_rows(read_deliveries(spark, deliveries, schema, files_per_batch)
+    rows = _report_rows(read_deliveries(spark, deliveries, schema, files_per_batch, bytes_per_batch)
                         .unionByName(spark.readStream.schema(schema).parquet(control)), close_days)
     on_time = F.col("loaded_at") < F.col("close_at")
 

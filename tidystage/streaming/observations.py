@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidystage.functions.dates import strict_iso_date
 from tidystage.sources import payloads
 from tidystage.sources.tables import SCHEMAS
-from tidystage.streaming.county import _run, read_deliveries
+from tidystage.streaming.county import BATCH_BYTES, _run, read_deliveries
 from tidystage.streaming.versioned import VersionedTable
 
 OBSERVATIONS_SCHEMA = "series_id string, date date, value double, request_id string"
@@ -29,10 +29,10 @@ def _parse(chosen: DataFrame) -> DataFrame:
 
 
 def run_observation_stream(spark: SparkSession, deliveries: str, work_dir: str,
-                           files_per_batch: int = 64) -> DataFrame:
+                           files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Process every landed response available now; returns the current observations table."""
     table = VersionedTable(spark, f"{work_dir}/table", OBSERVATIONS_SCHEMA)
-    responses = read_deliveries(spark, deliveries, SCHEMAS["api_responses"], files_per_batch)
+    responses = read_deliveries(spark, deliveries, SCHEMAS["api_responses"], files_per_batch, bytes_per_batch)
     obs = responses.where(F.col("endpoint") == payloads.OBSERVATIONS)
     ok = payloads.usable(F.lit(payloads.OBSERVATIONS))
 

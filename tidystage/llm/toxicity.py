@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,7 +129,7 @@ def train(docs: DataFrame) -> Model:
                                   .sort_values("gram"))
     words = frequent(_counts(coded), WORDS, LEAST_TEXTS)
     vocabulary = words["gram"].to_numpy(np.int64)
-    counts = cut_lineage(_counts(coded, vocabulary))
+    counts = _counts(coded, vocabulary).persist(StorageLevel.DISK_ONLY)
 
     def by_word(place, *sums: str) -> np.ndarray:
         table = np.zeros((len(vocabulary) + 1, len(sums)))
@@ -137,10 +138,12 @@ def train(docs: DataFrame) -> Model:
         return table
 
     pairs = frequent(counts, PAIRS, LEAST_PAIR_TEXTS)
-    return Model(vocabulary, np.r_[words[["n0", "n1"]].to_numpy(np.float64), [[0.0, 0.0]]],
-                 by_word(F.floor(F.col("gram") / (WORDS + 1)), "n0", "n1"),
-                 by_word(F.col("gram") % (WORDS + 1), F.lit(1))[:, 0],
-                 pairs["gram"].to_numpy(np.int64), pairs[["n0", "n1"]].to_numpy(np.float64).T)
+    model = Model(vocabulary, np.r_[words[["n0", "n1"]].to_numpy(np.float64), [[0.0, 0.0]]],
+                  by_word(F.floor(F.col("gram") / (WORDS + 1)), "n0", "n1"),
+                  by_word(F.col("gram") % (WORDS + 1), F.lit(1))[:, 0],
+                  pairs["gram"].to_numpy(np.int64), pairs[["n0", "n1"]].to_numpy(np.float64).T)
+    counts.unpersist()
+    return model
 
 
 def evidence(docs: DataFrame, model: Model) -> DataFrame:
@@ -175,7 +178,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with a fifth of the labels held out of training by document id."""
     docs, held = read_documents(spark, root), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~held)
-    scored = cut_lineage(evidence(docs, train(docs.select("doc_id", "text").join(labels, "doc_id"))))
+    scored = cut_lineage(evidence(docs, train(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))))
     slope, offset = fit_curve(scored.join(labels, "doc_id"))
     score = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
     return scored.select("doc_id", held.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

@@ -23,6 +23,8 @@ from tidystage.session import cut_lineage
 
 #: Ratio of the greatest to the smallest size in a class.
 CLASS_RATIO = 1.4
+#: Bits of the sketch that rules out most pairs without their whole sets.
+SKETCH_BITS = 1024
 _HASH_BITS = np.uint64(44)
 
 
@@ -50,6 +52,16 @@ def _set_codes(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.nda
     return np.diff(edges), mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
+def _sketches(row: np.ndarray, shingles: np.ndarray, rows: int) -> pa.ListArray:
+    """For each row, whether an odd number of its shingles falls on each of ``SKETCH_BITS`` places.
+
+    Two sketches differ in no more bits than their sets do in shingles.
+    """
+    places = row * SKETCH_BITS + (mix(shingles + np.uint64(3)) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    bits = np.packbits(np.bincount(places, minlength=rows * SKETCH_BITS).astype(np.uint8) & 1)
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(bits.view(np.int64)))
+
+
 def _size_class(sizes: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
 
@@ -80,7 +92,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
 
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links. Rows with equal sets are compared
-    once for all. Of the rows that share a subset, all are first compared with one of them; then
+    once for all; sketches rule out most pairs that are too different. Of the rows that share a subset, all are first compared with one of them; then
     those still apart are compared with each other. Null, empty and blank texts have no shingles and
     stay alone.
     """
@@ -89,8 +101,11 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
-                sizes, codes = _set_codes(*shingle_sets(data, offsets, words), part.num_rows)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(codes)], ["id", "size", "code"])
+                row, shingles = shingle_sets(data, offsets, words)
+                sizes, codes = _set_codes(row, shingles, part.num_rows)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, part.num_rows)],
+                    ["id", "size", "code", "sketch"])
 
     def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,18 +123,22 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("code"), sets], ["code", "shingles"])
 
-    described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long"))
+    described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, sketch array<long>"))
     firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
+    sketches = described.where("size > 0").groupBy("code").agg(F.struct(F.any_value("size").alias("n"), F.any_value("sketch").alias("bits")).alias("sketch"))
     subsets = rows.mapInArrow(enumerate_subsets, "subset long, code long")
     shared = subsets.groupBy("subset").agg(F.min("code").alias("lead"), F.max("code").alias("other")).where("lead < other")
     members = cut_lineage(subsets.join(shared.select("subset", "lead").hint("merge"), "subset").distinct())
 
+    wanted = members.select("code").distinct().join(firsts, "code").select(F.col("first").alias("id"), "code")
+    sets = cut_lineage(rows.join(wanted.hint("merge"), "id").select("code", "text")
+                       .mapInArrow(list_shingles, "code long, shingles array<long>"))
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of set codes that are similar enough, by their whole sets."""
-        pairs = cut_lineage(pairs)
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
-        texts = rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id")
-        sets = cut_lineage(texts.select("code", "text").mapInArrow(list_shingles, "code long, shingles array<long>"))
+        """The pairs (a, b) of set codes that are similar enough: first by their sketches, then by their sets."""
+        apart = F.aggregate(F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        pairs = cut_lineage(pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").where(
+            apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
         sized = (pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
                  .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
                          F.size(F.array_intersect("left", "right")).alias("both")))
@@ -136,7 +155,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     links = links.union(linked(pairs))
     named = links.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     roots = components(named).withColumnRenamed("node", "first")
-    return (described.join(firsts, "code", "left").join(roots, "first", "left").select(
+    return (described.drop("sketch").join(firsts, "code", "left").join(roots, "first", "left").select(
         F.col("id").alias(id), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("root", "first")).otherwise(F.col("id")).alias("component_id")))
 

@@ -87,6 +87,21 @@ def _subsets(row: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent:
     return np.concatenate(found_rows), np.concatenate(found).view(np.int64)
 
 
+def _with_lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows ordered by subset and code: each further code of a subset, next to the subset's first."""
+    subset = lead = last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        subsets, codes = batch.column("subset").to_numpy(), batch.column("code").to_numpy()
+        new = np.r_[subsets[0] != subset, subsets[1:] != subsets[:-1]]
+        at = np.maximum.accumulate(np.where(new, np.arange(len(new)), -1))
+        leads = np.where(at >= 0, codes[at], codes[0] if lead is None else lead)
+        keep = (new | np.r_[codes[0] != last, codes[1:] != codes[:-1]]) & (codes != leads)
+        subset, lead, last = subsets[-1], leads[-1], codes[-1]
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (subsets, codes, leads)], ["subset", "code", "lead"])
+
+
 def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -112,7 +127,8 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
                 sizes, codes = _set_codes(row, shingles, part.num_rows)
-                owner, subsets = _subsets(row, shingles, sizes, percent)
+                once = np.isin(np.arange(part.num_rows), np.unique(codes, return_index=True)[1])  # copies add nothing
+                owner, subsets = _subsets(row[once[row]], shingles[once[row]], np.where(once, sizes, 0), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(subsets), pa.array(codes[owner])], ["subset", "code"])
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,10 +142,11 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, sketch array<long>"))
     firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
     sketches = described.where("size > 0").groupBy("code").agg(F.struct(F.any_value("size").alias("n"), F.any_value("sketch").alias("bits")).alias("sketch"))
-    subsets = rows.mapInArrow(enumerate_subsets, "subset long, code long")
-    shared = subsets.groupBy("subset").agg(F.min("code").alias("lead"), F.max("code").alias("other")).where("lead < other")
-    members = cut_lineage(subsets.join(shared.select("subset", "lead").hint("merge"), "subset").distinct())
-
+    # One ordered pass finds the sets that share a subset, whatever their number, row by row.
+    others = (rows.mapInArrow(enumerate_subsets, "subset long, code long").repartition("subset")
+              .sortWithinPartitions("subset", "code").mapInArrow(_with_lead, "subset long, code long, lead long"))
+    others = cut_lineage(others)
+    members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
     wanted = members.select("code").distinct().join(firsts, "code").select(F.col("first").alias("id"), "code")
     sets = cut_lineage(rows.join(wanted.hint("merge"), "id").select("code", "text")
                        .mapInArrow(list_shingles, "code long, shingles array<long>"))
@@ -144,14 +161,14 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                          F.size(F.array_intersect("left", "right")).alias("both")))
         return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent).select("a", "b"))
 
-    links = linked(members.where("lead <> code").select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
+    links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
     roots = components(links)
     placed = cut_lineage(members.join(roots.withColumnRenamed("node", "code"), "code", "left").select(
         "subset", "code", F.coalesce("root", "code").alias("root")))
     split = placed.groupBy("subset").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     apart = placed.join(split.select("subset"), "subset")
-    others = apart.toDF("subset", "b", "other")
-    pairs = apart.join(others, "subset").where("root < other").select(F.col("code").alias("a"), "b").distinct()
+    rivals = apart.toDF("subset", "b", "other")
+    pairs = apart.join(rivals, "subset").where("root < other").select(F.col("code").alias("a"), "b").distinct()
     links = links.union(linked(pairs))
     named = links.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     roots = components(named).withColumnRenamed("node", "first")

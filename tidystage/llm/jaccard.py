@@ -147,15 +147,14 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
               .sortWithinPartitions("subset", "code").mapInArrow(_with_lead, "subset long, code long, lead long"))
     others = cut_lineage(others)
     members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
-    wanted = members.select("code").distinct().join(firsts, "code").select(F.col("first").alias("id"), "code")
-    sets = cut_lineage(rows.join(wanted.hint("merge"), "id").select("code", "text")
-                       .mapInArrow(list_shingles, "code long, shingles array<long>"))
-
     def linked(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of set codes that are similar enough: first by their sketches, then by their sets."""
         apart = F.aggregate(F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
         pairs = cut_lineage(pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").where(
             apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
+        sets = cut_lineage(rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id").select("code", "text")
+                           .mapInArrow(list_shingles, "code long, shingles array<long>"))
         sized = (pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
                  .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
                          F.size(F.array_intersect("left", "right")).alias("both")))

@@ -161,3 +161,11 @@ def test_duplicate_gender_fails_panels_too(spark):
         guard(panel.align(catalog, resp)[0], bad).collect()
     with pytest.raises(Exception):
         guard(panel.coverage(catalog, resp), bad).count()
+
+
+def test_every_recipient_gets_both_files(spark, sf001, tmp_path):
+    import os
+    manifest = panel.write_country_panels(spark, sf001, str(tmp_path), 40)
+    assert len([f for f in os.listdir(tmp_path) if f.startswith("FRED_")]) == 80  # before the manifest is read
+    assert sorted(r.sample_id for r in manifest.collect()) == sorted({r.sample_id for r in manifest.collect()})
+    assert manifest.count() == 40

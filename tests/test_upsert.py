@@ -35,3 +35,17 @@ def test_each_day_commit_equals_the_table_so_far(spark, sf0001):
         want = county.build_county_table(daily.where(F.col("loaded_at") < F.lit(end)), masks)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
         assert last_merged_delivery(spark, store) == int(days[n - 1].strftime("%Y%m%d"))
+
+
+def test_rows_that_arrive_later_on_a_merged_day_count(spark, sf0001):
+    daily, masks = county.read_inputs(spark, sf0001)
+    store = tempfile.mkdtemp(prefix="upsert-") + "/store"
+    days = delivery_days(daily)
+    last = days[len(days) // 2]
+    daily = daily.where(F.to_date("loaded_at") <= F.lit(last))
+    late = (F.to_date("loaded_at") == F.lit(last)) & (F.xxhash64("county") % 2 == 0)
+    assert daily.where(late).count()
+    upsert_county_table(spark, daily.where(~late), masks, store).count()
+    got = upsert_county_table(spark, daily, masks, store)
+    want = county.build_county_table(daily, masks)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))

@@ -22,6 +22,7 @@ from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, EMPLOYMENT_PREFIXES
 from tidystage.operators.quality import guard, problems
 from tidystage.operators.reshape import pivot_cells, title_filter
 from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
+from tidystage.session import cut_lineage
 from tidystage.sources import payloads
 from tidystage.sources.tables import read_table
 
@@ -513,7 +514,8 @@ FROM j LEFT JOIN al ON al.panel_id = j.gdp
 
 def write_panel_files(dealt: DataFrame, out_dir: str, prefix: str = "FRED") -> DataFrame:
     """One CSV and one workbook per sample, ``<prefix>_<i>``, with columns ``date`` and the three
-    series named by their ids. Each sample is one group written by one task; returns a manifest."""
+    series named by their ids. Each sample is one group written by one task. All files are
+    written before this returns, with a stored manifest."""
     import csv
     import io
 
@@ -523,8 +525,8 @@ def write_panel_files(dealt: DataFrame, out_dir: str, prefix: str = "FRED") -> D
     from tidystage.sources.xlsx_codec import write_workbook
 
     base = qualified(dealt.sparkSession, out_dir)
-    ids = (dealt.join(catalog_ids(dealt), "panel_id")
-           .select("sample_id", "date", "gdp", "females", "males", "gdp_id", "females_id", "males_id"))
+    ids = dealt.select("sample_id", "date", "gdp", "females", "males", F.col("panel_id").alias("gdp_id"),
+                       F.col("_f").alias("females_id"), F.col("_m").alias("males_id"))
 
     def write(t: pa.Table) -> pa.Table:
         t = t.sort_by("date")
@@ -541,13 +543,7 @@ def write_panel_files(dealt: DataFrame, out_dir: str, prefix: str = "FRED") -> D
         return pa.table({"sample_id": pa.array([i], type=pa.int32()), "file": [f"{prefix}_{i}"],
                          "rows": pa.array([len(rows)], type=pa.int64())})
 
-    return ids.groupBy("sample_id").applyInArrow(write, "sample_id int, file string, rows bigint")
-
-
-def catalog_ids(dealt: DataFrame) -> DataFrame:
-    """The series ids behind each dealt panel, carried by the dealt rows' catalogue."""
-    return dealt.select("panel_id", F.col("panel_id").alias("gdp_id"), "_f", "_m").distinct() \
-        .select("panel_id", "gdp_id", F.col("_f").alias("females_id"), F.col("_m").alias("males_id"))
+    return cut_lineage(ids.groupBy("sample_id").applyInArrow(write, "sample_id int, file string, rows bigint"))
 
 
 def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.sinks.files import qualified
+from tidystage.session import cut_lineage
 from tidystage.sources.xlsx_codec import write_workbook
 
 MANIFEST = "file string, rows bigint"
@@ -31,7 +32,8 @@ def workbook_fanout_sink(df: DataFrame, out_dir: str, prefix: str, key: str = "s
                          order_by: Sequence[str] = ()) -> DataFrame:
     """One workbook ``<prefix>_<k>.xlsx`` per value ``k`` of ``key`` holding that group's rows
     (without the key) under a header row, sorted by ``order_by``. Columns whose names start
-    with ``_`` are not written. Returns the manifest ``(key, file, rows)``."""
+    with ``_`` are not written. All files are written before this returns; the stored manifest
+    ``(key, file, rows)`` may be read any number of times."""
     base = qualified(df.sparkSession, out_dir)
     columns = [c for c in df.columns if c != key and not c.startswith("_")]
     key_type = df.schema[key].dataType.simpleString()
@@ -45,7 +47,7 @@ def workbook_fanout_sink(df: DataFrame, out_dir: str, prefix: str, key: str = "s
         return pa.table({key: pa.array([k], type=table.schema.field(key).type),
                          "file": [name], "rows": pa.array([len(rows)], type=pa.int64())})
 
-    return df.groupBy(key).applyInArrow(write, f"{key} {key_type}, {MANIFEST}")
+    return cut_lineage(df.groupBy(key).applyInArrow(write, f"{key} {key_type}, {MANIFEST}"))
 
 
 def write_workbook_table(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> dict:

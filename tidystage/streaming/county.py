@@ -88,14 +88,17 @@ def _report_rows(rows: DataFrame, close_days: int) -> DataFrame:
                        "cases", "loaded_at", F.to_timestamp(F.date_add(day, close_days)).alias("close_at"))
 
 
-def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str, close_input: bool = True,
+def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str, close_input: bool = False,
                             files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES,
                             close_days: int = CLOSE_DAYS) -> DataFrame:
     """Process the deliveries available now; with ``close_input`` also close every open day.
 
+    Closing is final: a later run over the same ``work_dir`` fails rather than lose its rows.
     Returns the closed days so far. Late rows are appended to ``<work_dir>/late``.
     """
     control = f"{work_dir}/control"
+    if exists(spark, f"{work_dir}/input-closed"):
+        raise RuntimeError(f"the input of {work_dir} was closed; process new deliveries in a new folder")
     make_dirs(spark, control)
     schema = SCHEMAS["county_daily"]
     rows = _report_rows(read_deliveries(spark, deliveries, schema, files_per_batch, bytes_per_batch)
@@ -121,7 +124,7 @@ def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str,
                  .foreachBatch(emit))
     _run(aggregate)
     closed_flag = f"{work_dir}/input-closed"
-    if close_input and not exists(spark, closed_flag):
+    if close_input:
         marker = spark.createDataFrame([(END_OF_INPUT.date().isoformat(), None, None, None, 0, 0, END_OF_INPUT)],
                                        schema)
         marker.coalesce(1).write.mode("append").parquet(control)
@@ -144,9 +147,13 @@ def late_rows(spark: SparkSession, work_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- batch upsert by delivery day
 
+#: Versions of the stored table that one delivery day may have.
+COMMITS_PER_DAY = 10_000
+
+
 def delivery_days(daily: DataFrame) -> list[dt.date]:
     """The UTC days of ``loaded_at`` present in the data: one entry per delivery."""
-    return [r.d for r in daily.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()]
+    return [r.d for r in daily.select(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("d")).distinct().orderBy("d").collect()]
 
 
 def upsert_county_table(spark: SparkSession, daily: DataFrame, mask_use: DataFrame, store_dir: str,
@@ -156,29 +163,36 @@ def upsert_county_table(spark: SparkSession, daily: DataFrame, mask_use: DataFra
     The stored table keeps, per county, the maxima, the latest date, and the county code with the
     arrival order it came from. Merging is associative and idempotent, so a group of pending days
     can be merged in one commit with exactly the result of merging them one by one; each commit is
-    a version named by the last day it holds, and a rerun resumes after it. ``days_per_commit``
+    a version numbered by the last day it holds, and a rerun resumes with that day, since more of
+    its rows may have arrived. ``days_per_commit``
     (default: all pending days) bounds a commit; ``stop_after`` stops after that many days.
     """
     table = VersionedTable(spark, store_dir, ROLLUP_SCHEMA)
-    done = table.latest()
-    pending = [d for d in delivery_days(daily) if done is None or int(d.strftime("%Y%m%d")) > done]
+    done = last_merged_delivery(spark, store_dir)
+    days = delivery_days(daily)
+    again = [d for d in days if int(d.strftime("%Y%m%d")) == done]
+    pending = [d for d in days if done is None or int(d.strftime("%Y%m%d")) > done]
     if stop_after is not None:
         pending = pending[:stop_after]
     step = days_per_commit or max(len(pending), 1)
-    for i in range(0, len(pending), step):
-        group = pending[i:i + step]
-        start = dt.datetime.combine(group[0], dt.time())
-        end = dt.datetime.combine(group[-1], dt.time()) + dt.timedelta(days=1)
+    groups = [pending[i:i + step] for i in range(0, len(pending), step)] or [[]]
+    groups[0] = again + groups[0]
+    for group in filter(None, groups):
+        start = dt.datetime.combine(group[0], dt.time(), dt.timezone.utc)
+        end = dt.datetime.combine(group[-1], dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
         delivery = daily.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
         delta = roll_up_counties(delivery, keep_first_date=True)
-        table.commit(int(group[-1].strftime("%Y%m%d")), lambda stored, d=delta: merge_rollups(
+        version = max(int(group[-1].strftime("%Y%m%d")) * COMMITS_PER_DAY, (table.latest() or 0) + 1)
+        table.commit(version, lambda stored, d=delta: merge_rollups(
             stored, d, KEYS, ["cases", "deaths", "last_record_on"], {"fips": "first_seen"}, ["first_seen"]))
     stored = table.read().drop("first_seen")
     return attach_survey(stored, standardize_survey(mask_use))
 
 
 def last_merged_delivery(spark: SparkSession, store_dir: str) -> int | None:
-    return VersionedTable(spark, store_dir, ROLLUP_SCHEMA).latest()
+    """The last delivery day in the stored table, as the number yyyyMMdd."""
+    latest = VersionedTable(spark, store_dir, ROLLUP_SCHEMA).latest()
+    return latest and latest // COMMITS_PER_DAY
 
 
 def county_table_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
@@ -23,7 +23,7 @@ from tidystage.session import cut_lineage
 
 #: Ratio of the greatest to the smallest size in a class.
 CLASS_RATIO = 1.4
-#: Bits of the sketch that rules out most pairs without their whole sets.
+#: Bits of every set's first sketch, which rules out most pairs without their whole sets.
 SKETCH_BITS = 1024
 _HASH_BITS = np.uint64(44)
 
@@ -52,14 +52,34 @@ def _set_codes(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.nda
     return np.diff(edges), mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
-def _sketches(row: np.ndarray, shingles: np.ndarray, rows: int) -> pa.ListArray:
-    """For each row, whether an odd number of its shingles falls on each of ``SKETCH_BITS`` places.
+def _sketches(row: np.ndarray, shingles: np.ndarray, bits: np.ndarray) -> pa.ListArray:
+    """For each row, whether an odd number of its shingles falls on each of its ``bits`` places.
 
-    Two sketches differ in no more bits than their sets do in shingles.
+    Two sketches of one length differ in no more places than their sets do in shingles. ``bits`` are
+    powers of two from 64.
     """
-    places = row * SKETCH_BITS + (mix(shingles + np.uint64(3)) % np.uint64(SKETCH_BITS)).astype(np.int64)
-    bits = np.packbits(np.bincount(places, minlength=rows * SKETCH_BITS).astype(np.uint8) & 1)
-    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(bits.view(np.int64)))
+    firsts = np.r_[0, np.cumsum(bits)]
+    places = firsts[row] + (mix(shingles + np.uint64(3)) % bits[row].astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(places, minlength=firsts[-1]).astype(np.uint8) & 1)
+    return pa.ListArray.from_arrays(pa.array((firsts // 64).astype(np.int32)), pa.array(odd.view(np.int64)))
+
+
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and sketches, given as (code, (n, bits)), allow ``percent`` similarity.
+
+    Of sketches of different length, the longer one is twice as long, and folded to the other's length.
+    """
+    length = F.least(F.size("x.bits"), F.size("y.bits"))
+
+    def folded(bits: str) -> Column:
+        return F.when(F.size(bits) == length, F.col(bits)).otherwise(F.transform(
+            F.slice(bits, F.lit(1), length), lambda word, i: word.bitwiseXOR(F.get(bits, i + length))))
+
+    differing = F.aggregate(F.zip_with(folded("x.bits"), folded("y.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda n, x: n + x)
+    near = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    return (pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b")
+            .where(near).where(differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
 
 
 def _size_class(sizes: np.ndarray) -> np.ndarray:
@@ -107,8 +127,8 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
 
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links. Rows with equal sets are compared
-    once for all; sketches rule out most pairs that are too different. Of the rows that share a subset, all are first compared with one of them; then
-    those still apart are compared with each other. Null, empty and blank texts have no shingles and
+    once for all; sketches rule out most pairs that are too different. Of the rows that share a subset,
+    all are first compared with one of them; then those still apart are compared with each other. Null, empty and blank texts have no shingles and
     stay alone.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -119,7 +139,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 row, shingles = shingle_sets(data, offsets, words)
                 sizes, codes = _set_codes(row, shingles, part.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, part.num_rows)],
+                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, np.full(part.num_rows, SKETCH_BITS))],
                     ["id", "size", "code", "sketch"])
 
     def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +157,9 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 row, shingles = shingle_sets(data, offsets, words)
                 edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("code"), sets], ["code", "shingles"])
+                bits = 1 << np.ceil(np.log2(np.maximum(np.diff(edges), 16) * 4)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([part.column("code"), _sketches(row, shingles, bits), sets],
+                                                 ["code", "bits", "shingles"])
 
     described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, sketch array<long>"))
     firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
@@ -147,18 +169,32 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
               .sortWithinPartitions("subset", "code").mapInArrow(_with_lead, "subset long, code long, lead long"))
     others = cut_lineage(others)
     members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
+
     def linked(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) of set codes that are similar enough: first by their sketches, then by their sets."""
-        apart = F.aggregate(F.zip_with("x.bits", "y.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-        pairs = cut_lineage(pairs.join(sketches.toDF("a", "x"), "a").join(sketches.toDF("b", "y"), "b").where(
-            apart * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
+        """Pairs (a, b) of set codes that are similar enough and tie together all that ``pairs`` can tie.
+
+        Sketches of one size, then sketches that grow with their sets, rule out unlike pairs. Whole sets
+        are compared for one partner of each set first, then for pairs that are still apart.
+        """
+        pairs = cut_lineage(_close(pairs, sketches, percent))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
         sets = cut_lineage(rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id").select("code", "text")
-                           .mapInArrow(list_shingles, "code long, shingles array<long>"))
-        sized = (pairs.join(sets.toDF("a", "left").hint("merge"), "a").join(sets.toDF("b", "right").hint("merge"), "b")
-                 .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
-                         F.size(F.array_intersect("left", "right")).alias("both")))
-        return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent).select("a", "b"))
+                           .mapInArrow(list_shingles, "code long, bits array<long>, shingles array<long>")
+                           .dropDuplicates(["code"]))
+        pairs = cut_lineage(_close(pairs, sets.select("code", F.struct(F.size("shingles").alias("n"), "bits")), percent))
+
+        def confirmed(pairs: DataFrame) -> DataFrame:
+            sized = (pairs.join(sets.select(F.col("code").alias("a"), F.col("shingles").alias("left")).hint("merge"), "a")
+                     .join(sets.select(F.col("code").alias("b"), F.col("shingles").alias("right")).hint("merge"), "b")
+                     .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
+                             F.size(F.array_intersect("left", "right")).alias("both")))
+            return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent).select("a", "b"))
+
+        links = confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+        roots = components(links)
+        apart = (pairs.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
+                 .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+        return links.union(confirmed(apart))
 
     links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
     roots = components(links)

@@ -92,6 +92,42 @@ def test_bad_date_fails(spark):
         county.roll_up_counties(daily).collect()
 
 
+def _with_setting(spark, key, value, run):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        return run()
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_impossible_date_fails_without_ansi_mode(spark):
+    from tidystage.functions.dates import strict_iso_date
+    dates = spark.createDataFrame([("2020-02-30",)], "d string").select(strict_iso_date("d"))
+    with pytest.raises(Exception, match="unparseable date"):
+        _with_setting(spark, "spark.sql.ansi.enabled", "false", dates.collect)
+
+
+def test_lateness_is_judged_in_utc(spark):
+    # Made-up rows: one arrives in the last second allowed, one at midnight UTC.
+    daily = spark.createDataFrame([("2020-03-01", "North", "2020-03-02T23:59:59Z"), ("2020-03-01", "North", "2020-03-03T00:00:00Z")],
+                                  "date string, state string, at string").withColumn("loaded_at", F.col("at").cast("timestamp"))
+    got = _with_setting(spark, "spark.sql.session.timeZone", "America/New_York", county.late_rows_of(daily).collect)
+    assert [tuple(r) for r in got] == [("north", 2, 1, 2)]
+
+
+def test_dealing_can_start_from_published_files(spark, tmp_path):
+    # Made-up files with the published columns: one state of twenty counties, all surveyed.
+    counts, masks, out = tmp_path / "counts.csv", tmp_path / "masks.csv", tmp_path / "out"
+    counts.write_text("date,county,state,fips,cases,deaths\n" + "".join(f"2020-03-01,C{i},North,{i},{i + 1},\n" for i in range(20)))
+    masks.write_text("COUNTYFP,NEVER,RARELY,SOMETIMES,FREQUENTLY,ALWAYS\n" + "".join(f"{i},0.1,0.1,0.1,0.1,0.6\n" for i in range(20)))
+    sources = {"covid": str(counts), "maskuse": str(masks)}
+    manifest = county.deal_state_files(spark, str(tmp_path), str(out), 2, 1, True, sources)
+    assert sorted((r.sample_id, r.rows) for r in manifest.collect()) == [(0, 20), (1, 20)]
+    with pytest.raises(RuntimeError, match="staging failed: maskuse"):
+        county.deal_state_files(spark, str(tmp_path), str(out), 2, 1, True, sources | {"maskuse": str(tmp_path / "none.csv")})
+
+
 def test_fractional_county_code_fails(spark):
     masks = spark.createDataFrame([(1001.5, 0.1, 0.1, 0.1, 0.1, 0.6)],
                                   "COUNTYFP double, NEVER double, RARELY double, SOMETIMES double, "

@@ -163,6 +163,31 @@ def test_duplicate_gender_fails_panels_too(spark):
         guard(panel.coverage(catalog, resp), bad).count()
 
 
+def test_panel_job_needs_only_the_service(spark, sf001, tmp_path):
+    from tidystage.sources.fetch import Pace, request_key
+    from tidystage.sources.tables import read_table
+    stored = read_table(spark, sf001, "api_responses").where(payloads.usable()).orderBy("fetched_at").collect()
+    answers = {request_key(r.endpoint, r.series_id, r.tag_names, r.page): (200, r.body) for r in stored}
+
+    class RefusesFirst:
+        """Stands in for the service: refuses each request once, then gives its stored answer."""
+
+        def __init__(self):
+            self.seen = set()
+
+        def __call__(self, endpoint, query, request_id):
+            known = request_id in self.seen
+            self.seen.add(request_id)
+            return answers.get(request_id, (404, "{}")) if known else (429, "{}")
+
+    live, nowhere = str(tmp_path / "live"), str(tmp_path / "nowhere")
+    with pytest.raises(Exception):  # refusals are landed, and nothing is repeated
+        panel.write_country_panels(spark, nowhere, live, 5, 9, transport=RefusesFirst(), pace=Pace(1, 0, None))
+    got = panel.write_country_panels(spark, nowhere, live, 5, 9, transport=RefusesFirst(), pace=Pace(3, 0, None))
+    want = panel.write_country_panels(spark, sf001, str(tmp_path / "stored"), 5, 9)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) and got.count() == 5
+
+
 def test_every_recipient_gets_both_files(spark, sf001, tmp_path):
     import os
     manifest = panel.write_country_panels(spark, sf001, str(tmp_path), 40)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same, duck
 from tidystage.operators.quality import GateError
 from tidystage.plans import canopy, county, headers, salaries
-from tidystage.sinks.csv import csv_sink, read_csv
+from tidystage.sinks.csv import csv_fanout_sink, csv_sink, read_csv
+from tidystage.sources.csv import stage_sources
 from tidystage.sources.xlsx_codec import read_first_sheet
 
 
@@ -64,6 +65,21 @@ def test_fanout_files_reproduce_the_samples(spark, sf001):
         assert header == schema.fieldNames() and len(rows) == want[i]
 
 
+def test_fanout_refuses_a_folder_with_earlier_files(spark, tmp_path):
+    samples = spark.range(6).selectExpr("CAST(id AS INT) AS sample_id", "id AS v")
+    assert csv_fanout_sink(samples, str(tmp_path), "CV").count() == 6
+    with pytest.raises(FileExistsError):
+        csv_fanout_sink(samples.where("sample_id < 3"), str(tmp_path), "CV")
+
+
+def test_web_sources_are_downloaded_in_tasks(spark, tmp_path):
+    # Made-up contents in place of a web server.
+    pages = {"https://example.org/a.csv": [b"x,y\n1,", b"a\n2,b\n"]}
+    sources = {"a": "https://example.org/a.csv", "b": "https://example.org/missing.csv"}
+    report = stage_sources(spark, sources, str(tmp_path), lambda url: pages[url]).collect()
+    assert [(r["name"], r.rows, r.error is None) for r in report] == [("a", 2, True), ("b", None, False)]
+
+
 def test_gate_failure_writes_nothing(spark):
     # Made-up county table: one eligible state whose ALWAYS share is missing everywhere.
     rows = [(f"c{i}", "north", 10, 1, None, 1000 + i, 0.1, 0.1, 0.1, 0.1, None) for i in range(20)]

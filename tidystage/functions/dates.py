@@ -32,10 +32,19 @@ def strict_iso_date(col: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; NULL stays NULL and any other text raises.
 
     The shape is checked first and the text is then cast with Spark's native date parser,
-    which is about twice as fast as a pattern-based parse; an impossible date such as
-    ``2020-02-30`` still raises in the cast.
+    which is about twice as fast as a pattern-based parse. An impossible date such as
+    ``2020-02-30`` raises too, whether ANSI mode is on or off.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return (F.when(c.isNull(), F.lit(None).cast("date"))
-            .when(c.rlike(ISO_DATE_SHAPE), c.cast("date"))
-            .otherwise(F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date")))
+    bad = F.raise_error(F.concat(F.lit("unparseable date: "), c)).cast("date")
+    return F.when(c.isNotNull(), F.coalesce(F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date")), bad))
+
+
+def midnight_utc(day: Column) -> Column:
+    """The instant at which ``day`` begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tidystage.functions.hashing import seeded_hash, seeded_pick
 from tidystage.operators.quality import guard, problems
 
+#: Draws of up to this number (a few MB) are broadcast.
+BROADCAST_DRAWS = 100_000
+
 
 def number_keys(df: DataFrame, key: str, name: str = "key_no") -> DataFrame:
     """Distinct values of ``key`` numbered from 0 in ascending (code point) order."""
@@ -92,14 +95,14 @@ def draw_weighted(pool: DataFrame, key: str, weight: str, n: int, seed: int | st
     return guard(out, pool_problems(grouped, key)) if checked else out
 
 
-def deal_groups(data: DataFrame, draws: DataFrame, key: str, sample_col: str = "sample_id") -> DataFrame:
-    """Give each draw every row of its group; a group drawn twice appears under both ids.
+def deal_groups(data: DataFrame, draws: DataFrame, key: str, n: int, sample_col: str = "sample_id") -> DataFrame:
+    """Give each of ``n`` draws every row of its group; a group drawn twice appears under both ids.
 
-    The draws hold one row per recipient, a size fixed by the caller, so they are broadcast and
-    the data is never shuffled for this join.
+    Up to ``BROADCAST_DRAWS`` draws are sent to every task, so the data is not shuffled; beyond
+    that both sides are joined by a shuffle.
     """
     d = draws.withColumnRenamed("draw_id", sample_col)
-    return data.join(F.broadcast(d), key)
+    return data.join(F.broadcast(d) if n <= BROADCAST_DRAWS else d, key)
 
 
 def row_key(columns: Sequence[str]) -> Column:

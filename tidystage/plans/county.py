@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystage.functions.dates import strict_iso_date
+from tidystage.functions.dates import midnight_utc, strict_iso_date, utc_day
 from tidystage.functions.text import normalize_names, prefix_names
 from tidystage.operators.enrich import left_enrich
 from tidystage.operators.profile import all_values, any_value, empty_columns, nonnull_profile
@@ -24,7 +24,7 @@ from tidystage.operators.quality import guard, problems
 from tidystage.operators.reshape import cast_columns
 from tidystage.operators.rollup import cumulative_rollup
 from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_with_replacement,
-                                          draw_without_replacement, number_keys, pool_problems)
+                                          draw_without_replacement, pool_problems)
 from tidystage.session import cut_lineage
 from tidystage.sources.tables import read_table
 
@@ -145,9 +145,8 @@ def state_profile(table: DataFrame) -> DataFrame:
 def eligibility(table: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """Every state numbered in sorted order, with its row count and whether it may be dealt:
     at least ``min_rows`` rows and some survey value in any of the five columns."""
-    prof = state_profile(table)
-    numbered = number_keys(prof, "state", "state_no")
-    return (prof.join(numbered, "state")
+    number = (F.row_number().over(Window.orderBy("state")) - 1).cast("int")  # one row per state
+    return (state_profile(table).withColumn("state_no", number).where(F.col("state").isNotNull())
             .select("state", "state_no", "rows",
                     ((F.col("rows") >= min_rows) & any_value(NONNULL_COLUMNS)).alias("eligible")))
 
@@ -251,7 +250,7 @@ def deal_states(table: DataFrame, n: int, seed: int | str, min_rows: int = MIN_R
     """``(samples, violations)``: every drawn state's rows under its ``sample_id``, and the
     completeness violations of the draws. See ``dealing_problems`` for everything that stops a run."""
     draws = draws_from_table(table, n, seed, min_rows, "uniform", checked=False)
-    samples = deal_groups(table, draws, "state").select("sample_id", *COUNTY_COLUMNS)
+    samples = deal_groups(table, draws, "state", n).select("sample_id", *COUNTY_COLUMNS)
     return samples, completeness_violations(table, draws, min_rows)
 
 
@@ -394,8 +393,8 @@ def write_daily_latest(spark: SparkSession, root: str, out_dir: str) -> None:
 
 def late_rows_of(daily: DataFrame, lateness_days: int = 2) -> DataFrame:
     day = strict_iso_date("date")
-    due = F.to_timestamp(F.date_add(day, lateness_days))
-    delay = F.datediff(F.to_date("loaded_at"), day)
+    due = midnight_utc(F.date_add(day, lateness_days))
+    delay = F.datediff(utc_day(F.col("loaded_at")), day)
     return (daily.groupBy(F.lower("state").alias("state"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("loaded_at") >= due).cast("bigint").alias("late_rows"),
@@ -676,10 +675,14 @@ def deal_state_files(spark: SparkSession, root: str, out_dir: str, n: int, seed:
         if not sources:
             raise ValueError("staging needs the source locations")
         raw = f"{root.rstrip('/')}/raw"
-        stage_sources(spark, sources, raw).collect()
-        daily = read_text_csv(spark, f"{raw}/covid_nyt").selectExpr(
-            "date", "county", "state", "cast(cast(fips as double) as bigint) as fips", "cast(cases as bigint) cases",
-            "cast(deaths as bigint) deaths", "cast(loaded_at as timestamp) loaded_at")
+        failed = stage_sources(spark, sources, raw).where("error IS NOT NULL").collect()
+        if failed:
+            raise RuntimeError("staging failed: " + "; ".join(f"{r['name']}: {r.error}" for r in failed))
+        staged = read_text_csv(spark, f"{raw}/covid_nyt")
+        number = lambda c, kind: F.when(F.col(c) != "", F.col(c)).cast(kind).cast("bigint").alias(c)
+        arrival = [F.when(F.col("loaded_at") != "", F.col("loaded_at")).cast("timestamp").alias("loaded_at")]
+        daily = staged.select("date", "county", "state", number("fips", "double"), number("cases", "bigint"),
+                              number("deaths", "double"), *(arrival if "loaded_at" in staged.columns else []))
         masks = read_text_csv(spark, f"{raw}/maskuse_nyt").selectExpr(
             "cast(COUNTYFP as bigint) COUNTYFP", *[f"cast({c} as double) {c}" for c in SURVEY_ANSWERS])
     else:

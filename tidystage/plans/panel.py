@@ -24,6 +24,8 @@ from tidystage.operators.reshape import pivot_cells, title_filter
 from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
 from tidystage.session import cut_lineage
 from tidystage.sources import payloads
+from tidystage.sources.fetch import (HttpTransport, Pace, fetch_searches, fetch_series, latest_responses,
+                                     series_requests)
 from tidystage.sources.tables import read_table
 
 # Tags of the two catalogue searches, and their ';'-joined form in landed search requests.
@@ -231,7 +233,7 @@ def deal_panels(catalog: DataFrame, responses: DataFrame, n: int, seed: int | st
     uniformly with replacement; an empty pool is a problem."""
     panels, pool = align(catalog, responses)
     draws = draw_with_replacement(pool, "panel_id", n, seed, checked=False)
-    rows = (deal_groups(panels, draws, "panel_id")
+    rows = (deal_groups(panels, draws, "panel_id", n)
             .select(F.col("sample_id").cast("int"), "panel_id", "country", "date", "gdp", "females", "males"))
     return rows, pool_problems(pool, "panel_id")
 
@@ -551,26 +553,30 @@ def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int
     panels, pool = align(catalog, responses)
     ids = complete_rows(catalog).select("panel_id", "_f", "_m")
     draws = draw_with_replacement(pool, "panel_id", n, seed, checked=False)
-    return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id")
+    return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id", n)
 
 
 def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, seed: int | str = DEFAULT_SEED,
                          key: str | None = None, base_url: str = "https://api.stlouisfed.org/fred",
-                         partitions: int = 8) -> DataFrame:
-    """The panel job: with a service ``key``, fetch and land payloads first (under ``out_dir``);
-    otherwise use the landed responses under ``root``. Writes ``FRED_<i>`` files per recipient
-    and ``dropped.csv`` listing catalogue rows left out for missing observations."""
-    from tidystage.sinks.csv import csv_sink
-    from tidystage.sources.fetch import HttpTransport, fetch_payloads
-    catalog_table = read_table(spark, root, "series_catalog")
+                         partitions: int = 8, transport=None, pace: Pace = Pace()) -> DataFrame:
+    """The panel job. With a service ``key`` (or a ``transport`` of one's own) it needs no stored
+    tables: it searches the service, builds the catalogue from what it finds, fetches the matched
+    series and lands all responses under ``out_dir``. Otherwise it uses the tables under ``root``.
+    Writes ``FRED_<i>`` files per recipient and ``dropped.csv`` listing catalogue rows left out for
+    missing observations."""
     from tidystage.operators.quality import require_empty
+    from tidystage.sinks.csv import csv_sink
     if key:
-        responses = fetch_payloads(spark, catalog_table, [EMPLOYMENT_TAGS, GDP_TAGS], HttpTransport(base_url, key),
-                                   f"{out_dir}/landed/api_responses", partitions)
-        catalog, bad = payload_catalog_parts(responses)
+        transport = HttpTransport(base_url, key)
+    if transport:
+        landing = f"{out_dir}/landed/api_responses"
+        found = fetch_searches(spark, [EMPLOYMENT_TAGS, GDP_TAGS], transport, landing, partitions, pace)
+        catalog, bad = (cut_lineage(x) for x in payload_catalog_parts(latest_responses(found)))
+        wanted = catalog.select(F.explode(F.array("gdp", *GENDERS)).alias("series_id"))
+        responses = latest_responses(fetch_series(spark, series_requests(wanted), transport, landing, partitions, pace))
     else:
         responses = read_table(spark, root, "api_responses")
-        catalog, bad = catalog_parts(catalog_table)
+        catalog, bad = catalog_parts(read_table(spark, root, "series_catalog"))
     _, pool = align(catalog, responses)
     require_empty(bad.unionByName(pool_problems(pool, "panel_id")), "panel job stopped before writing anything")
     csv_sink(coverage(catalog, responses).where(~F.col("complete")), f"{out_dir}/dropped", single_file=True,

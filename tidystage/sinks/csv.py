@@ -54,9 +54,12 @@ def csv_fanout_sink(df: DataFrame, out_dir: str, prefix: str, key: str = "sample
     Rows are hash-partitioned by key and written with ``partitionBy``, so each key's rows land
     in one file; the driver then renames those files to their exact names. Spark's commit
     protocol keeps retried tasks from leaving partial or duplicate output. Returns a manifest
-    ``(key, file, rows)`` counted from the written files.
+    ``(key, file, rows)`` counted from the written files. A folder that already holds files of
+    this prefix is refused, so that no earlier recipient's file passes for one of this run.
     """
     spark = df.sparkSession
+    if list_files(spark, f"{out_dir}/{prefix}_*.csv"):
+        raise FileExistsError(f"{out_dir} already holds {prefix}_ files; choose a new folder")
     staging = scratch_name(out_dir, "staging")
     df.repartition(key).sortWithinPartitions(key, *order_by).write.mode("overwrite").options(**CSV_WRITE).partitionBy(key).csv(staging)
     make_dirs(spark, out_dir)

@@ -9,6 +9,7 @@ place, so a retried task never leaves a partial or duplicate file.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -62,7 +63,11 @@ def scratch_name(path: str, tag: str) -> str:
 
 
 def write_bytes_atomically(path: str, data: bytes) -> None:
-    """Write ``data`` to ``path`` from an executor: temporary name, then move into place."""
+    write_chunks_atomically(path, [data])
+
+
+def write_chunks_atomically(path: str, chunks: Iterable[bytes]) -> None:
+    """Write ``chunks`` to ``path`` from an executor: temporary name, then move into place."""
     from pyarrow import fs as pafs
     filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
     if inner.startswith("file:"):
@@ -71,7 +76,8 @@ def write_bytes_atomically(path: str, data: bytes) -> None:
     filesystem.create_dir(parent, recursive=True)
     tmp = f"{parent}/.{inner.rsplit('/', 1)[-1]}.{uuid.uuid4().hex}.tmp"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(data)
+        for chunk in chunks:
+            out.write(chunk)
     filesystem.move(tmp, inner)
 
 

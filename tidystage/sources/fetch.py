@@ -10,7 +10,8 @@ key is held by the transport and added only when a request is sent, so it never
 column, a plan or a landed row.
 
 Payloads are written to Parquet as soon as they are fetched and read back from there, so
-recomputing a downstream plan never calls the service again.
+recomputing a downstream plan never calls the service again. A request that is sent again later
+adds a row; ``latest_responses`` gives the last answer to each request.
 """
 
 from __future__ import annotations
@@ -18,11 +19,12 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
-import os
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -35,30 +37,40 @@ PAGE_SIZE = 1000
 REQUEST_SCHEMA = "request_id string, endpoint string, series_id string, tag_names string, page int, query string"
 
 
+class Pace(NamedTuple):
+    """How requests are sent: a refused or failed one up to ``attempts`` times, ``wait`` seconds
+    apart at first and twice as long each time, and all tasks together at most ``per_minute``."""
+
+    attempts: int = 5
+    wait: float = 2.0
+    per_minute: int | None = 100
+
+
 def request_key(endpoint: str, series_id: str | None, tag_names: str | None, page: int) -> str:
     """Stable id of a request: a hash of what is asked for (never of the key)."""
     text = f"{endpoint}|{series_id or ''}|{tag_names or ''}|{page}"
     return hashlib.sha1(text.encode()).hexdigest()[:20]
 
 
-def _key_col():
+def _with_ids(df: DataFrame, excluded: str = "") -> DataFrame:
     text = F.concat_ws("|", F.col("endpoint"), F.coalesce("series_id", F.lit("")),
-                       F.coalesce("tag_names", F.lit("")), F.col("page").cast("string"))
-    return F.substring(F.sha1(text), 1, 20)
-
-
-def _with_ids(df: DataFrame) -> DataFrame:
-    return df.withColumn("request_id", _key_col()).select(*[c.split()[0] for c in REQUEST_SCHEMA.split(", ")])
+                       F.coalesce("tag_names", F.lit("")), F.col("page").cast("string"),
+                       *([F.lit(excluded)] if excluded else []))
+    return (df.withColumn("request_id", F.substring(F.sha1(text), 1, 20))
+            .select(*[c.split()[0] for c in REQUEST_SCHEMA.split(", ")]))
 
 
-def search_requests(spark: SparkSession, searches: Sequence[Sequence[str]], pages: DataFrame | None = None) -> DataFrame:
-    """Page 0 of each tag search, plus ``pages`` rows ``(tag_names, page)`` if given."""
+def search_requests(spark: SparkSession, searches: Sequence[Sequence[str]], pages: DataFrame | None = None,
+                    excluded: Sequence[str] = ()) -> DataFrame:
+    """Page 0 of each tag search, plus ``pages`` rows ``(tag_names, page)`` if given. Series with
+    any of the ``excluded`` tags are left out by the service."""
     first = spark.createDataFrame([(";".join(tags), 0) for tags in searches], "tag_names string, page int")
     rows = first if pages is None else first.unionByName(pages).distinct()
-    query = F.concat(F.lit("tag_names="), F.url_encode("tag_names"), F.lit(f"&limit={PAGE_SIZE}&offset="),
+    without = f"&exclude_tag_names={urllib.parse.quote(';'.join(excluded))}" if excluded else ""
+    query = F.concat(F.lit("tag_names="), F.url_encode("tag_names"), F.lit(f"{without}&limit={PAGE_SIZE}&offset="),
                      (F.col("page") * PAGE_SIZE).cast("string"))
     return _with_ids(rows.select(F.lit(SEARCH).alias("endpoint"), F.lit(None).cast("string").alias("series_id"),
-                                 "tag_names", "page", query.alias("query")))
+                                 "tag_names", "page", query.alias("query")), ";".join(excluded))
 
 
 def tag_requests(spark: SparkSession) -> DataFrame:
@@ -67,15 +79,23 @@ def tag_requests(spark: SparkSession) -> DataFrame:
                                 F.lit(None).cast("string").alias("tag_names"), "page", F.lit("").alias("query")))
 
 
-def observation_requests(catalog: DataFrame) -> DataFrame:
-    """One request per quarterly, not seasonally adjusted series of the catalogue."""
-    ids = (catalog.where((F.col("frequency_short") == "Q") & (F.col("seasonal_adjustment_short") == "NSA"))
-           .select(F.col("id").alias("series_id")).distinct())
+def series_requests(series: DataFrame) -> DataFrame:
+    """One request for the observations of each distinct ``series_id``."""
+    ids = series.select("series_id").where(F.col("series_id").isNotNull()).distinct()
     return _with_ids(ids.select(F.lit(OBSERVATIONS).alias("endpoint"), "series_id",
                                 F.lit(None).cast("string").alias("tag_names"), F.lit(0).alias("page"),
                                 F.concat(F.lit("series_id="), F.url_encode("series_id")).alias("query")))
 
 
+def observation_requests(catalog: DataFrame, frequency: str | None = "Q", adjustment: str | None = "NSA") -> DataFrame:
+    """One request per catalogue series of the given frequency and seasonal adjustment, by default
+    those the panels are made of; None takes every value."""
+    wanted = F.lit(True)
+    for column, value in (("frequency_short", frequency), ("seasonal_adjustment_short", adjustment)):
+        wanted = wanted if value is None else wanted & (F.col(column) == value)
+    return series_requests(catalog.where(wanted).select(F.col("id").alias("series_id")))
+
+
 class HttpTransport:
     """Sends requests to the service over HTTPS; the key is appended only when sending."""
 
@@ -92,37 +112,33 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class ReplayTransport:
-    """Answers requests from files ``<folder>/<request_id>.json`` holding ``{status, body}``."""
+def fetch(requests: DataFrame, transport, partitions: int = 8, pace: Pace = Pace()) -> DataFrame:
+    """Send every request from the executors; rows as landed: ``api_responses`` columns.
 
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def __call__(self, endpoint: str, query: str, request_id: str) -> tuple[int, str]:
-        path = os.path.join(self.folder, f"{request_id}.json")
-        if not os.path.exists(path):
-            return 404, json.dumps({"error_code": 404, "error_message": "Not Found"})
-        with open(path) as f:
-            saved = json.load(f)
-        return int(saved["status"]), saved["body"]
+    Only the last answer to a request is returned when it had to be repeated.
+    """
+    gap = 60 * partitions / pace.per_minute if pace.per_minute else 0.0
 
+    def send(endpoint: str, query: str, request_id: str) -> tuple[int, str]:
+        for attempt in range(pace.attempts):
+            time.sleep(max(gap, pace.wait * 2 ** (attempt - 1) if attempt else 0))
+            try:
+                status, body = transport(endpoint, query, request_id)
+            except OSError as err:
+                status, body = 599, json.dumps({"error_message": str(err)})
+            if status != 429 and status < 500:
+                break
+        return status, body
 
-def fetch(requests: DataFrame, transport, partitions: int = 8) -> DataFrame:
-    """Send every request from the executors; rows as landed: ``api_responses`` columns."""
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            statuses, bodies, times = [], [], []
+            answers, times = [], []
             for rid, ep, q in zip(b["request_id"], b["endpoint"], b["query"]):
-                try:
-                    status, body = transport(ep, q, rid)
-                except OSError as err:
-                    status, body = 599, json.dumps({"error_message": str(err)})
-                statuses.append(status)
-                bodies.append(body)
+                answers.append(send(ep, q, rid))
                 times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
             yield pd.DataFrame({"request_id": b["request_id"], "endpoint": b["endpoint"],
                                 "series_id": b["series_id"], "tag_names": b["tag_names"], "page": b["page"],
-                                "fetched_at": times, "status": statuses, "body": bodies})
+                                "fetched_at": times, "status": [s for s, _ in answers], "body": [t for _, t in answers]})
 
     return requests.repartition(partitions, "request_id").mapInPandas(call, SCHEMAS["api_responses"])
 
@@ -133,6 +149,12 @@ def land(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["api_responses"]).parquet(path)
 
 
+def latest_responses(landed: DataFrame) -> DataFrame:
+    """The last response to each request, so that a refusal counts only until the request succeeds."""
+    row = F.max_by(F.struct(*landed.columns), "fetched_at").alias("_r")
+    return landed.groupBy("request_id").agg(row).select("_r.*")
+
+
 def more_pages(landed: DataFrame) -> DataFrame:
     """``(tag_names, page)`` for every page after the first that a search's count calls for."""
     first = landed.where((F.col("endpoint") == SEARCH) & (F.col("page") == 0) & (F.col("status") == 200))
@@ -143,15 +165,28 @@ def more_pages(landed: DataFrame) -> DataFrame:
             .select("tag_names", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("page")))
 
 
-def fetch_payloads(spark: SparkSession, catalog: DataFrame, searches: Sequence[Sequence[str]], transport,
-                   landing: str, partitions: int = 8) -> DataFrame:
-    """Fetch the tag vocabulary, every page of each search and each series' observations, and
-    land them under ``landing``; returns the landed table."""
-    first = tag_requests(spark).unionByName(search_requests(spark, searches)).unionByName(
-        observation_requests(catalog))
-    landed = land(spark, fetch(first, transport, partitions), landing)
+def fetch_searches(spark: SparkSession, searches: Sequence[Sequence[str]], transport, landing: str,
+                   partitions: int = 8, pace: Pace = Pace(), excluded: Sequence[str] = ()) -> DataFrame:
+    """Fetch the tag vocabulary and every page of each search, and land them under ``landing``;
+    returns the landed table."""
+    first = tag_requests(spark).unionByName(search_requests(spark, searches, excluded=excluded))
+    landed = land(spark, fetch(first, transport, partitions, pace), landing)
     extra = more_pages(landed)
     if not extra.isEmpty():
-        pages = search_requests(spark, searches, extra).where(F.col("page") >= 1)
-        landed = land(spark, fetch(pages, transport, partitions), landing)
+        pages = search_requests(spark, searches, extra, excluded).where(F.col("page") >= 1)
+        landed = land(spark, fetch(pages, transport, partitions, pace), landing)
     return landed
+
+
+def fetch_series(spark: SparkSession, requests: DataFrame, transport, landing: str, partitions: int = 8,
+                 pace: Pace = Pace()) -> DataFrame:
+    """Fetch observations and land them under ``landing``; returns the landed table."""
+    return land(spark, fetch(requests, transport, partitions, pace), landing)
+
+
+def fetch_payloads(spark: SparkSession, catalog: DataFrame, searches: Sequence[Sequence[str]], transport,
+                   landing: str, partitions: int = 8, pace: Pace = Pace()) -> DataFrame:
+    """Fetch the tag vocabulary, every page of each search and the observations of a stored
+    catalogue's series, and land them under ``landing``; returns the landed table."""
+    fetch_searches(spark, searches, transport, landing, partitions, pace)
+    return fetch_series(spark, observation_requests(catalog), transport, landing, partitions, pace)

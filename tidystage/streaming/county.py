@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidystage.functions.dates import midnight_utc, strict_iso_date, utc_day
 from tidystage.operators.rollup import merge_rollups
 from tidystage.plans.county import UNKNOWN_COUNTY, attach_survey, roll_up_counties, standardize_survey
 from tidystage.sinks.files import exists, list_files, make_dirs
@@ -83,9 +84,9 @@ def current_county_table(spark: SparkSession, work_dir: str, mask_use: DataFrame
 # ---------------------------------------------------------------- state reports, closed by watermark
 
 def _report_rows(rows: DataFrame, close_days: int) -> DataFrame:
-    day = F.to_date("date", "yyyy-MM-dd")
+    day = strict_iso_date("date")
     return rows.select(F.lower("state").alias("state"), F.lower("county").alias("county"), day.alias("date"),
-                       "cases", "loaded_at", F.to_timestamp(F.date_add(day, close_days)).alias("close_at"))
+                       "cases", "loaded_at", midnight_utc(F.date_add(day, close_days)).alias("close_at"))
 
 
 def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str, close_input: bool = False,
@@ -108,7 +109,7 @@ def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str,
     _run(rows.where(~on_time).drop("close_at").writeStream.format("parquet")
          .option("path", f"{work_dir}/late").option("checkpointLocation", f"{work_dir}/checkpoint-late"))
 
-    counted = (rows.where(on_time).withColumn("_day", F.to_timestamp("date"))
+    counted = (rows.where(on_time).withColumn("_day", midnight_utc(F.col("date")))
                .withWatermark("_day", f"{close_days} days")
                .groupBy("state", "_day")
                .agg(F.size(F.collect_set(F.when(F.col("county") != UNKNOWN_COUNTY, F.col("county"))))
@@ -117,7 +118,7 @@ def run_state_daily_reports(spark: SparkSession, deliveries: str, work_dir: str,
     closed = f"{work_dir}/closed"
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        (batch.select("state", F.to_date("_day").alias("date"), "reporting", "rows", "max_cases")
+        (batch.select("state", utc_day(F.col("_day")).alias("date"),"reporting", "rows", "max_cases")
          .write.mode("overwrite").parquet(f"{closed}/epoch={epoch}"))
 
     aggregate = (counted.writeStream.outputMode("append").option("checkpointLocation", f"{work_dir}/checkpoint")
@@ -153,7 +154,7 @@ COMMITS_PER_DAY = 10_000
 
 def delivery_days(daily: DataFrame) -> list[dt.date]:
     """The UTC days of ``loaded_at`` present in the data: one entry per delivery."""
-    return [r.d for r in daily.select(F.to_date(F.to_utc_timestamp("loaded_at", F.current_timezone())).alias("d")).distinct().orderBy("d").collect()]
+    return [r.d for r in daily.select(utc_day(F.col("loaded_at")).alias("d")).distinct().orderBy("d").collect()]
 
 
 def upsert_county_table(spark: SparkSession, daily: DataFrame, mask_use: DataFrame, store_dir: str,

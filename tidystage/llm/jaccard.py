@@ -23,8 +23,8 @@ from tidystage.session import cut_lineage
 
 #: Ratio of the greatest to the smallest size in a class.
 CLASS_RATIO = 1.4
-#: Bits of every set's first sketch, which rules out most pairs without their whole sets.
-SKETCH_BITS = 1024
+#: Bits of every set's short sketch, and the least of its long one, which has a bit or two per shingle.
+SKETCH_BITS = 512
 _HASH_BITS = np.uint64(44)
 
 
@@ -82,6 +82,14 @@ def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             .where(near).where(differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
 
 
+def _may_be_close(percent: int) -> Column:
+    """Whether the sizes ``n`` and ``m`` and the short sketches ``short`` and ``other_short`` allow ``percent``."""
+    differing = sum(F.bit_count(F.get("short", F.lit(i)).bitwiseXOR(F.get("other_short", F.lit(i))))
+                    for i in range(SKETCH_BITS // 64))
+    return ((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+            & (differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
+
+
 def _size_class(sizes: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
 
@@ -138,9 +146,11 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
                 sizes, codes = _set_codes(row, shingles, part.num_rows)
+                short = np.full(part.num_rows, SKETCH_BITS)
+                long = 1 << np.ceil(np.log2(np.maximum(sizes, SKETCH_BITS))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, np.full(part.num_rows, SKETCH_BITS))],
-                    ["id", "size", "code", "sketch"])
+                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, short), _sketches(row, shingles, long)],
+                    ["id", "size", "code", "short", "bits"])
 
     def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,18 +162,25 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 yield pa.RecordBatch.from_arrays([pa.array(subsets), pa.array(codes[owner])], ["subset", "code"])
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # repeated rows of a document follow each other
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
                 edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))
-                bits = 1 << np.ceil(np.log2(np.maximum(np.diff(edges), 16) * 4)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column("code"), _sketches(row, shingles, bits), sets],
-                                                 ["code", "bits", "shingles"])
-
-    described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, sketch array<long>"))
+                wanted, codes = part.column("code").to_numpy(), _set_codes(row, shingles, part.num_rows)[1]
+                mine = np.flatnonzero(wanted == codes)
+                if len(mine):
+                    mine = mine[np.r_[codes[mine[0]] != last, codes[mine[1:]] != codes[mine[:-1]]]]
+                if len(mine):
+                    last = codes[mine[-1]]
+                    yield pa.RecordBatch.from_arrays([pa.array(codes[mine]), sets.take(pa.array(mine))], ["code", "shingles"])
+
+    described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, short array<long>, bits array<long>"))
     firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
-    sketches = described.where("size > 0").groupBy("code").agg(F.struct(F.any_value("size").alias("n"), F.any_value("sketch").alias("bits")).alias("sketch"))
+    one_each = described.where("size > 0").groupBy("code").agg(
+        F.any_value("size").alias("n"), F.any_value("short").alias("short"), F.any_value("bits").alias("bits"))
+    sketches = one_each.select("code", F.struct("n", "bits").alias("sketch"))
     # One ordered pass finds the sets that share a subset, whatever their number, row by row.
     others = (rows.mapInArrow(enumerate_subsets, "subset long, code long").repartition("subset")
               .sortWithinPartitions("subset", "code").mapInArrow(_with_lead, "subset long, code long, lead long"))
@@ -173,15 +190,13 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     def linked(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) of set codes that are similar enough and tie together all that ``pairs`` can tie.
 
-        Sketches of one size, then sketches that grow with their sets, rule out unlike pairs. Whole sets
-        are compared for one partner of each set first, then for pairs that are still apart.
+        Sketches that grow with their sets rule out unlike pairs. Whole sets are compared for one
+        partner of each set first, then for pairs that are still apart.
         """
         pairs = cut_lineage(_close(pairs, sketches, percent))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
         sets = cut_lineage(rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id").select("code", "text")
-                           .mapInArrow(list_shingles, "code long, bits array<long>, shingles array<long>")
-                           .dropDuplicates(["code"]))
-        pairs = cut_lineage(_close(pairs, sets.select("code", F.struct(F.size("shingles").alias("n"), "bits")), percent))
+                           .mapInArrow(list_shingles, "code long, shingles array<long>"))
 
         def confirmed(pairs: DataFrame) -> DataFrame:
             sized = (pairs.join(sets.select(F.col("code").alias("a"), F.col("shingles").alias("left")).hint("merge"), "a")
@@ -201,13 +216,15 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     placed = cut_lineage(members.join(roots.withColumnRenamed("node", "code"), "code", "left").select(
         "subset", "code", F.coalesce("root", "code").alias("root")))
     split = placed.groupBy("subset").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = placed.join(split.select("subset"), "subset")
-    rivals = apart.toDF("subset", "b", "other")
-    pairs = apart.join(rivals, "subset").where("root < other").select(F.col("code").alias("a"), "b").distinct()
+    apart = cut_lineage(placed.join(split.select("subset"), "subset").join(
+        one_each.select("code", "n", "short"), "code").select("subset", "code", "root", "n", "short"))
+    rivals = apart.toDF("subset", "b", "other", "m", "other_short")
+    pairs = (apart.join(rivals.hint("merge"), "subset").where("root < other").where(_may_be_close(percent))
+             .select(F.col("code").alias("a"), "b").distinct())
     links = links.union(linked(pairs))
     named = links.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     roots = components(named).withColumnRenamed("node", "first")
-    return (described.drop("sketch").join(firsts, "code", "left").join(roots, "first", "left").select(
+    return (described.select("id", "size", "code").join(firsts, "code", "left").join(roots, "first", "left").select(
         F.col("id").alias(id), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.coalesce("root", "first")).otherwise(F.col("id")).alias("component_id")))
 

@@ -136,8 +136,8 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links. Rows with equal sets are compared
     once for all; sketches rule out most pairs that are too different. Of the rows that share a subset,
-    all are first compared with one of them; then those still apart are compared with each other. Null, empty and blank texts have no shingles and
-    stay alone.
+    all are first compared with one of them; then those still apart are compared with each other. Null,
+    empty and blank texts have no shingles and stay alone.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 

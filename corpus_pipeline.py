@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in stages that are stored one by one.
 
 Each stage takes (spark, docs, folder of the tables) and returns all documents that it keeps, with
-the columns of ``documents``; the last returns the packed pieces.
+the columns of ``documents``; the mixture may repeat some, and the last returns the packed pieces.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def hide_persons(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents sampled to the target shares of sources, languages and topics."""
-    return mixing.mix_sources(docs).where("selected").select(docs.columns)
+    """Documents sampled, or repeated, to the target shares of sources, languages and topics."""
+    return mixing.mixture(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,8 +4,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from tests.llm.rows import documents, odd_texts, prose
-from tidystage.llm.mixing import mix_sources, rake
+import corpus_pipeline
+from tests.llm.rows import SCHEMA, documents, odd_texts, prose
+from tidystage.llm.mixing import mix_sources, rake, text_topic
 
 
 def test_margins_meet_their_targets(spark):
@@ -28,3 +29,18 @@ def test_selection(spark):
     few = got.iloc[len(odd_texts()):]
     assert abs(few.tokens[few.selected].sum() / few.tokens.sum() - 0.7) < 0.04
     assert mix_sources(documents(spark, [])).count() == 0
+
+
+def test_selected_documents_have_the_target_shares(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 60) for _ in range(6000)]
+    rows = [(i, t.upper() if rng.random() < 0.04 else t, rng.choices(["en", "de", None], [80, 15, 5])[0],
+             rng.choices(["web", "books"], [9, 1])[0], None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    size = lambda df: df.withColumn("topic", text_topic(F.col("text"))).withColumn("size", F.length("text")).toPandas()
+    given, taken = size(docs), size(corpus_pipeline.mix(spark, docs, ""))
+    assert abs(taken["size"].sum() / given["size"].sum() - 0.9) < 0.02
+    for m in ("source", "lang", "topic"):
+        own = given.groupby(m, dropna=False)["size"].sum() / given["size"].sum()
+        reached = taken.groupby(m, dropna=False)["size"].sum() / taken["size"].sum()
+        assert (abs(reached - own ** 0.8 / (own ** 0.8).sum()) < 0.01).all(), m

@@ -45,41 +45,38 @@ def rake(cells: DataFrame, flatten: float = 0.8) -> DataFrame:
     return cells.drop(*[f"_{m}" for m in MARGINS])
 
 
-def with_probability(cells: DataFrame, keep: float) -> DataFrame:
-    """``probability`` in proportion to ``weight``, 1 at most, to keep about ``keep`` of all tokens."""
-    rates = [2 ** (i / 4) for i in range(-40, 81)]
-    kept = cells.agg(F.sum("tokens").alias("all"), *[F.sum(F.col("tokens") * F.least(F.lit(1.0), F.col("weight") * r)).alias(str(i))
-                                                     for i, r in enumerate(rates)]).first()
-    wanted, rate = keep * (kept["all"] or 0), rates[-1]
-    for i in range(1, len(rates)):
-        low, high = kept[str(i - 1)] or 0, kept[str(i)] or 0
-        if low <= wanted <= high and high > low:
-            rate = rates[i - 1] + (rates[i] - rates[i - 1]) * (wanted - low) / (high - low)
-            break
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("weight") * rate))
-
-
 def mix_sources(docs: DataFrame, keep: float = 0.9, seed: int = 0, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability`` and ``selected``.
-
-    Tokens are estimated at four bytes each, one at least. A document is selected if the hash of its
-    id and ``seed`` falls below its cell's probability, so repeated rows share their fate and a
-    second run selects the same. Null sources, languages and topics each count as a value of their
-    own. Existing columns of these names are replaced.
+    """``docs`` with ``topic``, ``tokens``, ``weight``, ``probability``, ``copies`` and ``selected``.
+
+    Tokens are estimated at four bytes each, one at least. The mixture takes ``weight`` times ``keep``
+    copies of a document on average, and so about ``keep`` of all tokens: the whole part of that
+    number always, and one more if the hash of its id and ``seed`` falls below the rest. So cells that
+    must gain repeat documents, repeated rows share their fate and a second run selects the same.
+    ``probability`` is the chance of at least one copy. Null sources, languages and topics each count
+    as a value of their own. Existing columns of these names are replaced.
     """
-    new = ("topic", "tokens", "weight", "probability", "selected")
+    new = ("topic", "tokens", "weight", "probability", "copies", "selected")
     sized = docs.drop(*new).withColumns({
         "topic": text_topic(F.col(text)), "tokens": F.ceil((F.coalesce(F.octet_length(text), F.lit(0)) + 1) / 4).cast("long")})
-    cells = with_probability(rake(cut_lineage(sized.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")))), keep)
-    keyed = cells.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight", "probability")
+    cells = rake(cut_lineage(sized.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))))
+    keyed = cells.select(*[F.col(m).alias(f"_{m}") for m in MARGINS], "weight")
     same = [F.col(m).eqNullSafe(F.col(f"_{m}")) for m in MARGINS]
     small = keyed.count() <= BROADCAST_CELLS
     drawn = F.pmod(F.xxhash64(F.lit(seed), id), F.lit(1 << 52)) / float(1 << 52)
+    rate = F.col("weight") * keep
     return (sized.join(F.broadcast(keyed) if small else keyed, same).drop(*[f"_{m}" for m in MARGINS])
-            .withColumn("selected", drawn < F.col("probability")))
+            .withColumn("probability", F.least(F.lit(1.0), rate))
+            .withColumn("copies", (F.floor(rate) + (drawn < rate - F.floor(rate)).cast("int")).cast("int"))
+            .withColumn("selected", F.col("copies") > 0))
+
+
+def mixture(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``mix_sources`` selects, each as often as it has copies."""
+    return (mix_sources(docs, **options).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select(docs.columns))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's cell, calibrated probability and whether the mixture selects it."""
+    """Every document's cell, weight and how often the mixture takes it."""
     return mix_sources(read_documents(spark, root)).select(
-        "doc_id", *MARGINS, "tokens", "weight", "probability", "selected")
+        "doc_id", *MARGINS, "tokens", "weight", "probability", "copies", "selected")

@@ -33,3 +33,19 @@ def test_values_are_replaced_in_their_format(spark):
     assert sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
     assert got[plain + 1].text == f"pay {found[1]}###"
     assert got[plain].pieces == "x" and got[plain + 2].text == "a2"
+
+
+def test_values_beside_other_numbers(spark):
+    # Personal data made up for the test.
+    values = [CARD, "4041 8949 7460 8795", "4041-8949-7460-8795", "3782 822463 10005", PHONE, "+33 1 23 45 67 89", "+49 30 123456",
+              ADDRESS, DATE, MAIL]
+    plain = ["12/27", "2024 x", "x 123"]
+    alone = dict(zip(values + plain, [r.text for r in pseudonymize(documents(spark, values + plain), "key").orderBy("doc_id").collect()]))
+    assert all((alone[v] == v) == (v in plain) for v in alone)
+    pairs = [(a, b) for a in alone for b in alone]
+    got = pseudonymize(documents(spark, [f"{a} {b}" for a, b in pairs]), "key").orderBy("doc_id").collect()
+    assert [r.text for r in got] == [f"{alone[a]} {alone[b]}" for a, b in pairs]
+    numbers = [f"{CARD} 123", f"12 {CARD}", "4041 8949 7460 8795 123", "12 4041 8949 7460 8795", f"{PHONE} 42"]
+    hidden = [r.text for r in pseudonymize(documents(spark, numbers), "key").orderBy("doc_id").collect()]
+    spaced = alone["4041 8949 7460 8795"]
+    assert hidden == [f"{alone[CARD]} 123", f"12 {alone[CARD]}", f"{spaced} 123", f"12 {spaced}", f"{alone[PHONE]} 42"]

@@ -18,8 +18,21 @@ ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-PHONE = r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])"
+#: Cards are printed in one piece or in groups parted by the same sign throughout. Groups of four are
+#: matched as a whole run, in which the check sum then finds the cards. A run, and a phone number of
+#: open length, ends before a group that begins another value, a fraction or a time.
+_OTHER = rf"{ADDRESS}|{DATE}|[0-9]+[/:,][0-9]|[0-9]{{4}}[ -][0-9]{{6}}[ -][0-9]{{4}}"
+RUN = "|".join(rf"[0-9]{{4}}(?:{x}(?!{_OTHER})[0-9]{{4}}){{2}}{x}(?!{_OTHER})(?:[0-9]{{1,3}}(?![0-9])|[0-9]{{4}}"
+               rf"(?:{x}(?!{_OTHER}|[0-9]{{4}}(?:{y}[0-9]{{4}}){{3}})[0-9]{{4}})*(?:{x}(?!{_OTHER})[0-9]{{1,3}}(?![0-9]))?)"
+               for x, y in (" -", "- "))
+CARD = ("(?<![0-9])(?:[0-9]{13,19}|" + RUN + "|" + "|".join(
+    f"[0-9]{{4}}{x}[0-9]{{6}}{x}[0-9]{{4,5}}|[0-9]{{6}}{x}[0-9]{{13}}" for x in " -") + ")(?![0-9])")
+#: Digits after the country code, where a country's numbers all have the same length.
+PHONE_DIGITS = {10: "1|7|30|44|52|57|58|63|90|91|92|98", 9: "27|31|33|34|41|48|56|61|212|213|351|380|420|966", 8: "45|47|65"}
+_GROUP = rf"(?!{_OTHER}|{CARD})[0-9]{{2,4}}"
+PHONE = (r"\+(?:" + "|".join(rf"(?:{codes})(?:[ .-]?\(?[0-9]\)?){{{n}}}(?<=[0-9])" for n, codes in PHONE_DIGITS.items())
+         + r"|(?:39|43|49)[ .-]?\(?[0-9]{2,5}\)?[ .-]?[0-9]{5,8}(?![0-9])"  # an area code and one piece
+         + rf"|[0-9]{{1,3}}[ .-]?\(?{_GROUP}\)?(?:[ .-]?{_GROUP}){{2,3}})(?![0-9])")
 ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
 #: Dates are permuted within these years, whose days make a grid of 96 by 487.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1920-01-01", 96, 487
@@ -60,6 +73,32 @@ def _in_place(value: Column, digits: Column) -> Column:
         F.struct(F.concat(s.out, c).alias("out"), s.i.alias("i")))).out
 
 
+def _card(value: Column, key: str) -> Column:
+    """The pseudonym of a card number with the same spacing; null if its check sum is wrong."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    body = F.concat(F.substring(digits, 1, 1), _permuted_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
+    check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
+    return F.when(_check_sum(digits) % 10 == 0, _in_place(value, F.concat(body, check)))
+
+
+def _cards_in_run(value: Column, key: str) -> Column:
+    """A run of groups of four digits with each card in it replaced; a last shorter group may end a card."""
+    none = F.array().cast("array<string>")
+
+    def step(s, group):
+        groups = F.concat(s.open, F.array(group))
+        last = lambda n: F.when(F.size(groups) >= n, _card(F.array_join(F.slice(groups, -n, n), " "), key))
+        long = F.when(F.length(group) < 4, last(5))
+        found = F.transform(F.array(F.struct(long.alias("long"), F.when(long.isNull(), last(4)).alias("short"))), lambda x: F.when(
+            F.coalesce(x.long, x.short).isNull(), F.struct(s.done.alias("done"), groups.alias("open"))).otherwise(F.struct(
+                F.concat(s.done, F.slice(groups, F.lit(1), F.size(groups) - F.when(x.long.isNull(), 4).otherwise(5)),
+                         F.array(F.coalesce(x.long, x.short))).alias("done"), none.alias("open"))))
+        return F.get(found, F.lit(0))
+
+    return F.aggregate(F.split(value, "[ -]"), F.struct(none.alias("done"), none.alias("open")), step,
+                       lambda s: F.replace(F.array_join(F.concat(s.done, s.open), " "), F.lit(" "), F.substring(value, 5, 1)))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one matched value; values that fail their check stay as they are."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -77,9 +116,7 @@ def pseudonym(value: Column, key: str) -> Column:
     date = F.when(day.between(0, DAYS_HIGH * DAYS_LOW - 1),
                   F.date_add(F.lit(FIRST_DAY).cast("date"), (other.a * DAYS_LOW + other.b).cast("int")).cast("string"))
 
-    body = F.concat(F.substring(digits, 1, 1), _permuted_digits(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
-    check = F.pmod(-_check_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    card = F.when(_check_sum(digits) % 10 == 0, _in_place(value, F.concat(body, check)))
+    card = F.when(value.rlike(f"^(?:{RUN})$"), _cards_in_run(value, key)).otherwise(_card(value, key))
 
     country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}?)(?:[^0-9]|[0-9]{9,10}$)", 1))
     phone = _in_place(value, F.concat(F.substring(digits, F.lit(1), country),

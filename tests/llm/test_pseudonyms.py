@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, odd_texts
-from tidystage.llm.pseudonyms import feistel, pseudonymize
+from tidystage.llm.pseudonyms import DAYS_HIGH, DAYS_LOW, feistel, pseudonymize
 
 # Personal data made up for the test.
 CARD, PHONE, ADDRESS, DATE, MAIL = "4041894974608795", "+1 (212) 555-0147", "152.143.123.131", "1984-02-29", "ann.b+c@mail.example.com"
@@ -49,3 +49,21 @@ def test_values_beside_other_numbers(spark):
     hidden = [r.text for r in pseudonymize(documents(spark, numbers), "key").orderBy("doc_id").collect()]
     spaced = alone["4041 8949 7460 8795"]
     assert hidden == [f"{alone[CARD]} 123", f"12 {alone[CARD]}", f"{spaced} 123", f"12 {spaced}", f"{alone[PHONE]} 42"]
+
+
+def test_all_years_and_national_forms(spark):
+    # Personal data made up for the test.
+    dates = ["1900-01-01", "1919-12-31", "2048-01-01", "2099-12-31", "1984/02/29", "29.02.1984", "29/02/1984", "02/29/1984", "9.2.1984"]
+    phones = [PHONE, "(212) 555-0147", "212-555-0147", "+33 1 23 45 67 89", "01 23 45 67 89", "030 1234567", "020 7946 0958", "612 34 56 78"]
+    kept = ["2023-02-29", "31.04.1999", "1.2.3", "version 10.12.2024.5", "12 345 678"]
+    rows = pseudonymize(documents(spark, dates + phones + kept), "key").orderBy("doc_id").collect()
+    new = dict(zip(dates + phones + kept, [r.text for r in rows]))
+    assert all((new[v] == v) == (v in kept) for v in new), new
+    for v in dates[:8] + phones:
+        assert re.sub("[0-9]", "9", new[v]) == re.sub("[0-9]", "9", v)
+    digits = lambda v: re.sub("[^0-9]", "", new[v])
+    assert digits(PHONE)[1:] == digits("(212) 555-0147") == digits("212-555-0147")
+    assert digits("+33 1 23 45 67 89")[2:] == digits("01 23 45 67 89")[1:]
+    year, month, day = re.findall("[0-9]+", new["1984/02/29"])
+    assert new["29.02.1984"] == f"{day}.{month}.{year}" and new["02/29/1984"] == f"{month}/{day}/{year}"
+    assert DAYS_HIGH * DAYS_LOW == 73049  # days from 1900 to 2099

@@ -4,7 +4,9 @@ Card numbers, phone numbers, network addresses and dates are validated, read as
 permuted by a Feistel network: each round adds a keyed hash of one half to the other, which is
 one-to-one whatever the key. So equal values get equal pseudonyms in every document, and different
 values of one kind get different ones. The local part of an e-mail address becomes twelve letters
-of a keyed hash.
+of a keyed hash. Dates are read day first unless only the other order is possible; two dates written
+in different orders may get the same pseudonym. Dates with the month's name, and phone numbers without
+'+' that are one row of digits or three groups of three, look like other text and stay.
 """
 
 from __future__ import annotations
@@ -17,7 +19,10 @@ from tidystage.llm.texts import read_documents
 ROUNDS = 8
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+#: Year first, or day or month first, with the same sign twice.
+DATE = "(?:" + "|".join(
+    [rf"(?<![0-9{x}])(?:19|20)[0-9]{{2}}{x}[0-9]{{2}}{x}[0-9]{{2}}(?![0-9{x}])" for x in "-/"]
+    + [rf"(?<![0-9])(?<![0-9][./-])[0-9]{{1,2}}{x}[0-9]{{1,2}}{x}(?:19|20)[0-9]{{2}}(?![./-]?[0-9])" for x in (r"\.", "/", "-")]) + ")"
 #: Cards are printed in one piece or in groups parted by the same sign throughout. Groups of four are
 #: matched as a whole run, in which the check sum then finds the cards. A run, and a phone number of
 #: open length, ends before a group that begins another value, a fraction or a time.
@@ -33,9 +38,13 @@ _GROUP = rf"(?!{_OTHER}|{CARD})[0-9]{{2,4}}"
 PHONE = (r"\+(?:" + "|".join(rf"(?:{codes})(?:[ .-]?\(?[0-9]\)?){{{n}}}(?<=[0-9])" for n, codes in PHONE_DIGITS.items())
          + r"|(?:39|43|49)[ .-]?\(?[0-9]{2,5}\)?[ .-]?[0-9]{5,8}(?![0-9])"  # an area code and one piece
          + rf"|[0-9]{{1,3}}[ .-]?\(?{_GROUP}\)?(?:[ .-]?{_GROUP}){{2,3}})(?![0-9])")
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD))
-#: Dates are permuted within these years, whose days make a grid of 96 by 487.
-FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1920-01-01", 96, 487
+#: Phone numbers without a country code: three, three and four digits, or a leading 0, or three and three pairs.
+NATIONAL = (r"(?<![0-9A-Za-z+])(?<![0-9][ .,/-])(?:(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
+            r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})|[6-9][0-9]{2}(?: [0-9]{2}){3}"
+            r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}))(?![0-9]|[.,/:-][0-9])")
+ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, NATIONAL))
+#: Dates are permuted among all days from 1900 to 2099, which make a grid of 17 by 4297.
+FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1900-01-01", 17, 4297
 
 
 def feistel(high: Column, low: Column, highs: Column, lows: Column, key: str) -> Column:
@@ -111,17 +120,26 @@ def pseudonym(value: Column, key: str) -> Column:
     parts = [F.floor(moved.a / 256), moved.a % 256, F.floor(moved.b / 256), moved.b % 256]
     address = F.when(F.forall(octets, lambda x: x < 256), F.concat_ws(".", *[p.cast("string") for p in parts]))
 
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
+    parts = F.transform(F.split(value, "[./-]"), lambda x: F.lpad(x, F.greatest(F.length(x), F.lit(2)), F.lit("0")))
+    first, second, third = (F.get(parts, F.lit(i)) for i in range(3))
+    year_first, month_first = F.length(first) == 4, second > "12"
+    written = F.when(year_first, F.concat_ws("-", first, second, third)).when(
+        month_first, F.concat_ws("-", third, first, second)).otherwise(F.concat_ws("-", third, second, first))
+    day = F.datediff(F.try_to_timestamp(written, F.lit("yyyy-MM-dd")).cast("date"), F.lit(FIRST_DAY).cast("date"))
     other = feistel(F.floor(day / DAYS_LOW), day % DAYS_LOW, F.lit(DAYS_HIGH), F.lit(DAYS_LOW), key)
-    date = F.when(day.between(0, DAYS_HIGH * DAYS_LOW - 1),
-                  F.date_add(F.lit(FIRST_DAY).cast("date"), (other.a * DAYS_LOW + other.b).cast("int")).cast("string"))
+    new = F.date_add(F.lit(FIRST_DAY).cast("date"), (other.a * DAYS_LOW + other.b).cast("int"))
+    date = F.when(year_first, F.date_format(new, "yyyy-MM-dd")).when(
+        month_first, F.date_format(new, "MM-dd-yyyy")).otherwise(F.date_format(new, "dd-MM-yyyy"))
+    date = F.replace(F.when(F.length(value) < 10, F.regexp_replace(date, r"\b0", "")).otherwise(date),
+                     F.lit("-"), F.regexp_extract(value, "[./-]", 0))
 
     card = F.when(value.rlike(f"^(?:{RUN})$"), _cards_in_run(value, key)).otherwise(_card(value, key))
 
     country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}?)(?:[^0-9]|[0-9]{9,10}$)", 1))
+    country = F.when(value.startswith("+"), country).otherwise(digits.startswith("0").cast("int"))
     phone = _in_place(value, F.concat(F.substring(digits, F.lit(1), country),
                                       _permuted_digits(F.substring(digits, country + 1, F.length(digits)), key)))
-    return F.coalesce(F.when(value.contains("@"), email).when(value.startswith("+"), phone)
+    return F.coalesce(F.when(value.contains("@"), email).when(value.startswith("+") | value.rlike(f"^(?:{NATIONAL})$"), phone)
                       .when(value.rlike(f"^(?:{ADDRESS})$"), address).when(value.rlike(f"^(?:{DATE})$"), date)
                       .otherwise(card), value)
 

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.rows import documents, odd_texts, prose
-from tidystage.llm.jaccard import similar_classes
+from tidystage.llm.jaccard import _subsets, similar_classes
 
 
 def expected(texts, k, percent):
@@ -23,7 +24,7 @@ def expected(texts, k, percent):
     return {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
-@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80)])
+@pytest.mark.parametrize("k, percent", [(3, 90), (5, 80), (2, 50)])
 def test_classes(spark, k, percent):
     rng = random.Random(k)
     texts = odd_texts() + ["A b", "a B", "a b c", "A B C"]
@@ -42,5 +43,14 @@ def test_classes(spark, k, percent):
     assert got == expected(texts, k, percent)
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unlike_sets_share_no_subset(percent):
+    rng = np.random.default_rng(percent)
+    sizes = rng.integers(3, 1500, 1500)
+    row, shingles = np.repeat(np.arange(1500), sizes), rng.integers(0, 1 << 44, sizes.sum()).astype(np.uint64)
+    _, subsets = _subsets(row, shingles, sizes, percent)
+    assert len(subsets) - len(np.unique(subsets)) < 10
+
+
 def test_empty_table(spark):
     assert similar_classes(documents(spark, [])).collect() == []

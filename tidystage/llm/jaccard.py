@@ -1,11 +1,11 @@
 """Near-duplicate documents: an exact Jaccard join of word shingle sets.
 
 Two sets of sizes a <= b whose similarity reaches t differ in at most d = a (1 - t) / t shingles. So
-if the space of shingles is cut into d + 1 parts by hash, the sets agree in at least one whole part.
-Each set therefore enumerates its subsets by part, d + 1 of about t / (1 - t) shingles each, and
-only sets that share one are compared. A shingle that many documents hold brings none of them
-together by itself. Sizes fall into classes with a fixed number of parts; a set also joins the next
-class if a partner may lie there.
+if the space of shingles is cut into more than d parts by hash, the sets agree in at least one whole
+part. Each set therefore enumerates its subsets by part, a little over d of about t / (1 - t) shingles
+each, and only sets that share one are compared. A shingle that many documents hold brings none of
+them together by itself. Sizes fall into classes with a fixed number of parts; a set also joins every
+further class that a partner may lie in.
 """
 
 from __future__ import annotations
@@ -18,38 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
-from tidystage.llm.texts import LOWER, SpanHashes, mix, read_documents, text_slices, word_bounds
+from tidystage.llm.shingles import confirmed_links, set_codes, shingle_sets
+from tidystage.llm.texts import mix, read_documents, text_slices
 from tidystage.session import cut_lineage
 
 #: Ratio of the greatest to the smallest size in a class.
 CLASS_RATIO = 1.4
 #: Bits of every set's short sketch, and the least of its long one, which has a bit or two per shingle.
 SKETCH_BITS = 512
-_HASH_BITS = np.uint64(44)
-
-
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of the distinct word shingles of each row, A-Z in lower case, ordered by row.
-
-    A row with fewer words has one shingle of them all; one without words has none.
-    """
-    starts, ends, firsts = word_bounds(data, offsets)
-    hashes = SpanHashes(LOWER[data]).of(starts, ends)
-    row, last = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts)), np.repeat(firsts[1:], np.diff(firsts))
-    at, codes = np.arange(len(hashes)), np.zeros(len(hashes), np.uint64)
-    for k in range(words):
-        there = at + k < last
-        codes = mix(codes + np.where(there, hashes[np.minimum(at + k, len(hashes) - 1)] if len(hashes) else hashes, np.uint64(k)))
-    whole = (at + words <= last) | (at == firsts[row])
-    keys = np.unique(row[whole].astype(np.uint64) << _HASH_BITS | codes[whole] >> np.uint64(64) - _HASH_BITS)
-    return (keys >> _HASH_BITS).astype(np.int64), keys & np.uint64((1 << int(_HASH_BITS)) - 1)
-
-
-def _set_codes(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Size and hash of each row's set."""
-    sums = np.r_[np.uint64(0), np.cumsum(mix(shingles + np.uint64(1)))]
-    edges = np.searchsorted(row, np.arange(rows + 1))
-    return np.diff(edges), mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
 def _sketches(row: np.ndarray, shingles: np.ndarray, bits: np.ndarray) -> pa.ListArray:
@@ -95,14 +71,20 @@ def _size_class(sizes: np.ndarray) -> np.ndarray:
 
 
 def _subsets(row: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, hash) of each row's subsets by part, in its own size class and perhaps the next."""
+    """(row, hash) of each row's subsets by part, in its own size class and each that a partner may lie in.
+
+    There are more parts than shingles may differ, and as a rule a set fills more than that many, so one
+    filled part agrees. Empty parts, which say nothing, count only for the rare sets that fill fewer.
+    """
     found_rows, found = [], []
     own, widest = _size_class(sizes), _size_class(sizes * 100 // percent)
-    for extra in (0, 1):
+    for extra in range(int(np.max(widest - own, initial=0)) + 1):
         joins = (sizes > 0) & (own + extra <= widest)
         group = own + extra
         top = np.ceil(CLASS_RATIO ** (group + 1.0))
-        parts = np.where(joins, np.floor(top * (100 - percent) / percent + 1e-9).astype(np.int64) + 1, 0)
+        differing = np.floor(top * (100 - percent) / percent + 1e-9)
+        empty = np.minimum(np.exp(-top * percent / 100 / CLASS_RATIO / (differing + 1) / 1.4), 0.5)
+        parts = np.where(joins, np.ceil((differing + 1) / (1 - empty)) + 6, 0).astype(np.int64)
         firsts = np.r_[0, np.cumsum(parts)]
         used = joins[row]
         at = firsts[row[used]] + (mix(shingles[used]) % parts[row[used]].astype(np.uint64)).astype(np.int64)
@@ -110,8 +92,10 @@ def _subsets(row: np.ndarray, shingles: np.ndarray, sizes: np.ndarray, percent:
         np.add.at(sums, at, mix(shingles[used] + np.uint64(2)))
         owner = np.repeat(np.arange(len(parts)), parts)
         part = np.arange(firsts[-1]) - firsts[owner]
-        found.append(mix(sums + mix((group[owner] << 32 | part).astype(np.uint64))))
-        found_rows.append(owner)
+        filled = np.bincount(at, minlength=firsts[-1]) > 0
+        told = filled | (np.bincount(owner[filled], minlength=len(parts)) <= differing)[owner]
+        found.append(mix(sums + mix((group[owner] << 32 | part).astype(np.uint64)))[told])
+        found_rows.append(owner[told])
     return np.concatenate(found_rows), np.concatenate(found).view(np.int64)
 
 
@@ -137,7 +121,8 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     linked; ``component_id`` is the smallest id reachable by links. Rows with equal sets are compared
     once for all; sketches rule out most pairs that are too different. Of the rows that share a subset,
     all are first compared with one of them; then those still apart are compared with each other. Null,
-    empty and blank texts have no shingles and stay alone.
+    empty and blank texts have no shingles and stay alone. Subsets tell unlike sets apart from about
+    70 %; further down, more and more pairs are compared.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
@@ -145,7 +130,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
-                sizes, codes = _set_codes(row, shingles, part.num_rows)
+                sizes, codes = set_codes(row, shingles, part.num_rows)
                 short = np.full(part.num_rows, SKETCH_BITS)
                 long = 1 << np.ceil(np.log2(np.maximum(sizes, SKETCH_BITS))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
@@ -156,26 +141,11 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
-                sizes, codes = _set_codes(row, shingles, part.num_rows)
+                sizes, codes = set_codes(row, shingles, part.num_rows)
                 once = np.isin(np.arange(part.num_rows), np.unique(codes, return_index=True)[1])  # copies add nothing
                 owner, subsets = _subsets(row[once[row]], shingles[once[row]], np.where(once, sizes, 0), percent)
                 yield pa.RecordBatch.from_arrays([pa.array(subsets), pa.array(codes[owner])], ["subset", "code"])
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # repeated rows of a document follow each other
-        for batch in batches:
-            for part, data, offsets in text_slices(batch):
-                row, shingles = shingle_sets(data, offsets, words)
-                edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))
-                wanted, codes = part.column("code").to_numpy(), _set_codes(row, shingles, part.num_rows)[1]
-                mine = np.flatnonzero(wanted == codes)
-                if len(mine):
-                    mine = mine[np.r_[codes[mine[0]] != last, codes[mine[1:]] != codes[mine[:-1]]]]
-                if len(mine):
-                    last = codes[mine[-1]]
-                    yield pa.RecordBatch.from_arrays([pa.array(codes[mine]), sets.take(pa.array(mine))], ["code", "shingles"])
-
     described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, short array<long>, bits array<long>"))
     firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
     one_each = described.where("size > 0").groupBy("code").agg(
@@ -188,28 +158,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
 
     def linked(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) of set codes that are similar enough and tie together all that ``pairs`` can tie.
-
-        Sketches that grow with their sets rule out unlike pairs. Whole sets are compared for one
-        partner of each set first, then for pairs that are still apart.
-        """
-        pairs = cut_lineage(_close(pairs, sketches, percent))
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
-        sets = cut_lineage(rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id").select("code", "text")
-                           .mapInArrow(list_shingles, "code long, shingles array<long>"))
-
-        def confirmed(pairs: DataFrame) -> DataFrame:
-            sized = (pairs.join(sets.select(F.col("code").alias("a"), F.col("shingles").alias("left")).hint("merge"), "a")
-                     .join(sets.select(F.col("code").alias("b"), F.col("shingles").alias("right")).hint("merge"), "b")
-                     .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
-                             F.size(F.array_intersect("left", "right")).alias("both")))
-            return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent).select("a", "b"))
-
-        links = confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
-        roots = components(links)
-        apart = (pairs.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
-                 .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
-        return links.union(confirmed(apart))
+        return confirmed_links(rows, firsts, cut_lineage(_close(pairs, sketches, percent)), words, percent)
 
     links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
     roots = components(links)

@@ -158,7 +158,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return confirmed_links(rows, firsts, cut_lineage(_close(pairs, sketches, percent)), words, percent)
+        return confirmed_links(rows, firsts, _close(pairs, sketches, percent), words, percent)
 
     links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
     roots = components(links)

@@ -100,7 +100,8 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     linked; ``component_id`` is the smallest id reachable by links, and its rows are kept. Equal sets
     are compared once for all. In a band, all sets are first compared with one of them, and only those
     still apart with each other. Null, empty and blank texts have no shingles, stay alone and are kept.
-    Repeated rows get equal results. A row without an id is linked with nothing and kept. Bands are for similarities of 80 % and more; below that, links are missed more and more often.
+    Repeated rows get equal results. A row without an id is linked with nothing and kept. Bands are for
+    similarities of 80 % and more; below that, links are missed more and more often.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
@@ -136,7 +137,7 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         close = (pairs.join(sketches.select(F.col("code").alias("a"), F.col("sketch").alias("x"), F.col("n").alias("m")), "a")
                  .join(sketches.select(F.col("code").alias("b"), F.col("sketch").alias("y"), "n"), "b")
                  .where(_may_link(equal, REGISTERS, percent)).select("a", "b"))
-        return confirmed_links(rows, firsts, cut_lineage(close), words, percent)
+        return confirmed_links(rows, firsts, close, words, percent)
 
     links = linked(members.where("lead < code").select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
     placed = cut_lineage(members.select("band", "code").distinct()

@@ -14,6 +14,8 @@ from tidystage.llm.texts import LOWER, SpanHashes, mix, text_slices, word_bounds
 from tidystage.session import cut_lineage
 
 HASH_BITS = 44
+#: Size of the filter of ids, and of the parts that Spark makes bitmaps in.
+FILTER_BITS, PART_BITS = 1 << 23, 1 << 15
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,40 +42,50 @@ def set_codes(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.ndar
     return np.diff(edges), mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
+def _filter_of(ids: DataFrame) -> np.ndarray:
+    """A bit for each ``FILTER_BITS`` remainder of an id, set if ``ids`` has one with it."""
+    place = F.col("id").bitwiseAND(FILTER_BITS - 1) + 1
+    parts = (ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, packed in parts:
+        bits[part - 1] = np.frombuffer(packed, np.uint8)
+    return bits.ravel()
+
+
 def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set codes whose whole sets are similar enough, tying together all that ``pairs`` can tie.
 
     ``rows`` holds ``id`` and ``text``; ``firsts`` one ``first`` row id for each ``code``. Sets are
-    compared for one partner of each first, then for the pairs that are still apart.
+    compared for one partner of each first, then for the pairs that are still apart. Texts stay where
+    they are: tasks list the sets of ids that pass a filter of fixed size, and joins leave out the others.
     """
+    pairs = cut_lineage(pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b"))
+    wanted = _filter_of(pairs.select(F.explode(F.array("x", "y")).alias("id")))
+
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # repeated rows of a document follow each other
         for batch in batches:
+            place = batch.column("id").to_numpy() & FILTER_BITS - 1
+            batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
             for part, data, offsets in text_slices(batch):
                 row, shingles = shingle_sets(data, offsets, words)
                 edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))
-                wanted, codes = part.column("code").to_numpy(), set_codes(row, shingles, part.num_rows)[1]
-                mine = np.flatnonzero(wanted == codes)
-                if len(mine):
-                    mine = mine[np.r_[codes[mine[0]] != last, codes[mine[1:]] != codes[mine[:-1]]]]
-                if len(mine):
-                    last = codes[mine[-1]]
-                    yield pa.RecordBatch.from_arrays([pa.array(codes[mine]), sets.take(pa.array(mine))], ["code", "shingles"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("code")).distinct().join(firsts, "code")
-    sets = cut_lineage(rows.join(wanted.select(F.col("first").alias("id"), "code").hint("merge"), "id").select("code", "text")
-                       .mapInArrow(list_shingles, "code long, shingles array<long>"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id"), pa.array(set_codes(row, shingles, part.num_rows)[1]), sets], ["id", "code", "shingles"])
+
+    sets = cut_lineage(rows.where("id IS NOT NULL").mapInArrow(list_shingles, "id long, code long, shingles array<long>"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        sized = (pairs.join(sets.select(F.col("code").alias("a"), F.col("shingles").alias("left")).hint("merge"), "a")
-                 .join(sets.select(F.col("code").alias("b"), F.col("shingles").alias("right")).hint("merge"), "b")
+        sized = (pairs.join(sets.toDF("x", "a", "left").hint("merge"), ["x", "a"])
+                 .join(sets.toDF("y", "b", "right").hint("merge"), ["y", "b"])
                  .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
                          F.size(F.array_intersect("left", "right")).alias("both")))
-        return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent).select("a", "b"))
+        return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent)
+                           .select("a", "b").distinct())
 
-    links = confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = confirmed(pairs.groupBy("b", "y").agg(F.min(F.struct("a", "x")).alias("least")).select("least.*", "b", "y"))
     roots = components(links)
-    apart = (pairs.join(roots.toDF("a", "x"), "a", "left").join(roots.toDF("b", "y"), "b", "left")
-             .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+    apart = (pairs.join(roots.toDF("a", "p"), "a", "left").join(roots.toDF("b", "q"), "b", "left")
+             .where(F.coalesce("p", "a") != F.coalesce("q", "b")).select("a", "x", "b", "y"))
     return links.union(confirmed(apart))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
-from tidystage.llm.shingles import confirmed_links, set_codes, shingle_sets
+from tidystage.llm.shingles import confirmed_links, may_be_close, parity_sketches, set_codes, shingle_sets
 from tidystage.llm.texts import mix, read_documents, text_slices
 from tidystage.session import cut_lineage
 
@@ -28,18 +28,6 @@ CLASS_RATIO = 1.4
 SKETCH_BITS = 512
 
 
-def _sketches(row: np.ndarray, shingles: np.ndarray, bits: np.ndarray) -> pa.ListArray:
-    """For each row, whether an odd number of its shingles falls on each of its ``bits`` places.
-
-    Two sketches of one length differ in no more places than their sets do in shingles. ``bits`` are
-    powers of two from 64.
-    """
-    firsts = np.r_[0, np.cumsum(bits)]
-    places = firsts[row] + (mix(shingles + np.uint64(3)) % bits[row].astype(np.uint64)).astype(np.int64)
-    odd = np.packbits(np.bincount(places, minlength=firsts[-1]).astype(np.uint8) & 1)
-    return pa.ListArray.from_arrays(pa.array((firsts // 64).astype(np.int32)), pa.array(odd.view(np.int64)))
-
-
 def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sizes and sketches, given as (code, (n, bits)), allow ``percent`` similarity.
 
@@ -58,14 +46,6 @@ def _close(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             .where(near).where(differing * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent)).select("a", "b"))
 
 
-def _may_be_close(percent: int) -> Column:
-    """Whether the sizes ``n`` and ``m`` and the short sketches ``short`` and ``other_short`` allow ``percent``."""
-    differing = sum(F.bit_count(F.get("short", F.lit(i)).bitwiseXOR(F.get("other_short", F.lit(i))))
-                    for i in range(SKETCH_BITS // 64))
-    return ((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
-            & (differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
-
-
 def _size_class(sizes: np.ndarray) -> np.ndarray:
     return np.floor(np.log(np.maximum(sizes, 1)) / np.log(CLASS_RATIO) + 1e-9).astype(np.int64)
 
@@ -134,7 +114,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 short = np.full(part.num_rows, SKETCH_BITS)
                 long = 1 << np.ceil(np.log2(np.maximum(sizes, SKETCH_BITS))).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), pa.array(codes), _sketches(row, shingles, short), _sketches(row, shingles, long)],
+                    [part.column("id"), pa.array(sizes), pa.array(codes), parity_sketches(row, shingles, short), parity_sketches(row, shingles, long)],
                     ["id", "size", "code", "short", "bits"])
 
     def enumerate_subsets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +148,7 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     apart = cut_lineage(placed.join(split.select("subset"), "subset").join(
         one_each.select("code", "n", "short"), "code").select("subset", "code", "root", "n", "short"))
     rivals = apart.toDF("subset", "b", "other", "m", "other_short")
-    pairs = (apart.join(rivals.hint("merge"), "subset").where("root < other").where(_may_be_close(percent))
+    pairs = (apart.join(rivals.hint("merge"), "subset").where("root < other").where(may_be_close(percent, SKETCH_BITS))
              .select(F.col("code").alias("a"), "b").distinct())
     links = links.union(linked(pairs))
     named = links.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
-from tidystage.llm.shingles import HASH_BITS, confirmed_links, set_codes, shingle_sets
+from tidystage.llm.shingles import (HASH_BITS, confirmed_links, may_be_close, parity_sketches, set_codes,
+                                   shingle_sets)
 from tidystage.llm.texts import mix, read_documents, text_slices
 from tidystage.session import cut_lineage
 
@@ -31,8 +32,8 @@ REGISTERS = 384
 MANTISSA_BITS = 10
 MOST_ZEROS = 15
 BAND = 6
-#: Registers in the part of a sketch that is compared within a band; a long holds four.
-SHORT = 64
+#: Bits of the parity sketch that is compared within a band.
+PARITY_BITS = 1024
 #: Standard deviations by which an estimate may fall short of the wanted similarity.
 SLACK = 6.0
 #: Row p, column r: where register r looks for a value at its p-th try.
@@ -86,19 +87,12 @@ def estimated_jaccard(equal: Column, count: int, m: Column, n: Column) -> Column
     return (equal / count - chance) / (1 - chance)
 
 
-def _may_link(equal: Column, count: int, percent: int) -> Column:
-    least = percent / 100
-    near = F.least("m", "n") * 100 >= F.greatest("m", "n") * percent
-    return near & (estimated_jaccard(equal, count, F.col("m").cast("double"), F.col("n").cast("double"))
-                   >= least - SLACK * math.sqrt(least * (1 - least) / count))
-
-
 def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links, and its rows are kept. Equal sets
-    are compared once for all. In a band, all sets are first compared with one of them, and only those
+    are compared once for all. In a band, all sets are first compared with two of them, and only those
     still apart with each other. Null, empty and blank texts have no shingles, stay alone and are kept.
     Repeated rows get equal results. A row without an id is linked with nothing and kept. Bands are for
     similarities of 80 % and more; below that, links are missed more and more often.
@@ -118,39 +112,39 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 ends = np.r_[0, np.cumsum(once)].astype(np.int32) * bands.shape[1]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sizes), pa.array(codes), pa.ListArray.from_arrays(edges, longs),
+                     parity_sketches(row, shingles, np.full(part.num_rows, PARITY_BITS)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.ravel()))],
-                    ["id", "size", "code", "sketch", "bands"])
+                    ["id", "size", "code", "sketch", "short", "bands"])
 
     described = cut_lineage(rows.mapInArrow(
-        describe, "id long, size long, code long, sketch array<long>, bands array<long>"))
+        describe, "id long, size long, code long, sketch array<long>, short array<long>, bands array<long>"))
     filled = described.where("size > 0 AND id IS NOT NULL")
     firsts = cut_lineage(filled.groupBy("code").agg(F.min("id").alias("first")))
     banded = filled.select(F.explode("bands").alias("band"), "code")
     leads = banded.groupBy("band").agg(F.min("code").alias("lead"), F.max("code").alias("last")).where("lead < last")
-    members = cut_lineage(banded.join(leads.select("band", "lead"), "band"))
+    members = cut_lineage(banded.join(leads, "band"))
     wanted = firsts.join(members.select("code").distinct(), "code", "left_semi").select("code", F.col("first").alias("id"))
-    sketches = cut_lineage(filled.join(wanted, ["code", "id"]).select("code", F.col("size").alias("n"), "sketch")
+    sketches = cut_lineage(filled.join(wanted, ["code", "id"]).select("code", F.col("size").alias("n"), "sketch", "short")
                            .dropDuplicates(["code"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
         equal = F.aggregate(F.zip_with("x", "y", _equal_registers), F.lit(0), lambda n, k: n + k)
+        least = percent / 100 - SLACK * math.sqrt(percent / 100 * (1 - percent / 100) / REGISTERS)
         close = (pairs.join(sketches.select(F.col("code").alias("a"), F.col("sketch").alias("x"), F.col("n").alias("m")), "a")
                  .join(sketches.select(F.col("code").alias("b"), F.col("sketch").alias("y"), "n"), "b")
-                 .where(_may_link(equal, REGISTERS, percent)).select("a", "b"))
-        return confirmed_links(rows, firsts, close, words, percent)
+                 .where(estimated_jaccard(equal, REGISTERS, F.col("m").cast("double"), F.col("n").cast("double")) >= least))
+        return confirmed_links(rows, firsts, close.select("a", "b"), words, percent)
 
-    links = linked(members.where("lead < code").select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
+    spokes = members.select(F.explode(F.array("lead", "last")).alias("hub"), "code").where("hub <> code")
+    links = linked(spokes.select(F.least("hub", "code").alias("a"), F.greatest("hub", "code").alias("b")).distinct())
     placed = cut_lineage(members.select("band", "code").distinct()
                          .join(components(links).withColumnRenamed("node", "code"), "code", "left")
                          .select("band", "code", F.coalesce("root", "code").alias("root")))
     split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    short = [F.get("sketch", F.lit(i)).alias(f"s{i}") for i in range(SHORT // 4)]
-    apart = cut_lineage(placed.join(split.select("band"), "band").join(sketches, "code").select("band", "code", "root", "n", *short))
-    rivals = apart.select("band", F.col("code").alias("b"), F.col("root").alias("other"), F.col("n").alias("m"),
-                          *[F.col(f"s{i}").alias(f"t{i}") for i in range(SHORT // 4)])
-    equal = sum(_equal_registers(F.col(f"s{i}"), F.col(f"t{i}")) for i in range(SHORT // 4))
-    pairs = (apart.join(rivals.hint("merge"), "band").where(F.col("root") < F.col("other"))
-             .where(_may_link(equal, SHORT, percent)).select(F.col("code").alias("a"), "b").distinct())
+    apart = cut_lineage(placed.join(split.select("band"), "band").join(sketches, "code").select("band", "code", "root", "n", "short"))
+    rivals = apart.toDF("band", "b", "other", "m", "other_short")
+    pairs = (apart.join(rivals.hint("merge"), "band").where("root < other").where(may_be_close(percent, PARITY_BITS))
+             .select(F.col("code").alias("a"), "b").distinct())
     links = links.union(linked(pairs))
     named = (links.join(firsts.select(F.col("code").alias("a"), F.col("first").alias("x")), "a")
              .join(firsts.select(F.col("code").alias("b"), F.col("first").alias("y")), "b")

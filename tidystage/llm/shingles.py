@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
@@ -42,6 +42,26 @@ def set_codes(row: np.ndarray, shingles: np.ndarray, rows: int) -> tuple[np.ndar
     return np.diff(edges), mix(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
+def parity_sketches(row: np.ndarray, shingles: np.ndarray, bits: np.ndarray) -> pa.ListArray:
+    """For each row, whether an odd number of its shingles falls on each of its ``bits`` places.
+
+    Two sketches of one length differ in no more places than their sets do in shingles. ``bits`` are
+    powers of two from 64.
+    """
+    firsts = np.r_[0, np.cumsum(bits)]
+    places = firsts[row] + (mix(shingles + np.uint64(3)) % bits[row].astype(np.uint64)).astype(np.int64)
+    odd = np.packbits(np.bincount(places, minlength=firsts[-1]).astype(np.uint8) & 1)
+    return pa.ListArray.from_arrays(pa.array((firsts // 64).astype(np.int32)), pa.array(odd.view(np.int64)))
+
+
+def may_be_close(percent: int, bits: int) -> Column:
+    """Whether the sizes ``n`` and ``m`` and the short parity sketches ``short`` and ``other_short`` allow ``percent``."""
+    differing = sum(F.bit_count(F.get("short", F.lit(i)).bitwiseXOR(F.get("other_short", F.lit(i))))
+                    for i in range(bits // 64))
+    return ((F.least("n", "m") * 100 >= F.greatest("n", "m") * percent)
+            & (differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
+
+
 def _filter_of(ids: DataFrame) -> np.ndarray:
     """A bit for each ``FILTER_BITS`` remainder of an id, set if ``ids`` has one with it."""
     place = F.col("id").bitwiseAND(FILTER_BITS - 1) + 1

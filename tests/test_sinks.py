@@ -13,7 +13,7 @@ from tests.compare import assert_same, duck
 from tidystage.operators.quality import GateError
 from tidystage.plans import canopy, county, headers, salaries
 from tidystage.sinks.csv import csv_fanout_sink, csv_sink, read_csv
-from tidystage.sources.csv import stage_sources
+from tidystage.sources.staging import stage_sources
 from tidystage.sources.xlsx_codec import read_first_sheet
 
 

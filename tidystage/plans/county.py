@@ -13,6 +13,8 @@ state.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ from tidystage.operators.rollup import cumulative_rollup
 from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_with_replacement,
                                           draw_without_replacement, pool_problems)
 from tidystage.session import cut_lineage
+from tidystage.sinks.csv import csv_sink
+from tidystage.sources.csv import read_text_csv
+from tidystage.sources.staging import read_url, stage_sources, staged_copy
 from tidystage.sources.tables import read_table
 
 # Survey answer columns as delivered, and their names in the county table.
@@ -35,6 +40,9 @@ NONNULL_COLUMNS = ["n_never", "n_rarely", "n_sometimes", "n_frequently", "n_alwa
 MEAN_COLUMNS = ["mean_never", "mean_rarely", "mean_sometimes", "mean_frequently", "mean_always"]
 COUNTY_COLUMNS = ["county", "state", "cases", "deaths", "last_record_on", "fips", *MASK_COLUMNS]
 
+# Sources of the county table and the columns that their staged copies must have.
+STAGED_COLUMNS = {"covid": ["date", "county", "state", "fips", "cases", "deaths"], "maskuse": ["COUNTYFP", *SURVEY_ANSWERS]}
+
 UNKNOWN_COUNTY = "unknown"
 MIN_ROWS = 15
 DEFAULT_RECIPIENTS = 30
@@ -67,15 +75,22 @@ def first_seen() -> Column:
     return F.shiftleft(day, 42) + delay
 
 
+def first_by_code() -> Column:
+    """Order of observation without arrival times: the reported date, then the county code, nulls last."""
+    return F.shiftleft(F.unix_date(F.col("date")).cast("bigint"), 42) + F.coalesce("fips", F.lit((1 << 42) - 1))
+
+
 def roll_up_counties(daily: DataFrame, keep_first_date: bool = False) -> DataFrame:
     """One row per lower-cased ``(county, state)``: greatest cases and deaths, latest date,
     and the county code of the earliest-dated row (NULL if that row has none).
 
     Rows sharing the earliest date are ordered by arrival, so the code comes from the first
-    delivery of the first day. With ``keep_first_date`` the ordering value is kept as
-    ``first_seen`` so that partial roll-ups can be merged later.
+    delivery of the first day; in a table without ``loaded_at``, the smallest code counts. With
+    ``keep_first_date`` the ordering value is kept as ``first_seen`` so that partial roll-ups can be
+    merged later.
     """
-    std = standardize_daily(daily).withColumn("first_seen", first_seen())
+    order = first_seen() if "loaded_at" in daily.columns else first_by_code()
+    std = standardize_daily(daily).withColumn("first_seen", order)
     out = cumulative_rollup(
         std, ["county", "state"],
         maxima={"cases": "cases", "deaths": "deaths", "last_record_on": "date"},
@@ -123,13 +138,41 @@ def stored_county_table(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(county_table(spark, root))
 
 
+def staged_inputs(spark: SparkSession, raw_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The daily counts and the survey from their latest staged copies; raises if one was never staged."""
+    daily, masks = (read_text_csv(spark, staged_copy(spark, raw_dir, name)) for name in STAGED_COLUMNS)
+
+    def number(c: str, *kinds: str) -> Column:
+        cell = F.when(F.col(c) != "", F.col(c))
+        for kind in kinds:
+            cell = cell.cast(kind)
+        return cell.alias(c)
+
+    arrival = [number("loaded_at", "timestamp")] if "loaded_at" in daily.columns else []
+    return (daily.select("date", "county", "state", number("fips", "double", "bigint"), number("cases", "bigint"),
+                         number("deaths", "double", "bigint"), *arrival),  # whole numbers may be written as 12.0
+            masks.select(number("COUNTYFP", "bigint"), *[number(c, "double") for c in SURVEY_ANSWERS]))
+
+
+def refresh_county_table(spark: SparkSession, sources: Mapping[str, str], raw_dir: str, out_dir: str,
+                         read: Callable[[str], Iterable[bytes]] = read_url) -> tuple[DataFrame, DataFrame]:
+    """Download the sources, stage them, and build and write the county table from the staged copies.
+
+    Returns the table and the report of the sources. A source that fails keeps its earlier copy, from
+    which the table is then built; without any copy the job fails before it writes a table.
+    """
+    report = stage_sources(spark, sources, raw_dir, read, STAGED_COLUMNS)
+    table = cut_lineage(build_county_table(*staged_inputs(spark, raw_dir)))
+    csv_sink(table, out_dir)
+    return table, report
+
+
 def survey_table(spark: SparkSession, root: str) -> DataFrame:
     return standardize_survey(read_table(spark, root, "mask_use"))
 
 
 def write_county_table(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Build the county table and write it as headed CSV; returns the table."""
-    from tidystage.sinks.csv import csv_sink
     table = county_table(spark, root)
     csv_sink(table, out_dir)
     return table
@@ -448,6 +491,9 @@ SELECT r.county, r.state, r.cases, r.deaths, r.last_record_on, r.fips,
 FROM ({COUNTY_ROLLUP_SQL}) r LEFT JOIN ({SURVEY_TABLE_SQL}) s ON r.fips = s.fips
 """
 
+# The same without arrival times: of the earliest day's codes, the smallest counts.
+COUNTY_TABLE_BY_CODE_SQL = COUNTY_TABLE_SQL.replace("'l': loaded_at", "'l': coalesce(fips, 4398046511103)")
+
 _STATE_PROFILE_SQL = f"""
 SELECT state, count(*) AS rows,
        count(masks_never) AS n_never, count(masks_rarely) AS n_rarely, count(masks_sometimes) AS n_sometimes,
@@ -671,20 +717,13 @@ def deal_state_files(spark: SparkSession, root: str, out_dir: str, n: int, seed:
     """The dealing job: optionally stage the sources first, build the county table, draw ``n``
     states, gate completeness, and write ``CV_<i>.csv`` and ``CV_<i>.xlsx`` per recipient."""
     if stage_first:
-        from tidystage.sources.csv import read_text_csv, stage_sources
         if not sources:
             raise ValueError("staging needs the source locations")
         raw = f"{root.rstrip('/')}/raw"
-        failed = stage_sources(spark, sources, raw).where("error IS NOT NULL").collect()
+        failed = stage_sources(spark, sources, raw, columns=STAGED_COLUMNS).where("error IS NOT NULL").collect()
         if failed:
             raise RuntimeError("staging failed: " + "; ".join(f"{r['name']}: {r.error}" for r in failed))
-        staged = read_text_csv(spark, f"{raw}/covid_nyt")
-        number = lambda c, kind: F.when(F.col(c) != "", F.col(c)).cast(kind).cast("bigint").alias(c)
-        arrival = [F.when(F.col("loaded_at") != "", F.col("loaded_at")).cast("timestamp").alias("loaded_at")]
-        daily = staged.select("date", "county", "state", number("fips", "double"), number("cases", "bigint"),
-                              number("deaths", "double"), *(arrival if "loaded_at" in staged.columns else []))
-        masks = read_text_csv(spark, f"{raw}/maskuse_nyt").selectExpr(
-            "cast(COUNTYFP as bigint) COUNTYFP", *[f"cast({c} as double) {c}" for c in SURVEY_ANSWERS])
+        daily, masks = staged_inputs(spark, raw)
     else:
         daily, masks = read_inputs(spark, root)
     table = cut_lineage(build_county_table(daily, masks))

@@ -24,7 +24,7 @@ from tidystage.operators.reshape import pivot_cells, title_filter
 from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
 from tidystage.session import cut_lineage
 from tidystage.sources import payloads
-from tidystage.sources.fetch import (HttpTransport, Pace, fetch_searches, fetch_series, latest_responses,
+from tidystage.sources.fetch import (HttpTransport, Pace, fetch_and_land, fetch_searches, latest_responses,
                                      series_requests)
 from tidystage.sources.tables import read_table
 
@@ -556,12 +556,34 @@ def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int
     return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id", n)
 
 
+def fetch_panel_inputs(spark: SparkSession, transport, landing: str, excluded: Sequence[str] = (), partitions: int = 8,
+                       pace: Pace = Pace()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(catalog, responses, problems)`` for the panel jobs, from the series service alone.
+
+    Both tag searches are read to their last page, without series that have an ``excluded`` tag; then
+    each series of a catalogue row with both genders is fetched once. All answers stay under ``landing``.
+    """
+    found = fetch_searches(spark, [EMPLOYMENT_TAGS, GDP_TAGS], transport, landing, partitions, pace, excluded)
+    catalog, bad = (cut_lineage(x) for x in payload_catalog_parts(latest_responses(found)))
+    wanted = catalog.dropna(subset=GENDERS).select(F.explode(F.array("gdp", *GENDERS)).alias("series_id"))
+    landed = fetch_and_land(spark, series_requests(wanted), transport, landing, partitions, pace)
+    return catalog, latest_responses(landed), bad
+
+
+def series_not_obtained(catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """Series of complete catalogue rows without a usable answer, with the last answer's status."""
+    wanted = catalog.dropna(subset=GENDERS).select(F.explode(F.array("gdp", *GENDERS)).alias("series_id")).distinct()
+    status = payloads.fetch_status(responses)
+    return (wanted.join(status, "series_id", "left").where(~F.coalesce("usable", F.lit(False)))
+            .select("series_id", "last_status"))
+
+
 def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, seed: int | str = DEFAULT_SEED,
                          key: str | None = None, base_url: str = "https://api.stlouisfed.org/fred",
-                         partitions: int = 8, transport=None, pace: Pace = Pace()) -> DataFrame:
+                         partitions: int = 8, transport=None, pace: Pace = Pace(), excluded: Sequence[str] = ()) -> DataFrame:
     """The panel job. With a service ``key`` (or a ``transport`` of one's own) it needs no stored
-    tables: it searches the service, builds the catalogue from what it finds, fetches the matched
-    series and lands all responses under ``out_dir``. Otherwise it uses the tables under ``root``.
+    tables: it searches the service, leaving out series with an ``excluded`` tag, builds the catalogue
+    from what it finds, fetches the matched series and lands all responses under ``out_dir``. Otherwise it uses the tables under ``root``.
     Writes ``FRED_<i>`` files per recipient and ``dropped.csv`` listing catalogue rows left out for
     missing observations."""
     from tidystage.operators.quality import require_empty
@@ -569,11 +591,8 @@ def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, s
     if key:
         transport = HttpTransport(base_url, key)
     if transport:
-        landing = f"{out_dir}/landed/api_responses"
-        found = fetch_searches(spark, [EMPLOYMENT_TAGS, GDP_TAGS], transport, landing, partitions, pace)
-        catalog, bad = (cut_lineage(x) for x in payload_catalog_parts(latest_responses(found)))
-        wanted = catalog.select(F.explode(F.array("gdp", *GENDERS)).alias("series_id"))
-        responses = latest_responses(fetch_series(spark, series_requests(wanted), transport, landing, partitions, pace))
+        catalog, responses, bad = fetch_panel_inputs(spark, transport, f"{out_dir}/landed/api_responses", excluded,
+                                                     partitions, pace)
     else:
         responses = read_table(spark, root, "api_responses")
         catalog, bad = catalog_parts(read_table(spark, root, "series_catalog"))

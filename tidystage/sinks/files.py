@@ -58,6 +58,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_file(spark: SparkSession, path: str) -> None:
+    """An empty new file; raises if there is one."""
+    fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
 def scratch_name(path: str, tag: str) -> str:
     return f"{path.rstrip('/')}.{tag}-{uuid.uuid4().hex[:10]}"
 

@@ -1,20 +1,14 @@
-"""CSV input: headed, quoted files read the way spreadsheet tools write them, and staging of
-named CSV sources into a raw area."""
+"""CSV input: headed, quoted files read the way spreadsheet tools write them."""
 
 from __future__ import annotations
 
-import urllib.request
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidystage.functions.text import DEFAULT_NA_TOKENS, sentinel_to_null
-from tidystage.session import fresh_dir
-from tidystage.sinks.csv import CSV_WRITE
-from tidystage.sinks.files import qualified, write_chunks_atomically
 
 # Cell forms of whole numbers and of decimal numbers used to infer column types.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -64,47 +58,3 @@ def csv_scan(spark: SparkSession, path: str, na_tokens: Iterable[str] = DEFAULT_
     tokens = list(na_tokens)
     cleaned = raw.select(*[sentinel_to_null(F.col(c), tokens).alias(c) for c in raw.columns])
     return infer_types(cleaned) if infer else cleaned
-
-
-def read_url(url: str) -> Iterator[bytes]:
-    """What a web address holds, a few megabytes at a time."""
-    with urllib.request.urlopen(url, timeout=60) as response:
-        while chunk := response.read(4 << 20):
-            yield chunk
-
-
-def download(spark: SparkSession, url: str, target: str, read: Callable[[str], Iterable[bytes]] = read_url) -> str:
-    """Copy a web file to ``target`` from one task; returns its full path."""
-    path = qualified(spark, target)
-
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for address in batch.column("url").to_pylist():
-                write_chunks_atomically(path, read(address))
-            yield batch
-
-    spark.createDataFrame([(url,)], "url string").mapInArrow(copy, "url string").collect()
-    return path
-
-
-def stage_sources(spark: SparkSession, sources: Mapping[str, str], raw_dir: str,
-                  read: Callable[[str], Iterable[bytes]] = read_url) -> DataFrame:
-    """Copy each named CSV source into ``raw_dir/<name>_nyt`` and report what happened.
-
-    Each source is read as text and written over its staged copy; web addresses are downloaded
-    first, through ``read``. A source that cannot be read or written is reported with its error
-    and does not stop the others. Returns one row per source: ``(name, rows, error)``, with
-    ``rows`` counted from the staged copy.
-    """
-    report = []
-    for name, uri in sources.items():
-        target = f"{raw_dir.rstrip('/')}/{name}_nyt"
-        try:
-            if uri.startswith(("http://", "https://")):
-                uri = download(spark, uri, f"{fresh_dir(spark, 'download')}/{name}.csv", read)
-            read_text_csv(spark, uri).write.mode("overwrite").options(**CSV_WRITE).csv(target)
-            rows = spark.read.options(header="true", multiLine="true", escape='"').csv(target).count()
-            report.append((name, rows, None))
-        except Exception as exc:  # reported per source; the remaining sources still run
-            report.append((name, None, (str(exc).strip().splitlines() or [type(exc).__name__])[0]))
-    return spark.createDataFrame(report, "name string, rows bigint, error string")

@@ -10,8 +10,10 @@ key is held by the transport and added only when a request is sent, so it never
 column, a plan or a landed row.
 
 Payloads are written to Parquet as soon as they are fetched and read back from there, so
-recomputing a downstream plan never calls the service again. A request that is sent again later
-adds a row; ``latest_responses`` gives the last answer to each request.
+recomputing a downstream plan never calls the service again. The landed rows are also the ledger of
+requests: one with a usable answer is never sent again into the same folder, so a job that stopped
+halfway goes on where it was. Whether an answer is usable depends on its body as well as its status;
+``latest_responses`` gives the last answer to each request.
 """
 
 from __future__ import annotations
@@ -30,7 +32,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystage.sources.payloads import OBSERVATIONS, SEARCH, TAGS
+from tidystage.sinks.files import list_files
+from tidystage.sources.payloads import OBSERVATIONS, RECORDS_KEY, SEARCH, TAGS, usable
 from tidystage.sources.tables import SCHEMAS
 
 PAGE_SIZE = 1000
@@ -38,7 +41,7 @@ REQUEST_SCHEMA = "request_id string, endpoint string, series_id string, tag_name
 
 
 class Pace(NamedTuple):
-    """How requests are sent: a refused or failed one up to ``attempts`` times, ``wait`` seconds
+    """How requests are sent: one without a usable answer up to ``attempts`` times, ``wait`` seconds
     apart at first and twice as long each time, and all tasks together at most ``per_minute``."""
 
     attempts: int = 5
@@ -112,6 +115,14 @@ class HttpTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
+def is_usable(endpoint: str, status: int, body: str) -> bool:
+    """Status 200 and the endpoint's array of records in the body."""
+    try:
+        return status == 200 and isinstance(json.loads(body).get(RECORDS_KEY[endpoint]), list)
+    except (ValueError, AttributeError):
+        return False
+
+
 def fetch(requests: DataFrame, transport, partitions: int = 8, pace: Pace = Pace()) -> DataFrame:
     """Send every request from the executors; rows as landed: ``api_responses`` columns.
 
@@ -126,7 +137,7 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, pace: Pace = Pace
                 status, body = transport(endpoint, query, request_id)
             except OSError as err:
                 status, body = 599, json.dumps({"error_message": str(err)})
-            if status != 429 and status < 500:
+            if is_usable(endpoint, status, body):
                 break
         return status, body
 
@@ -143,12 +154,23 @@ def fetch(requests: DataFrame, transport, partitions: int = 8, pace: Pace = Pace
     return requests.repartition(partitions, "request_id").mapInPandas(call, SCHEMAS["api_responses"])
 
 
-def land(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched payloads (appending to earlier ones) and read them back from storage."""
-    responses.write.mode("append").parquet(path)
+def landed_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The rows landed under ``path`` so far."""
+    if not list_files(spark, f"{path}/*.parquet"):
+        return spark.createDataFrame([], SCHEMAS["api_responses"])
     return spark.read.schema(SCHEMAS["api_responses"]).parquet(path)
 
 
+def fetch_and_land(spark: SparkSession, requests: DataFrame, transport, path: str, partitions: int = 8,
+                   pace: Pace = Pace()) -> DataFrame:
+    """Send the requests that have no usable answer under ``path`` yet, add the answers there, and
+    return all that is landed."""
+    answered = landed_responses(spark, path).where(usable()).select("request_id")
+    open_requests = requests.join(answered, "request_id", "left_anti").select(requests.columns)
+    fetch(open_requests, transport, partitions, pace).write.mode("append").parquet(path)
+    return landed_responses(spark, path)
+
+
 def latest_responses(landed: DataFrame) -> DataFrame:
     """The last response to each request, so that a refusal counts only until the request succeeds."""
     row = F.max_by(F.struct(*landed.columns), "fetched_at").alias("_r")
@@ -167,26 +189,20 @@ def more_pages(landed: DataFrame) -> DataFrame:
 
 def fetch_searches(spark: SparkSession, searches: Sequence[Sequence[str]], transport, landing: str,
                    partitions: int = 8, pace: Pace = Pace(), excluded: Sequence[str] = ()) -> DataFrame:
-    """Fetch the tag vocabulary and every page of each search, and land them under ``landing``;
-    returns the landed table."""
-    first = tag_requests(spark).unionByName(search_requests(spark, searches, excluded=excluded))
-    landed = land(spark, fetch(first, transport, partitions, pace), landing)
+    """Fetch every page of each search, without series that have an ``excluded`` tag, and land them
+    under ``landing``; returns the landed table."""
+    landed = fetch_and_land(spark, search_requests(spark, searches, excluded=excluded), transport, landing, partitions, pace)
     extra = more_pages(landed)
     if not extra.isEmpty():
         pages = search_requests(spark, searches, extra, excluded).where(F.col("page") >= 1)
-        landed = land(spark, fetch(pages, transport, partitions, pace), landing)
+        landed = fetch_and_land(spark, pages, transport, landing, partitions, pace)
     return landed
 
 
-def fetch_series(spark: SparkSession, requests: DataFrame, transport, landing: str, partitions: int = 8,
-                 pace: Pace = Pace()) -> DataFrame:
-    """Fetch observations and land them under ``landing``; returns the landed table."""
-    return land(spark, fetch(requests, transport, partitions, pace), landing)
-
-
 def fetch_payloads(spark: SparkSession, catalog: DataFrame, searches: Sequence[Sequence[str]], transport,
                    landing: str, partitions: int = 8, pace: Pace = Pace()) -> DataFrame:
     """Fetch the tag vocabulary, every page of each search and the observations of a stored
     catalogue's series, and land them under ``landing``; returns the landed table."""
+    fetch_and_land(spark, tag_requests(spark), transport, landing, partitions, pace)
     fetch_searches(spark, searches, transport, landing, partitions, pace)
-    return fetch_series(spark, observation_requests(catalog), transport, landing, partitions, pace)
+    return fetch_and_land(spark, observation_requests(catalog), transport, landing, partitions, pace)

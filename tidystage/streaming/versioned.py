@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidystage.sinks.files import exists, list_files
+from tidystage.sinks.files import exists, list_files, make_file
 
 
 class VersionedTable:
@@ -39,13 +39,7 @@ class VersionedTable:
         new.write.mode("overwrite").parquet(f"{self.folder}/v={version}")
         mark = f"{self.folder}/_committed/{version}"
         if not exists(self.spark, mark):
-            self._mark(mark)
-
-    def _mark(self, path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(p, True).close()
+            make_file(self.spark, mark)
 
 
 def replace_by_key(keys: Sequence[str], updates: DataFrame) -> Callable[[DataFrame], DataFrame]:

@@ -43,3 +43,23 @@ def empty_columns(profile: DataFrame, keys: Sequence[str], count_columns: Mappin
     return (profile.select(*keys, F.explode(F.array(*pairs)).alias("_p"))
             .where(F.col("_p._n") == 0)
             .select(*keys, F.col(f"_p.{label}").alias(label)))
+
+
+def column_profile(df: DataFrame, weight: str | None = None) -> DataFrame:
+    """``(position, rows, missing, distinct_values)`` of every column, all exact, from one pass over ``df``.
+
+    Each row becomes one cell per column. Cells are first counted by column and value, on the mappers
+    already, and the counts are then added up, so a frequent value never meets in one task row by row.
+    With ``weight``, a column that isn't described itself, a row stands for that many.
+    """
+    def text(name: str, kind: str) -> Column:
+        c = F.col(name) + F.lit(0.0) if kind in ("double", "float") else F.col(name)  # -0.0 is 0.0
+        return c.cast("string")
+
+    cells = F.array(*[text(c, kind) for c, kind in df.dtypes if c != weight])
+    n = F.lit(1) if weight is None else F.col(weight)
+    counted = (df.select(n.cast("bigint").alias("n"), F.posexplode(cells).alias("position", "value")).where("n > 0")
+               .groupBy("position", "value").agg(F.sum("n").alias("n")))
+    return counted.groupBy("position").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
+        F.count("value").alias("distinct_values"))

@@ -95,6 +95,23 @@ def draw_weighted(pool: DataFrame, key: str, weight: str, n: int, seed: int | st
     return guard(out, pool_problems(grouped, key)) if checked else out
 
 
+def draw_weighted_distinct(pool: DataFrame, key: str, weight: str, n: int | None, seed: int | str,
+                           checked: bool = True) -> DataFrame:
+    """``n`` different values of ``key`` (all if None), each next one drawn in proportion to its weight.
+
+    Every value waits for an exponential time whose rate is its weight, taken from a seeded hash. The
+    order in which waits end is that of draws without replacement, so the first ``n`` come from one
+    distributed top-``n``. Raises if the pool is empty or smaller than ``n``.
+    """
+    grouped = pool.groupBy(key).agg(F.sum(weight).alias("_w")).where(F.col("_w") > 0)
+    chance = (seeded_hash(seed, F.col(key)) + 1) / F.lit(float(1 << 60) + 1024)  # above 0 and below 1
+    ordered = grouped.select(key, (-F.log(chance) / F.col("_w")).alias("_wait")).orderBy("_wait", key)
+    head = ordered if n is None else ordered.limit(n)
+    number = (F.row_number().over(Window.orderBy("_wait", key)) - 1).cast("int")  # one row per drawn group
+    out = head.select(number.alias("draw_id"), key)
+    return guard(out, pool_problems(grouped, key, n)) if checked else out
+
+
 def deal_groups(data: DataFrame, draws: DataFrame, key: str, n: int, sample_col: str = "sample_id") -> DataFrame:
     """Give each of ``n`` draws every row of its group; a group drawn twice appears under both ids.
 

@@ -25,7 +25,7 @@ from tidystage.operators.profile import all_values, any_value, empty_columns, no
 from tidystage.operators.quality import guard, problems
 from tidystage.operators.reshape import cast_columns
 from tidystage.operators.rollup import cumulative_rollup
-from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_with_replacement,
+from tidystage.operators.sampling import (deal_groups, draw_weighted, draw_weighted_distinct, draw_with_replacement,
                                           draw_without_replacement, pool_problems)
 from tidystage.session import cut_lineage
 from tidystage.sinks.csv import csv_sink
@@ -812,3 +812,81 @@ SELECT state, CAST(date_trunc('week', date) AS DATE) AS week_start,
        sum(new_cases) AS new_cases, sum(new_deaths) AS new_deaths, count(*) AS county_days
 FROM ({DAILY_INCREMENTS_SQL}) i GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- weeks of a state
+
+def weeks_by_state(increments: DataFrame) -> DataFrame:
+    """New cases and deaths per state and Monday-to-Sunday week, with the counties and days that report.
+
+    A county's week comes first, with its days as bits of one number, so that distinct counties and days
+    are counted without a pass over the rows for each.
+    """
+    week = F.date_trunc("week", F.col("date")).cast("date").alias("week_start")
+    days = F.expr("bit_or(shiftleft(1, weekday(date)))")
+    counties = increments.groupBy("state", "county", week).agg(
+        F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"), days.alias("days"))
+    return counties.groupBy("state", "week_start").agg(
+        F.sum("new_cases").alias("new_cases"), F.coalesce(F.sum("new_deaths"), F.lit(0)).alias("new_deaths"),
+        F.count(F.lit(1)).alias("counties"), F.bit_count(F.expr("bit_or(days)")).cast("bigint").alias("days"))
+
+
+def county_week_summary(spark: SparkSession, root: str) -> DataFrame:
+    return weeks_by_state(daily_increments(spark, root))
+
+
+COUNTY_WEEK_SUMMARY_SQL = f"""
+SELECT i.state, CAST(date_trunc('week', i.date) AS DATE) AS week_start, CAST(sum(new_cases) AS BIGINT) AS new_cases,
+       CAST(coalesce(sum(new_deaths), 0) AS BIGINT) AS new_deaths, count(DISTINCT county) AS counties, count(DISTINCT date) AS days
+FROM ({DAILY_INCREMENTS_SQL}) i GROUP BY ALL
+"""
+
+
+# ---------------------------------------------------------------- mask wearing and outcomes
+
+def published_county_table(spark: SparkSession, root: str) -> DataFrame:
+    """The county table as built from the published columns, without arrival times."""
+    daily, masks = read_inputs(spark, root)
+    return build_county_table(daily.drop("loaded_at"), masks)
+
+
+def mask_trend(table: DataFrame) -> DataFrame:
+    """Per state, the line of deaths per case against the share that always wears a mask, over its counties.
+
+    Null below three usable counties or where all have one share; the correlation also where all have
+    one outcome.
+    """
+    used = (F.col("cases") > 0) & F.col("deaths").isNotNull() & F.col("masks_always").isNotNull()
+    x, y = F.when(used, F.col("masks_always")), F.when(used, F.col("deaths") / F.col("cases"))
+    told = table.withColumns({"_x": x, "_y": y}).groupBy("state").agg(
+        F.count(F.lit(1)).alias("counties"), F.count("_x").alias("used"), F.regr_slope("_y", "_x").alias("slope"),
+        F.regr_intercept("_y", "_x").alias("intercept"), F.corr("_x", "_y").alias("correlation"),
+        (F.min("_x") < F.max("_x")).alias("_line"), (F.min("_y") < F.max("_y")).alias("_varies"))
+    line = (F.col("used") >= 3) & F.col("_line")
+    return told.select("state", "counties", "used", F.when(line, F.col("slope")).alias("slope"),
+                       F.when(line, F.col("intercept")).alias("intercept"),
+                       F.when(line & F.col("_varies"), F.col("correlation")).alias("correlation"))
+
+
+def mask_outcome_trend(spark: SparkSession, root: str) -> DataFrame:
+    return mask_trend(published_county_table(spark, root))
+
+
+MASK_OUTCOME_TREND_SQL = f"""
+WITH t AS (SELECT state, CASE WHEN u THEN masks_always END AS x, CASE WHEN u THEN deaths / cases END AS y
+           FROM (SELECT *, cases > 0 AND deaths IS NOT NULL AND masks_always IS NOT NULL AS u FROM ({COUNTY_TABLE_BY_CODE_SQL}) c) d)
+SELECT state, count(*) AS counties, count(x) AS used,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(x) >= 3 AND min(x) < max(x) AND min(y) < max(y) THEN corr(y, x) END AS correlation
+FROM t GROUP BY state
+"""
+
+
+# ---------------------------------------------------------------- weighted draws without repeats
+
+def draw_groups_weighted_distinct(spark: SparkSession, root: str, n: int | None = None, seed: int | str = DEFAULT_SEED,
+                                  min_rows: int = MIN_ROWS) -> DataFrame:
+    """``n`` different eligible states (all by default), larger ones more likely first."""
+    pool = cut_lineage(eligible_pool(county_table(spark, root), min_rows))
+    return draw_weighted_distinct(pool, "state", "rows", n, seed)

@@ -664,3 +664,35 @@ SELECT panel_id, country, date, lag(date) OVER w AS previous_date,
 FROM ({ALIGNED_PANELS_SQL}) a
 WINDOW w AS (PARTITION BY panel_id ORDER BY date)
 """
+
+
+# ---------------------------------------------------------------- changes from quarter to quarter
+
+def quarter_changes(panels: DataFrame) -> DataFrame:
+    """Per panel and date, GDP growth in percent and changes of both rates in percentage points.
+
+    The previous quarter is the panel's row dated three months earlier; without it, or with a value
+    missing on either side, a change is null, so none ever spans a gap. Of rows that repeat a date, the
+    greatest values count.
+    """
+    rows = cut_lineage(panels.groupBy("panel_id", "country", "date").agg(*[F.max(c).alias(c) for c in ("gdp", "females", "males")]))
+    before = rows.select("panel_id", F.col("date").alias("_before"), F.col("gdp").alias("_g"), F.col("females").alias("_f"),
+                         F.col("males").alias("_m"))
+    return (rows.withColumn("_before", F.add_months("date", -3)).join(before, ["panel_id", "_before"], "left")
+            .select("panel_id", "country", "date",
+                    F.when(F.col("_g") != 0, 100 * (F.col("gdp") / F.col("_g") - 1)).alias("gdp_growth"),
+                    (F.col("females") - F.col("_f")).alias("females_change"), (F.col("males") - F.col("_m")).alias("males_change")))
+
+
+def panel_growth_aligned(spark: SparkSession, root: str) -> DataFrame:
+    catalog, responses, bad = read_panel_inputs(spark, root)
+    return guard(quarter_changes(align(catalog, responses)[0]), bad)
+
+
+PANEL_GROWTH_ALIGNED_SQL = f"""
+WITH p AS (SELECT panel_id, country, date, max(gdp) AS gdp, max(females) AS females, max(males) AS males
+           FROM ({ALIGNED_PANELS_SQL}) a GROUP BY ALL)
+SELECT p.panel_id, p.country, p.date, CASE WHEN q.gdp <> 0 THEN 100 * (p.gdp / q.gdp - 1) END AS gdp_growth,
+       p.females - q.females AS females_change, p.males - q.males AS males_change
+FROM p LEFT JOIN p q ON q.panel_id = p.panel_id AND q.date = p.date - INTERVAL 3 MONTH
+"""

@@ -64,7 +64,7 @@ def test_growth_never_spans_a_gap(spark):
 
 def test_weighted_draws_without_repeats(spark):
     # Within each of 3,000 trials, the order of the three keys is one weighted draw of them all.
-    pool = spark.range(3000).selectExpr("inline(array(struct(id, 'a' AS k, 6 AS w), struct(id, 'b', 3), struct(id, 'c', 1)))")
+    pool = spark.range(3000).selectExpr("id", "stack(3, 'a', 6, 'b', 3, 'c', 1) AS (k, w)")
     pool = pool.selectExpr("concat(id, k) AS k", "w").repartition(3)
     trials = {}
     for r in sorted(draw_weighted_distinct(pool, "k", "w", None, 5).collect()):

@@ -96,7 +96,7 @@ def test_gate_failure_writes_nothing(spark):
 
 def test_canopy_files(spark, sf0001):
     out = tempfile.mkdtemp(prefix="canopy-")
-    result = canopy.write_canopy(spark, sf0001, out, seed=42, single_file=True)
+    result = canopy.write_canopy(spark, sf0001, out, seed=42)
     total = duck(sf0001).execute(f"SELECT count(*) FROM ({canopy.EXPANDED_CELLS_SQL}) x").fetchone()[0]
     csv_path = result["csv"].replace("file:", "")
     with open(csv_path) as f:
@@ -111,7 +111,7 @@ def test_canopy_files(spark, sf0001):
 
 def test_canopy_parts_keep_the_shuffled_order(spark, sf0001):
     out = tempfile.mkdtemp(prefix="canopy-parts-")
-    result = canopy.write_canopy(spark, sf0001, out, seed=42)
+    result = canopy.write_canopy(spark, sf0001, out, seed=42, single_file=False)
     folder = result["csv"].replace("file:", "")
     parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
     assert len(parts) > 1

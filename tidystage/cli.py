@@ -2,7 +2,7 @@
 
     county-samples ROOT OUT N [--seed S] [--stage-first]   one state per recipient, CV_<i>
     country-panels ROOT OUT N [--key KEY] [--seed S]        one panel per recipient, FRED_<i>
-    canopy ROOT OUT [--seed S] [--unit km2|cells] [--single-file]  shuffled canopy cells, CSV and workbook
+    canopy ROOT OUT [--seed S] [--unit km2|cells] [--parts]  shuffled canopy cells, CSV and workbook
     salaries ROOT OUT                                       cleaned payroll, CSV and workbook
 
 ROOT holds the raw tables as ``<name>.parquet``. The service key is read from ``--key`` or the
@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     k = sub.add_parser("canopy")
     k.add_argument("root"), k.add_argument("out"), k.add_argument("--seed", default="42")
     k.add_argument("--unit", choices=["km2", "cells"], default="km2")
-    k.add_argument("--single-file", action="store_true", help="one canopy.csv instead of ordered parts")
+    k.add_argument("--parts", action="store_true", help="ordered parts written side by side instead of one canopy.csv")
     s = sub.add_parser("salaries")
     s.add_argument("root"), s.add_argument("out")
     args = parser.parse_args(argv)
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
         write_country_panels(spark, args.root, args.out, args.n, args.seed, key=args.key).show()
     elif args.job == "canopy":
         from tidystage.plans.canopy import write_canopy
-        print(write_canopy(spark, args.root, args.out, args.seed, args.unit, args.single_file))
+        print(write_canopy(spark, args.root, args.out, args.seed, args.unit, not args.parts))
     else:
         from tidystage.plans.salaries import write_salary_table
         write_salary_table(spark, args.root, args.out)

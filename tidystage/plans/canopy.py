@@ -22,10 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.operators.histogram import cell_excess, expand_counts, km2_to_cells, weighted_rank_pick
+from tidystage.operators.permutation import shuffled_counts
 from tidystage.operators.quality import guard, problems, require_empty
 from tidystage.sources.tables import read_table
 
 SHEET_ROWS = 1_000_001
+#: Corrected records (a few MB) that may be sent to every task; 10,000 counties have about as many.
+LOOKUP_RECORDS = 1_000_000
 DEFAULT_SEED = 42
 DEFAULT_SAMPLE = 1000
 
@@ -169,9 +172,22 @@ def shuffled_cells(cells: DataFrame, seed: int | str) -> DataFrame:
     return keyed.orderBy("_h", "county", "row_no", "ordinal").select("value", "county")
 
 
+def cells_in_order(records: DataFrame, seed: int | str, first: int | None = None) -> DataFrame:
+    """All cells, or the ``first`` ones, in a seeded random order: ``value``, ``county`` and ``_position``.
+
+    Tasks look cells up in the corrected histogram. Beyond ``LOOKUP_RECORDS`` records, which no
+    country's counties reach, the cells are sorted by a hash instead.
+    """
+    if records.count() <= LOOKUP_RECORDS:
+        return shuffled_counts(records, "count", ["value", "county"], seed, first)
+    cells = cells_of(records).withColumn("_position", cell_hash(seed)) if first is None else head_keys(records, seed, first)
+    return cells.withColumnRenamed("_h", "_position").orderBy("_position", "county", "row_no", "ordinal").select(
+        "value", "county", "_position")
+
+
 def canopy_cells(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED, unit: str = "km2") -> DataFrame:
     records, bad = corrected(spark, root, unit)
-    return guard(shuffled_cells(cells_of(records), seed), bad)
+    return guard(cells_in_order(records, seed).select("value", "county"), bad)
 
 
 def head_of_shuffle(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS) -> DataFrame:
@@ -202,30 +218,24 @@ def head_keys(records: DataFrame, seed: int | str, cap: int = SHEET_ROWS) -> Dat
 def canopy_sheet_rows(spark: SparkSession, root: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """The first 1,000,001 rows of the shuffled cells, the capped extract for one workbook."""
     records, bad = corrected(spark, root)
-    return guard(head_of_shuffle(records, seed), bad)
+    return guard(cells_in_order(records, seed, SHEET_ROWS).select("value", "county"), bad)
 
 
 def write_canopy(spark: SparkSession, root: str, out_dir: str, seed: int | str = DEFAULT_SEED,
-                 unit: str = "km2", single_file: bool = False) -> dict:
+                 unit: str = "km2", single_file: bool = True) -> dict:
     """Gate, then write every shuffled cell as headed CSV and the capped extract as a workbook.
 
-    The cells are range-partitioned by the distributed sort, so by default every task writes
-    its own headed part of ``out_dir/canopy`` in parallel and the parts, in file-name order,
-    hold the cells in shuffled order. ``single_file`` writes one ``canopy.csv`` instead, which
-    passes every cell through one writing task and suits a bounded number of counties. The
-    workbook takes the head of the same order through a hash threshold, so only about
-    1,000,001 cells are sorted for it.
+    One task writes all cells to ``canopy.csv``. Without ``single_file``, every task writes its own stretch
+    of the order as a headed part of ``out_dir/canopy``; read in file-name order, the parts hold the same
+    rows. The workbook holds positions 0 to 1,000,000.
     """
     from tidystage.sinks.csv import csv_sink
     from tidystage.sinks.xlsx import write_workbook_table
-    hist, areas = read_canopy(spark, root)
-    records, violations = deflate_zeros(hist, areas, unit)
+    records, violations = deflate_zeros(*read_canopy(spark, root), unit)
     require_empty(violations, "canopy correction failed")
-    ordered = shuffled_cells(cells_of(records), seed)
-    csv_out = csv_sink(ordered, f"{out_dir}/canopy", single_file=single_file, file_name="canopy.csv")
-    capped = head_keys(records, seed).select("value", "county", "_h", F.col("row_no").alias("_r"),
-                                             F.col("ordinal").alias("_o"))
-    manifest = write_workbook_table(capped, f"{out_dir}/canopy.xlsx", order_by=("_h", "county", "_r", "_o"))
+    csv_out = csv_sink(cells_in_order(records, seed).select("value", "county"), f"{out_dir}/canopy", single_file=single_file,
+                       file_name="canopy.csv")
+    manifest = write_workbook_table(cells_in_order(records, seed, SHEET_ROWS), f"{out_dir}/canopy.xlsx", order_by=("_position",))
     return {"csv": csv_out, "xlsx": manifest}
 
 

@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
-from tidystage.llm.texts import LOWER, SpanHashes, mix, text_slices, word_bounds
+from tidystage.llm.texts import LOWER, IdFilter, SpanHashes, mix, text_slices, word_bounds
 from tidystage.session import cut_lineage
 
 HASH_BITS = 44
-#: Size of the filter of ids, and of the parts that Spark makes bitmaps in.
-FILTER_BITS, PART_BITS = 1 << 23, 1 << 15
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,17 +60,6 @@ def may_be_close(percent: int, bits: int) -> Column:
             & (differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
 
 
-def _filter_of(ids: DataFrame) -> np.ndarray:
-    """A bit for each ``FILTER_BITS`` remainder of an id, set if ``ids`` has one with it."""
-    place = F.col("id").bitwiseAND(FILTER_BITS - 1) + 1
-    parts = (ids.groupBy(F.bitmap_bucket_number(place).alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, packed in parts:
-        bits[part - 1] = np.frombuffer(packed, np.uint8)
-    return bits.ravel()
-
-
 def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set codes whose whole sets are similar enough, tying together all that ``pairs`` can tie.
 
@@ -81,13 +68,11 @@ def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words:
     they are: tasks list the sets of ids that pass a filter of fixed size, and joins leave out the others.
     """
     pairs = cut_lineage(pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b"))
-    wanted = _filter_of(pairs.select(F.explode(F.array("x", "y")).alias("id")))
+    wanted = IdFilter(pairs.select(F.explode(F.array("x", "y")).alias("id")))
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = batch.column("id").to_numpy() & FILTER_BITS - 1
-            batch = batch.filter(pa.array(wanted[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
-            for part, data, offsets in text_slices(batch):
+            for part, data, offsets in text_slices(wanted.rows(batch)):
                 row, shingles = shingle_sets(data, offsets, words)
                 edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
                 sets = pa.ListArray.from_arrays(pa.array(edges), pa.array(shingles.astype(np.int64)))

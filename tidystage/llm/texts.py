@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
@@ -49,6 +50,31 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         first = last
 
 
+class IdFilter:
+    """Tells in any task which rows may have one of many ids, from a bit for each remainder of an id.
+
+    The bits have a fixed size (1 MB), whatever the number of ids; with very many, most rows pass. Rows
+    that pass still need an exact join, but far less is shuffled for it.
+    """
+
+    BITS, PART_BITS = 1 << 23, 1 << 15
+
+    def __init__(self, ids: DataFrame):
+        """``ids`` has the whole-number column ``id``."""
+        place = F.col("id").bitwiseAND(self.BITS - 1) + 1
+        parts = (ids.where("id IS NOT NULL").groupBy(F.bitmap_bucket_number(place).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+        self.bits = np.zeros((self.BITS // self.PART_BITS, self.PART_BITS // 8), np.uint8)
+        for part, packed in parts:
+            self.bits[part - 1] = np.frombuffer(packed, np.uint8)
+        self.bits = self.bits.ravel()
+
+    def rows(self, batch: pa.RecordBatch, id: str = "id") -> pa.RecordBatch:
+        """The rows of a batch that may have one of the ids; the batch has no null ids."""
+        place = batch.column(id).to_numpy() & self.BITS - 1
+        return batch.filter(pa.array(self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 > 0))
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

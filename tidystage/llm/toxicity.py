@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidystage.llm.texts import LOWER, SpanHashes, read_documents, text_slices, word_bounds
+from tidystage.llm.texts import LOWER, IdFilter, SpanHashes, read_documents, text_slices, word_bounds
 from tidystage.session import cut_lineage
 
 #: Words and word pairs that the models know; the most frequent ones, counted over all labelled rows.
@@ -178,7 +178,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, with a fifth of the labels held out of training by document id."""
     docs, held = read_documents(spark, root), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(~held)
-    scored = cut_lineage(evidence(docs, train(docs.select("doc_id", "text").join(labels.hint("merge"), "doc_id"))))
+    labelled = IdFilter(labels.select(F.col("doc_id").alias("id")))
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: (labelled.rows(batch, "doc_id") for batch in batches), "doc_id long, text string")
+    scored = cut_lineage(evidence(docs, train(texts.join(labels.hint("merge"), "doc_id"))))
     slope, offset = fit_curve(scored.join(labels, "doc_id"))
     score = 1 / (1 + F.exp(-(F.col("evidence") * slope + offset)))
     return scored.select("doc_id", held.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))

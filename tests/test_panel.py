@@ -194,3 +194,14 @@ def test_every_recipient_gets_both_files(spark, sf001, tmp_path):
     assert len([f for f in os.listdir(tmp_path) if f.startswith("FRED_")]) == 80  # before the manifest is read
     assert sorted(r.sample_id for r in manifest.collect()) == sorted({r.sample_id for r in manifest.collect()})
     assert manifest.count() == 40
+
+
+def test_stored_observations_are_partitioned_by_series(spark, sf001, tmp_path):
+    import os
+    from tidystage.sources import payloads
+    from tidystage.sources.tables import read_table
+    stored = payloads.store_observations(read_table(spark, sf001, "api_responses"), str(tmp_path / "obs"))
+    assert_same(stored, panel.SERIES_OBSERVATIONS_SQL, sf001)
+    folders = [f for f in os.listdir(tmp_path / "obs") if f.startswith("series_id=")]
+    assert len(folders) == stored.select("series_id").distinct().count()
+    assert all(len([f for f in os.listdir(tmp_path / "obs" / d) if f.endswith(".parquet")]) == 1 for d in folders)

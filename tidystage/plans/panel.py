@@ -22,7 +22,7 @@ from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, EMPLOYMENT_PREFIXES
 from tidystage.operators.quality import guard, problems
 from tidystage.operators.reshape import pivot_cells, title_filter
 from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
-from tidystage.session import cut_lineage
+from tidystage.session import cut_lineage, fresh_dir
 from tidystage.sources import payloads
 from tidystage.sources.fetch import (HttpTransport, Pace, fetch_and_land, fetch_searches, latest_responses,
                                      series_requests)
@@ -197,14 +197,15 @@ def complete_rows(catalog: DataFrame) -> DataFrame:
                     F.col("Males").alias("_m")))
 
 
-def align(catalog: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+def align(catalog: DataFrame, responses: DataFrame, stored: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """``(panels, pool)``: aligned rows of every complete panel, and the panels that exist.
 
     A panel exists when all three of its series have a usable response; its rows are the dates
-    present in all three series. The three joins are equi-joins on ``(series_id, date)``.
+    present in all three series. The three joins are equi-joins on ``(series_id, date)``. ``stored`` is the
+    observations table if it was written before, so that no response is parsed again.
     """
     rows = complete_rows(catalog)
-    obs = payloads.observations(responses)
+    obs = payloads.observations(responses) if stored is None else stored
     have = payloads.chosen_observation_responses(responses).select("series_id")
     pool = (rows.join(have.withColumnRenamed("series_id", "panel_id"), "panel_id", "left_semi")
             .join(have.withColumnRenamed("series_id", "_f"), "_f", "left_semi")
@@ -245,12 +246,12 @@ def country_panels(spark: SparkSession, root: str, n: int = DEFAULT_RECIPIENTS,
     return guard(rows, bad, empty)
 
 
-def coverage(catalog: DataFrame, responses: DataFrame) -> DataFrame:
+def coverage(catalog: DataFrame, responses: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """How much of each catalogue row's three series survives alignment."""
     chosen = payloads.chosen_observation_responses(responses)
     counts = chosen.select("series_id", F.json_array_length(F.get_json_object("body", "$.observations"))
                            .cast("bigint").alias("_n"))
-    panels, _ = align(catalog, responses)
+    panels, _ = align(catalog, responses, stored)
     aligned = panels.groupBy("panel_id").agg(
         F.count_distinct("date").alias("aligned"),
         F.count_distinct(F.when(F.col("gdp").isNull() | F.col("females").isNull() | F.col("males").isNull(),
@@ -548,9 +549,10 @@ def write_panel_files(dealt: DataFrame, out_dir: str, prefix: str = "FRED") -> D
     return cut_lineage(ids.groupBy("sample_id").applyInArrow(write, "sample_id int, file string, rows bigint"))
 
 
-def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str) -> DataFrame:
+def deal_panel_rows(catalog: DataFrame, responses: DataFrame, n: int, seed: int | str,
+                    stored: DataFrame | None = None) -> DataFrame:
     """Dealt panel rows that keep the female and male series ids for file headers."""
-    panels, pool = align(catalog, responses)
+    panels, pool = align(catalog, responses, stored)
     ids = complete_rows(catalog).select("panel_id", "_f", "_m")
     draws = draw_with_replacement(pool, "panel_id", n, seed, checked=False)
     return deal_groups(panels.join(ids, "panel_id"), draws, "panel_id", n)
@@ -598,9 +600,10 @@ def write_country_panels(spark: SparkSession, root: str, out_dir: str, n: int, s
         catalog, bad = catalog_parts(read_table(spark, root, "series_catalog"))
     _, pool = align(catalog, responses)
     require_empty(bad.unionByName(pool_problems(pool, "panel_id")), "panel job stopped before writing anything")
-    csv_sink(coverage(catalog, responses).where(~F.col("complete")), f"{out_dir}/dropped", single_file=True,
+    stored = payloads.store_observations(responses, f"{fresh_dir(spark, 'observations')}/by_series")
+    csv_sink(coverage(catalog, responses, stored).where(~F.col("complete")), f"{out_dir}/dropped", single_file=True,
              file_name="dropped.csv")
-    return write_panel_files(deal_panel_rows(catalog, responses, n, seed), out_dir)
+    return write_panel_files(deal_panel_rows(catalog, responses, n, seed, stored), out_dir)
 
 
 # ---------------------------------------------------------------- growth of each series

@@ -9,7 +9,7 @@ explicitly and jobs that require usable responses fail on any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.functions.dates import strict_iso_date
@@ -121,6 +121,21 @@ def observations(responses: DataFrame) -> DataFrame:
                        parse_value(F.col("_o.value")).alias("value"), "request_id")
 
 
+def store_observations(responses: DataFrame, path: str) -> DataFrame:
+    """Parse every series once, write the long table to ``path`` partitioned by series, and read it back.
+
+    Each series lies in one file, in order of date, so a job that needs a few series reads only those.
+    """
+    (observations(responses).repartition("series_id").sortWithinPartitions("series_id", "date")
+     .write.partitionBy("series_id").parquet(path))
+    return read_observations(responses.sparkSession, path)
+
+
+def read_observations(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.schema("date date, value double, request_id string, series_id string").parquet(path)
+    return stored.select("series_id", "date", "value", "request_id")
+
+
 def quarantine(responses: DataFrame) -> DataFrame:
     """Observation responses set aside: unusable ones and usable ones replaced by a later fetch."""
     obs = observation_responses(responses)

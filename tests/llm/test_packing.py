@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 from tests.llm.rows import documents, odd_texts
 from tidystage.llm.packing import SIZE, VOCABULARY, packed_documents, plan
 
-ODD = ["It's DON'T, stop... a_b. x1,y2. ΣΑΣ İx é Café, <|endoftext|> a\x1cb\x85c　d 漢字。ok!!, '''s", "ßẞ ŒUVRE, ½ ², ４２ naïve.\n"]
+ODD = ["It's DON'T, stop... a_b. x1,y2. ΣΑΣ İx é Café, <|endoftext|> a\x1cb\x85c　d 漢字。ok!!, '''s", "ßẞ ŒUVRE, ½ ², ４２ naïve.\n",
+       "İstanbul", "ΣΑΣ", "\u212belvin", "cafe\u0301", "\uf900\uf901"]
 
 
 def test_round_trip(spark, tmp_path):

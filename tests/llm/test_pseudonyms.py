@@ -67,3 +67,18 @@ def test_all_years_and_national_forms(spark):
     year, month, day = re.findall("[0-9]+", new["1984/02/29"])
     assert new["29.02.1984"] == f"{day}.{month}.{year}" and new["02/29/1984"] == f"{month}/{day}/{year}"
     assert DAYS_HIGH * DAYS_LOW == 73049  # days from 1900 to 2099
+
+
+def test_every_notation_of_a_phone_number_gets_the_same_digits(spark):
+    # Phone and social security numbers and mail addresses made up for the test.
+    phones = [["+33 1 23 45 67 89", "+33123456789", "+33.1.23.45.67.89"], ["+34 612 34 56 78", "+34612345678"],
+              ["+358 40 123 4567", "+358401234567"], ["+1 212 555 0147", "+12125550147"]]
+    other = ["078-05-1120", "ann@müller.example", "000-12-3456", "2078-05-1120"]
+    texts = [p for same in phones for p in same] + other
+    new = dict(zip(texts, [r.text for r in pseudonymize(documents(spark, texts), "key").orderBy("doc_id").collect()]))
+    for same, code in zip(phones, ("+33", "+34", "+358", "+1")):
+        assert len({re.sub("[^0-9]", "", new[p]) for p in same}) == 1
+        assert all(new[p] != p and new[p].startswith(code) for p in same)
+    assert re.fullmatch(r"\d{3}-\d\d-\d{4}", new[other[0]]) and new[other[0]] != other[0]
+    assert re.fullmatch("[a-p]{12}@müller.example", new[other[1]])
+    assert [new[t] for t in other[2:]] == other[2:]

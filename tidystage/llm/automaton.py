@@ -130,26 +130,48 @@ class Automaton:
     def matches(self, data: np.ndarray, lanes: int = 4096) -> np.ndarray:
         """Positions of the bytes at which some pattern ends.
 
-        The text is cut at break bytes into lanes of about equal length, which advance together,
-        one byte of each at a time.
+        The text is cut into lanes of about equal length, which advance together, one byte of each at a
+        time. Cuts lie at break bytes, where every lane begins in the start state. If these leave a lane far
+        longer than the rest, the text is cut anywhere, and the state at each cut is found first.
         """
         if not len(data):
             return np.zeros(0, np.int64)
+        classes = self.classes[data]
         cuts = np.flatnonzero(self.breaks[data]) + 1
         wanted = np.arange(1, lanes) * len(data) // lanes
         at = np.searchsorted(cuts, wanted)
         edges = np.unique(np.r_[0, cuts[at[at < len(cuts)]], len(data)])
+        begins = np.zeros(len(edges) - 1, np.int64)
+        if np.diff(edges).max() > 16 * (len(data) // lanes + 64):
+            edges = np.unique(np.r_[0, wanted, len(data)])
+            begins = self._states_at(classes, edges)
+        found = self._run(classes, edges, begins)[1]
+        return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+
+    def _states_at(self, classes: np.ndarray, edges: np.ndarray) -> np.ndarray:
+        """The state in which each lane begins: all lanes are run once from each state that stands at a cut."""
+        after, begins = {}, [0]
+        for lane in range(len(edges) - 2):
+            state = begins[-1]
+            if state not in after:
+                after[state] = self._run(classes, edges, np.full(len(edges) - 1, state))[0]
+            begins.append(int(after[state][lane]))
+        return np.array(begins)
+
+    def _run(self, classes: np.ndarray, edges: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The state after each lane, and where patterns end, from the states in which the lanes begin."""
         lengths = np.diff(edges)
         order = np.argsort(-lengths, kind="stable")
-        begins, lengths = edges[:-1][order], lengths[order]
+        starts, lengths = edges[:-1][order], lengths[order]
         running = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # lanes longer than each step
-        classes = self.classes[data]
-        state, found = np.zeros(len(begins), np.int64), []
+        state, found = begins[order], []
         for t in range(lengths[0]):
             n = running[t]
-            here = begins[:n] + t
-            state = self.step[state[:n] + classes[here]]
-            hits = state >= self.accepting
+            here = starts[:n] + t
+            now = state[:n] = self.step[state[:n] + classes[here]]
+            hits = now >= self.accepting
             if hits.any():
                 found.append(here[hits])
-        return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        ends = np.empty_like(state)
+        ends[order] = state
+        return ends, found

@@ -48,7 +48,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = set().union(*split).difference(self.known)
-        model, letters = self.tokenizer.model, [word for word in new if word.isalpha()]
+        model, letters = self.tokenizer.model, [word for word in new if word.isalpha() and not _stays_whole(word)]
         for word in letters:  # one token run each, so the model can take them straight
             symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
             self.known[word] = array("I", [t.id for t in model.tokenize(symbols)]).tobytes()
@@ -64,7 +64,7 @@ class WordEncoder:
         Texts for which this might change the ids stay whole: str.split also parts words at four
         control characters, a capital sigma has two lower forms, and marks may combine.
         """
-        if _UNSAFE.search(text) or not is_normalized("NFC", text):
+        if _stays_whole(text):
             return [text]
         return _STOPS.sub(r" \1", text.lower()).split()
 
@@ -76,6 +76,10 @@ _STOPS = re.compile(r"(?<=[^\W_])([.,])(?=\s|$)")
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _stays_whole(text: str) -> bool:
+    return bool(_UNSAFE.search(text)) or not is_normalized("NFC", text)
+
+
 def pieces(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token pieces of every row: its ids and a closing 0, cut after each ``SIZE`` ids.
 

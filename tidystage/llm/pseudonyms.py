@@ -4,20 +4,25 @@ Card numbers, phone numbers, network addresses and dates are validated, read as
 permuted by a Feistel network: each round adds a keyed hash of one half to the other, which is
 one-to-one whatever the key. So equal values get equal pseudonyms in every document, and different
 values of one kind get different ones. The local part of an e-mail address becomes twelve letters
-of a keyed hash. Dates are read day first unless only the other order is possible; two dates written
+of a keyed hash. A phone number keeps its country code and gets the same digits however it is spaced. Dates are read day first unless only the other order is possible; two dates written
 in different orders may get the same pseudonym. Dates with the month's name, and phone numbers without
-'+' that are one row of digits or three groups of three, look like other text and stay.
+'+' that are one row of digits or three groups of three, look like other text and stay. So do
+bank account numbers, network addresses of the longer form, and social security numbers without hyphens.
 """
 
 from __future__ import annotations
 
+import os
+import secrets
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.texts import read_documents
 
 ROUNDS = 8
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[\p{L}0-9-]+(?:\.[\p{L}0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 #: Year first, or day or month first, with the same sign twice.
 DATE = "(?:" + "|".join(
@@ -42,7 +47,11 @@ PHONE = (r"\+(?:" + "|".join(rf"(?:{codes})(?:[ .-]?\(?[0-9]\)?){{{n}}}(?<=[0-9]
 NATIONAL = (r"(?<![0-9A-Za-z+])(?<![0-9][ .,/-])(?:(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
             r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})|[6-9][0-9]{2}(?: [0-9]{2}){3}"
             r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?[/-] ?| ))(?:[0-9]{5,8}|[0-9]{3,4}[ -][0-9]{3,4}))(?![0-9]|[.,/:-][0-9])")
-ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, NATIONAL))
+#: Social security numbers: three, two and four digits; some ranges are never given out.
+SOCIAL = r"(?<![0-9])(?<![0-9]-)(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?!-?[0-9])"
+ANY = "|".join((EMAIL, ADDRESS, DATE, PHONE, CARD, NATIONAL, SOCIAL))
+#: Country codes of one and two digits; all others have three.
+SHORT_CODES = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 #: Dates are permuted among all days from 1900 to 2099, which make a grid of 17 by 4297.
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1900-01-01", 17, 4297
 
@@ -135,11 +144,13 @@ def pseudonym(value: Column, key: str) -> Column:
 
     card = F.when(value.rlike(f"^(?:{RUN})$"), _cards_in_run(value, key)).otherwise(_card(value, key))
 
-    country = F.length(F.regexp_extract(value, r"^\+([0-9]{1,3}?)(?:[^0-9]|[0-9]{9,10}$)", 1))
+    code = F.length(F.regexp_extract(digits, f"^(?:{SHORT_CODES})", 0))
+    country = F.when(code > 0, code).otherwise(3)
     country = F.when(value.startswith("+"), country).otherwise(digits.startswith("0").cast("int"))
     phone = _in_place(value, F.concat(F.substring(digits, F.lit(1), country),
                                       _permuted_digits(F.substring(digits, country + 1, F.length(digits)), key)))
     return F.coalesce(F.when(value.contains("@"), email).when(value.startswith("+") | value.rlike(f"^(?:{NATIONAL})$"), phone)
+                      .when(value.rlike(f"^(?:{SOCIAL})$"), _in_place(value, _permuted_digits(digits, key)))
                       .when(value.rlike(f"^(?:{ADDRESS})$"), address).when(value.rlike(f"^(?:{DATE})$"), date)
                       .otherwise(card), value)
 
@@ -156,7 +167,16 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return docs.withColumn(text, F.when(body.rlike("[0-9@]"), joined).otherwise(body))
 
 
+@cache
+def session_key() -> str:
+    """The secret in the environment variable ``PSEUDONYM_KEY``; without it, a random one for this process.
+
+    Set the variable where pseudonyms must stay the same from one run to the next.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def pseudonymized_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with its personal data replaced, the number of values that were, and the new length."""
+    """Every document with its personal data replaced, and the new length."""
     docs = read_documents(spark, root)
-    return pseudonymize(docs, "corpus").withColumn("n_chars", F.length("text").cast("long"))
+    return pseudonymize(docs, session_key()).withColumn("n_chars", F.length("text").cast("long"))

@@ -17,7 +17,8 @@ from tidystage.llm.texts import read_documents, text_slices
 
 
 class Rule(NamedTuple):
-    """``trigger`` is what every secret of this kind holds; ``span`` gives its exact bounds.
+    """``trigger`` is what every secret of this kind holds; ``span`` gives its exact bounds, or its group
+    named ``secret`` does if what stands before it must be matched too.
 
     A span counts if its ``group`` has ``least`` bytes. Triggers are kept short and without long
     counts where they are rare anyway, since counts of several rules multiply the states.
@@ -43,7 +44,9 @@ RULES = (
     Rule("chat_token", rb"xox[abprs]-[A-Za-z0-9]", rb"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", rb"\.eyJ[A-Za-z0-9]", rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
     Rule("url_login", rb":[^\x00-\x20/:@\x7f-\xff]+@",
-         rb"[A-Za-z][A-Za-z0-9+.-]*://[^\x00-\x20/:@\x7f-\xff]+:[^\x00-\x20/:@\x7f-\xff]+@"),
+         # A long run of letters and digits is tried once, from its start, and not again from each letter.
+         rb"(?<![A-Za-z0-9+.-])[0-9+.-]*+(?P<secret>[A-Za-z][A-Za-z0-9+.-]*+"
+         rb"://[^\x00-\x20/:@\x7f-\xff]+:[^\x00-\x20/:@\x7f-\xff]+@)"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -69,7 +72,8 @@ def spans_in(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int,
         start, end = int(walls[k - 1]) + 1, int(walls[k])
         part = data[start:end].tobytes()
         for r, pattern in enumerate(patterns):
-            found += [(start + m.start(), r, start + m.end()) for m in pattern.finditer(part)
+            secret = "secret" if pattern.groupindex else 0
+            found += [(start + m.start(secret), r, start + m.end(secret)) for m in pattern.finditer(part)
                       if m.end(RULES[r].group) - m.start(RULES[r].group) >= RULES[r].least]
     row, points = -1, np.zeros(0, np.int64)
     for start, r, end in sorted(found):

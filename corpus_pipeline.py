@@ -33,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def hide_persons(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    return (pseudonyms.pseudonymize(docs, "corpus").withColumn("n_chars", F.length("text").cast("long"))
+    return (pseudonyms.pseudonymize(docs, pseudonyms.session_key()).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 
 

@@ -58,6 +58,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def make_file(spark: SparkSession, path: str) -> None:
     """An empty new file; raises if there is one."""
     fs, p = _fs(spark, path)

@@ -2,7 +2,7 @@
 
 * ``run_county_rollup_stream`` keeps the county table current: a streaming aggregation (update
   mode) holds one roll-up row per county in its state store, and every micro-batch replaces the
-  changed rows in a versioned table.
+  changed rows in a versioned table, which writes little more than these.
 * ``run_state_daily_reports`` counts reporting counties per state and day. A row is on time if it
   arrives before midnight UTC of its date plus 15 days; later rows go to a side table. Days are
   closed by the event-time watermark fourteen days after they end and emitted once.
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from tidystage.functions.dates import midnight_utc, strict_iso_date, utc_day
 from tidystage.operators.rollup import merge_rollups
 from tidystage.plans.county import UNKNOWN_COUNTY, attach_survey, roll_up_counties, standardize_survey
+from tidystage.session import cut_lineage, fresh_dir
 from tidystage.sinks.files import exists, list_files, make_dirs
 from tidystage.sources.tables import SCHEMAS
-from tidystage.streaming.versioned import VersionedTable, replace_by_key
+from tidystage.streaming.versioned import VersionedTable
 
 KEYS = ["county", "state"]
 ROLLUP_SCHEMA = ("county string, state string, cases bigint, deaths bigint, last_record_on date, fips bigint, "
@@ -64,12 +65,12 @@ def _run(writer) -> None:
 def run_county_rollup_stream(spark: SparkSession, deliveries: str, mask_use: DataFrame, work_dir: str,
                              files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Process every delivery available now, then return the current county table."""
-    table = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA)
+    table = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA, KEYS)
     deliveries_df = read_deliveries(spark, deliveries, SCHEMAS["county_daily"], files_per_batch, bytes_per_batch)
     rolled = roll_up_counties(deliveries_df, keep_first_date=True)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.commit(epoch, replace_by_key(KEYS, batch))
+        table.commit(epoch, batch)
 
     _run(rolled.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint")
          .foreachBatch(merge))
@@ -77,7 +78,7 @@ def run_county_rollup_stream(spark: SparkSession, deliveries: str, mask_use: Dat
 
 
 def current_county_table(spark: SparkSession, work_dir: str, mask_use: DataFrame) -> DataFrame:
-    stored = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA).read().drop("first_seen")
+    stored = VersionedTable(spark, f"{work_dir}/table", ROLLUP_SCHEMA, KEYS).read().drop("first_seen")
     return attach_survey(stored, standardize_survey(mask_use))
 
 
@@ -168,7 +169,7 @@ def upsert_county_table(spark: SparkSession, daily: DataFrame, mask_use: DataFra
     its rows may have arrived. ``days_per_commit``
     (default: all pending days) bounds a commit; ``stop_after`` stops after that many days.
     """
-    table = VersionedTable(spark, store_dir, ROLLUP_SCHEMA)
+    table = VersionedTable(spark, store_dir, ROLLUP_SCHEMA, KEYS)
     done = last_merged_delivery(spark, store_dir)
     days = delivery_days(daily)
     again = [d for d in days if int(d.strftime("%Y%m%d")) == done]
@@ -182,24 +183,24 @@ def upsert_county_table(spark: SparkSession, daily: DataFrame, mask_use: DataFra
         start = dt.datetime.combine(group[0], dt.time(), dt.timezone.utc)
         end = dt.datetime.combine(group[-1], dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
         delivery = daily.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        delta = roll_up_counties(delivery, keep_first_date=True)
+        delta = cut_lineage(roll_up_counties(delivery, keep_first_date=True))
+        changed = table.read().join(delta.select(*KEYS), KEYS, "left_semi")
         version = max(int(group[-1].strftime("%Y%m%d")) * COMMITS_PER_DAY, (table.latest() or 0) + 1)
-        table.commit(version, lambda stored, d=delta: merge_rollups(
-            stored, d, KEYS, ["cases", "deaths", "last_record_on"], {"fips": "first_seen"}, ["first_seen"]))
+        table.commit(version, merge_rollups(
+            changed, delta, KEYS, ["cases", "deaths", "last_record_on"], {"fips": "first_seen"}, ["first_seen"]))
     stored = table.read().drop("first_seen")
     return attach_survey(stored, standardize_survey(mask_use))
 
 
 def last_merged_delivery(spark: SparkSession, store_dir: str) -> int | None:
     """The last delivery day in the stored table, as the number yyyyMMdd."""
-    latest = VersionedTable(spark, store_dir, ROLLUP_SCHEMA).latest()
+    latest = VersionedTable(spark, store_dir, ROLLUP_SCHEMA, KEYS).latest()
     return latest and latest // COMMITS_PER_DAY
 
 
 def county_table_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The county table maintained by merging each delivery day into a fresh stored table."""
     from tidystage.plans.county import read_inputs
-    from tidystage.session import fresh_dir
     daily, masks = read_inputs(spark, root)
     return upsert_county_table(spark, daily, masks, fresh_dir(spark, "county-upsert"))
 

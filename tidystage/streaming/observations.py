@@ -31,7 +31,7 @@ def _parse(chosen: DataFrame) -> DataFrame:
 def run_observation_stream(spark: SparkSession, deliveries: str, work_dir: str,
                            files_per_batch: int | None = None, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Process every landed response available now; returns the current observations table."""
-    table = VersionedTable(spark, f"{work_dir}/table", OBSERVATIONS_SCHEMA)
+    table = VersionedTable(spark, f"{work_dir}/table", OBSERVATIONS_SCHEMA, ["series_id"])
     responses = read_deliveries(spark, deliveries, SCHEMAS["api_responses"], files_per_batch, bytes_per_batch)
     obs = responses.where(F.col("endpoint") == payloads.OBSERVATIONS)
     ok = payloads.usable(F.lit(payloads.OBSERVATIONS))
@@ -46,9 +46,7 @@ def run_observation_stream(spark: SparkSession, deliveries: str, work_dir: str,
               .select("series_id", "_c.request_id", "_c.body"))
 
     def replace(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select("series_id")
-        fresh = _parse(batch)
-        table.commit(epoch, lambda stored: stored.join(changed, "series_id", "left_anti").unionByName(fresh))
+        table.commit(epoch, _parse(batch), touched=batch)
 
     _run(latest.writeStream.outputMode("update").option("checkpointLocation", f"{work_dir}/checkpoint")
          .foreachBatch(replace))

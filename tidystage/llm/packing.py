@@ -48,7 +48,7 @@ class WordEncoder:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = set().union(*split).difference(self.known)
-        model, letters = self.tokenizer.model, [word for word in new if word.isalpha() and not _stays_whole(word)]
+        model, letters = self.tokenizer.model, [word for word in new if word.isalpha() and (word.isascii() or not _stays_whole(word))]
         for word in letters:  # one token run each, so the model can take them straight
             symbols = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
             self.known[word] = array("I", [t.id for t in model.tokenize(symbols)]).tobytes()

@@ -1,10 +1,13 @@
-"""Toxicity from two word-pair models, one of toxic and one of ordinary documents.
-
-Each class has a Kneser-Ney model: a word's probability after its predecessor comes from the
-pair's count less a discount; what the discount frees goes to the word's own count in that class,
-and this backs off to the number of different words that it follows in both classes together. Rare
-expressions are so judged alike by both models. A document's evidence is the difference of
-its log-likelihoods per word, turned into a score by a logistic curve fitted to the labelled rows.
+"""Toxicity from two models of words and word pairs, one of toxic and one of ordinary documents.
+
+Both models are smoothed as Kneser and Ney do: each class's count of an expression is discounted, and
+what the discount frees is handed out by a backoff that both classes share. A pair backs off to its second word,
+a word to the classes' shares of all texts. The discount is as large as chance may make a count of that size
+(``SURE`` standard errors), so every word and pair of every labelled text counts, and rare ones
+move a score only if they side clearly with one class. Where the discount takes all that sets a class apart,
+an expression is judged by its backoff alone and needs no place in the model. A document's evidence is the
+difference of its log-likelihoods per word, turned into a score by a logistic curve fitted to
+the labelled rows.
 """
 
 from __future__ import annotations
@@ -13,31 +16,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.texts import LOWER, IdFilter, SpanHashes, read_documents, text_slices, word_bounds
 from tidystage.session import cut_lineage
 
-#: Words and word pairs that the models know; the most frequent ones, counted over all labelled rows.
-WORDS, PAIRS = 1 << 13, 1 << 19
-#: Rarer words and pairs are not kept themselves; what one text repeats counts once.
-LEAST_TEXTS, LEAST_PAIR_TEXTS = 8, 100
-DISCOUNT = 0.75
-#: Further weight, in texts, of what both classes share, and words by which every text counts as longer.
-SHARED, LONGER = 0.25, 30
-#: Words are told apart by their first bytes only, so that the forms of one word count together.
-STEM = 5
+#: Standard errors by which a class's count must differ from its backoff.
+SURE = 3.0
+#: Words by which every text counts as longer.
+LONGER = 30
+#: Expressions (16 bytes each) that are sent to every task; larger models are joined by a shuffle.
+BROADCAST_EXPRESSIONS = 4_000_000
+#: Words of one step of counting, which bounds a task's memory.
+STEP_WORDS = 1 << 20
+#: A word's code has this many bits; a pair's has the first word's code, plus one, above the second's.
+WORD_BITS = 31
 #: Letters, digits and the bytes of other scripts make words.
 _INSIDE = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 
 
 def word_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 31-bit hash of each lower-cased word's stem, and each row's first word."""
+    """A hash of each lower-cased word, and each row's first word."""
     data = LOWER[data]
     starts, ends, firsts = word_bounds(data, offsets, _INSIDE)
-    return (SpanHashes(data).of(starts, np.minimum(ends, starts + STEM)) >> np.uint64(33)).astype(np.int32), firsts
+    return (SpanHashes(data).of(starts, ends) >> np.uint64(64 - WORD_BITS)).astype(np.int64), firsts
+
+
+def expressions(codes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all words and of all pairs of neighbours, and the row of each."""
+    row = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    same = row[1:] == row[:-1]
+    pairs = (codes[:-1] + 1 << WORD_BITS) + codes[1:]
+    return np.r_[codes, pairs[same]], np.r_[row, row[1:][same]]
 
 
 def _coded(docs: DataFrame) -> DataFrame:
@@ -45,119 +56,106 @@ def _coded(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
                 codes, firsts = word_codes(data, offsets)
-                words = pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(codes))
+                words = pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(codes.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([rows.column("toxic"), words], ["toxic", "words"])
     return docs.select("toxic", "text").mapInArrow(code, "toxic int, words array<int>")
 
 
-def _counts(coded: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
-    """Texts of each class that hold a word, or a pair of places in ``vocabulary``."""
+def _counts(coded: DataFrame) -> DataFrame:
+    """Texts that hold an expression (``n``), and toxic ones among them (``n1``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("words")
-            sizes = np.diff(lists.offsets.to_numpy())
-            grams = lists.flatten().to_numpy().astype(np.int64)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            if vocabulary is not None:
-                grams, keep = pair_codes(places(grams, vocabulary), np.r_[0, np.cumsum(sizes)])
-                grams, row = grams[keep], row[1:][keep]
-            held = np.unique(grams * (1 << 24) + row)  # batches have fewer rows than that
-            kinds, at = np.unique(held >> 24, return_inverse=True)
-            n = np.bincount(at * 2 + batch.column("toxic").to_numpy()[held & ((1 << 24) - 1)], minlength=2 * len(kinds)).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(n[:, 0]), pa.array(n[:, 1])], ["gram", "n0", "n1"])
-    return (coded.mapInArrow(count, "gram long, n0 long, n1 long").groupBy("gram")
-            .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
-
-
-def places(codes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Each word's place in the sorted vocabulary, or its length for an unknown word."""
-    if not len(vocabulary):
-        return np.zeros(len(codes), np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, codes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == codes, at, len(vocabulary))
-
-
-def pair_codes(at: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One number for each pair of neighbours, and whether both stand in the same row."""
-    inner = firsts[(firsts > 0) & (firsts < len(at))]
-    same = np.ones(max(0, len(at) - 1), bool)
-    same[inner - 1] = False
-    return at[:-1] * (WORDS + 1) + at[1:], same
-
-
-class Model:
-    """Log-ratios of the two Kneser-Ney models: for known pairs, after a known word, and for a word alone."""
-
-    def __init__(self, vocabulary: np.ndarray, texts: np.ndarray, seen: np.ndarray, followed: np.ndarray,
-                 pairs: np.ndarray, counts: np.ndarray):
-        """``texts`` (texts of each class with a word), ``seen`` (texts of each class with a pair that it
-        begins) and ``followed`` (different words before it, in both classes) have a row for each word
-        and one for all others."""
-        share = texts.sum(axis=0) / max(texts.sum(), 1)
-        spread = (followed + 1) / np.maximum(texts.sum(axis=1), followed + 1)
-        first, second = pairs // (WORDS + 1), pairs % (WORDS + 1)
-        logs, lows, backs = [], [], []
-        for c in (0, 1):
-            alone = np.maximum(texts[:, c] - DISCOUNT, 0) + (DISCOUNT + SHARED * spread) * share[c] + 1e-9
-            alone /= alone.sum()
-            kept = np.maximum(counts[c] - DISCOUNT, 0) / (seen[:, c] + 1)[first]
-            rest = np.maximum(1 - np.bincount(first, kept, len(seen)), 1e-6)
-            logs.append(np.log(kept + rest[first] * alone[second]))
-            lows.append(np.log(alone))
-            backs.append(np.log(rest))
-        self.vocabulary, self.pairs = vocabulary, pairs
-        self.known, self.low, self.back = logs[1] - logs[0], lows[1] - lows[0], backs[1] - backs[0]
-
-    def evidence(self, codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-        """Each row's mean log-ratio per word; 0 without words."""
-        at = places(codes, self.vocabulary)
-        ratio = self.low[at]
-        pairs, same = pair_codes(at, firsts)
-        if len(pairs) and len(self.pairs):
-            k = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
-            after = np.where(self.pairs[k] == pairs, self.known[k], ratio[1:] + self.back[at[:-1]])
-            ratio[1:] = np.where(same, after, ratio[1:])
-        sums = np.r_[0, np.cumsum(ratio)]
-        return (sums[firsts[1:]] - sums[firsts[:-1]]) / (np.diff(firsts) + LONGER)
-
-
-def train(docs: DataFrame) -> Model:
-    """Fit both models to every row of ``docs`` (text, toxic 0 or 1); rows with a null label are left out."""
+            lists, toxic = batch.column("words"), batch.column("toxic").to_numpy()
+            words, firsts = lists.flatten().to_numpy().astype(np.int64), np.r_[0, np.cumsum(np.diff(lists.offsets.to_numpy()))]
+            first = 0
+            while first < len(toxic):
+                last = max(first + 1, int(np.searchsorted(firsts, firsts[first] + STEP_WORDS, "right")) - 1)
+                codes, row = expressions(words[firsts[first]:firsts[last]], firsts[first:last + 1] - firsts[first])
+                kinds, at = np.unique(codes, return_inverse=True)
+                held = np.unique(at * (last - first) + row)
+                at, of_toxic = held // (last - first), toxic[first + held % (last - first)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(kinds), pa.array(np.bincount(at, minlength=len(kinds))),
+                     pa.array(np.bincount(at, of_toxic, len(kinds)).astype(np.int64))], ["code", "n", "n1"])
+                first = last
+    return (coded.mapInArrow(count, "code long, n long, n1 long").groupBy("code")
+            .agg(F.sum("n").alias("n"), F.sum("n1").alias("n1")))
+
+
+def _smoothed(counts: DataFrame, backoff: Column) -> DataFrame:
+    """``code`` and toxic ``share`` of expressions whose discounted counts still differ from their ``backoff`` share."""
+    expected = F.col("n") * F.col("_backoff")
+    beyond = F.abs(F.col("n1") - expected) - SURE * F.sqrt(expected * (1 - F.col("_backoff")) + 1)
+    count = expected + F.signum(F.col("n1") - expected) * F.col("_beyond")
+    return (counts.withColumn("_backoff", backoff).withColumn("_beyond", beyond).where("_beyond > 0")
+            .select("code", "_backoff", ((count + F.col("_backoff") / 2) / (F.col("n") + 0.5)).alias("share")))
+
+
+def train(docs: DataFrame) -> DataFrame:
+    """Fit both models to every row of ``docs`` (text, toxic 0 or 1); rows with a null label are left out.
+
+    Returns ``code`` and ``ratio``: what an expression adds to the log-ratio of the two models, beyond what its
+    backoff says. Expressions left out add nothing. With labels of one class only, none is left.
+    """
     coded = cut_lineage(_coded(docs.where("toxic IS NOT NULL")))
-    total = F.col("n0") + F.col("n1")
-    frequent = lambda counts, n, least: (counts.where(total >= least).orderBy(total.desc(), "gram").limit(n).toPandas()
-                                  .sort_values("gram"))
-    words = frequent(_counts(coded), WORDS, LEAST_TEXTS)
-    vocabulary = words["gram"].to_numpy(np.int64)
-    counts = _counts(coded, vocabulary).persist(StorageLevel.DISK_ONLY)
-
-    def by_word(place, *sums: str) -> np.ndarray:
-        table = np.zeros((len(vocabulary) + 1, len(sums)))
-        found = counts.groupBy(place.alias("w")).agg(*[F.sum(x).alias(str(i)) for i, x in enumerate(sums)]).toPandas()
-        table[found["w"].to_numpy(np.int64)] = found.drop(columns="w").to_numpy()
-        return table
-
-    pairs = frequent(counts, PAIRS, LEAST_PAIR_TEXTS)
-    model = Model(vocabulary, np.r_[words[["n0", "n1"]].to_numpy(np.float64), [[0.0, 0.0]]],
-                  by_word(F.floor(F.col("gram") / (WORDS + 1)), "n0", "n1"),
-                  by_word(F.col("gram") % (WORDS + 1), F.lit(1))[:, 0],
-                  pairs["gram"].to_numpy(np.int64), pairs[["n0", "n1"]].to_numpy(np.float64).T)
-    counts.unpersist()
-    return model
-
-
-def evidence(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id`` and ``evidence`` of every row's whole text; null and empty texts have 0."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    toxic = coded.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < toxic < 1:
+        return docs.sparkSession.createDataFrame([], "code long, ratio double")
+    odds = lambda share: F.ln(F.col(share) / (1 - F.col(share)))
+    is_word = F.col("code") < 1 << WORD_BITS
+    counts = cut_lineage(_counts(coded).where(F.col("n") > SURE))  # the discount takes all of smaller counts
+    words = cut_lineage(_smoothed(counts.where(is_word), F.lit(toxic)))
+    small = words.count() <= BROADCAST_EXPRESSIONS
+    seconds = words.select(F.col("code").alias("_word"), F.col("share").alias("_share"))
+    pairs = (counts.where(~is_word).withColumn("_word", F.col("code").bitwiseAND((1 << WORD_BITS) - 1))
+             .join(F.broadcast(seconds) if small else seconds, "_word", "left"))
+    pairs = _smoothed(pairs, F.coalesce("_share", F.lit(toxic)))
+    return cut_lineage(words.union(pairs).select("code", (odds("share") - odds("_backoff")).alias("ratio")))
+
+
+def evidence(docs: DataFrame, model: DataFrame, broadcast: int = BROADCAST_EXPRESSIONS) -> DataFrame:
+    """``doc_id`` and ``evidence`` (mean log-ratio per word) of every row's whole text; null and empty texts have 0.
+
+    A model of up to ``broadcast`` expressions is sent to every task. A larger one is joined with the
+    expressions of all texts, which gives the same evidence.
+    """
+    if model.count() > broadcast:
+        return _joined_evidence(docs, model)
+    table = model.orderBy("code").toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast((table["code"].to_numpy(np.int64), table["ratio"].to_numpy(np.float64)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, ratios = shared.value
         for batch in batches:
             for rows, data, offsets in text_slices(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(shared.value.evidence(*word_codes(data, offsets)))], ["doc_id", "evidence"])
+                words, firsts = word_codes(data, offsets)
+                sums = np.zeros(rows.num_rows)
+                if len(known):
+                    codes, row = expressions(words, firsts)
+                    at = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+                    sums += np.bincount(row, np.where(known[at] == codes, ratios[at], 0.0), len(sums))
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(sums / (np.diff(firsts) + LONGER))],
+                                                 ["doc_id", "evidence"])
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, evidence double")
 
 
+def _joined_evidence(docs: DataFrame, model: DataFrame) -> DataFrame:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_slices(batch):
+                words, firsts = word_codes(data, offsets)
+                codes, row = expressions(words, firsts)
+                every = np.arange(rows.num_rows)
+                row, codes = np.r_[every, row], np.r_[np.full(len(every), -1), codes]  # keeps rows without words
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id").take(pa.array(row)), rows.column("row").take(pa.array(row)), pa.array(codes),
+                     pa.array(1 / (np.diff(firsts) + LONGER)[row])], ["doc_id", "row", "code", "weight"])
+    rows = cut_lineage(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+                       .mapInArrow(weigh, "doc_id long, row long, code long, weight double"))
+    return (rows.join(model.hint("merge"), "code", "left").groupBy("row", "doc_id")
+            .agg(F.sum(F.coalesce("ratio", F.lit(0.0)) * F.col("weight")).alias("evidence")).drop("row"))
+
+
 def fit_curve(labelled: DataFrame) -> tuple[float, float]:
     """Slope and offset of the logistic curve from ``evidence`` to ``toxic``, from counts in narrow steps."""
     step = F.round(F.least(F.greatest("evidence", F.lit(-4.0)), F.lit(4.0)), 3)

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,3 +45,33 @@ def test_selected_documents_have_the_target_shares(spark):
         own = given.groupby(m, dropna=False)["size"].sum() / given["size"].sum()
         reached = taken.groupby(m, dropna=False)["size"].sum() / taken["size"].sum()
         assert (abs(reached - own ** 0.8 / (own ** 0.8).sum()) < 0.01).all(), m
+
+
+def test_given_targets_equal_plain_fitting(spark):
+    rng = random.Random(9)
+    cells = [(a, b, c, rng.randint(100, 9000)) for a in ("web", "books", "code", None) for b in ("en", "de") for c in ("prose", "data")]
+    given = {"source": {"books": 0.4, None: 0.1}, "lang": {"en": 0.5, "de": 0.5}}
+    got = rake(spark.createDataFrame(cells, "source string, lang string, topic string, tokens long"), 0.8, given).collect()
+    total = sum(c[3] for c in cells)
+    wanted = []
+    for m in range(3):
+        own = {v: (sum(c[3] for c in cells if c[m] == v) / total) ** 0.8 for v in {c[m] for c in cells}}
+        named = given.get(("source", "lang", "topic")[m], {})
+        others = sum(s for v, s in own.items() if v not in named) or 1
+        wanted.append({v: named.get(v, s * (1 - sum(named.values())) / others) for v, s in own.items()})
+    weights = {c: 1.0 for c in cells}
+    for _ in range(200):
+        for m in range(3):
+            now = {v: sum(w * c[3] for c, w in weights.items() if c[m] == v) / total for v in wanted[m]}
+            weights = {c: w * wanted[m][c[m]] / now[c[m]] for c, w in weights.items()}
+    assert len(got) == len(cells)
+    for r in got:
+        assert r.weight == pytest.approx(weights[(r.source, r.lang, r.topic, r.tokens)], rel=0.01)
+
+
+@pytest.mark.parametrize("shares", [{"web": 0.7, "books": 0.7}, {"web": 0.5, "radio": 0.1}, {"web": 0.5, "books": 0.4}, {"web": -0.1}])
+def test_targets_that_cannot_be_met(spark, shares):
+    cells = spark.createDataFrame([("web", "en", "prose", 5), ("books", "en", "prose", 5)],
+                                  "source string, lang string, topic string, tokens long")
+    with pytest.raises(ValueError, match="target shares of"):
+        rake(cells, targets={"source": shares})

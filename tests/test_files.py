@@ -54,6 +54,18 @@ def test_dbf_scan_reads_many_files(spark):
     assert got == [("raw/a_canopy.dbf", 0, 3, 4), ("raw/b_canopy.dbf", 0, 1, 1)]
 
 
+@pytest.mark.parametrize("range_bytes", [27, 400, 5000])
+def test_dbf_scan_of_large_tables_in_ranges(spark, tmp_path, range_bytes):
+    tables = {"a": ([(i, i * 7, "x", "20200101", "T") for i in range(40)], {0, 3, 4, 20, 39}),
+              "b": ([(1, 1, "z", "20200101", "T")], ()), "none": ([], ())}
+    want = []
+    for name, (rows, deleted) in tables.items():
+        (tmp_path / f"{name}.dbf").write_bytes(_dbf(rows, deleted))
+        want += [(f"{name}.dbf", i, *r[:2]) for i, r in enumerate(r for j, r in enumerate(rows) if j not in deleted)]
+    got = dbf_scan(spark, str(tmp_path), StructType.fromDDL("VALUE bigint, COUNT bigint"), range_bytes=range_bytes)
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+
+
 def _hand_xlsx():
     # A workbook assembled by hand: shared strings, a sparse row, a date-formatted number.
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

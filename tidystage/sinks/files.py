@@ -92,10 +92,15 @@ def write_chunks_atomically(path: str, chunks: Iterable[bytes]) -> None:
     filesystem.move(tmp, inner)
 
 
-def read_bytes(path: str) -> bytes:
+def open_input(path: str):
+    """A file opened for reads at any position, from an executor."""
     from pyarrow import fs as pafs
     filesystem, inner = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
     if inner.startswith("file:"):
         inner = inner[len("file:"):]
-    with filesystem.open_input_stream(inner) as f:
+    return filesystem.open_input_file(inner)
+
+
+def read_bytes(path: str) -> bytes:
+    with open_input(path) as f:
         return f.read()

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
-from tidystage.llm.shingles import confirmed_links, may_be_close, parity_sketches, set_codes, shingle_sets
+from tidystage.llm.shingles import (confirmed_links, may_be_close, parity_sketches, set_codes, shingle_sets, spokes,
+                                   still_apart)
 from tidystage.llm.texts import mix, read_documents, text_slices
 from tidystage.session import cut_lineage
 
@@ -100,9 +101,9 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links. Rows with equal sets are compared
     once for all; sketches rule out most pairs that are too different. Of the rows that share a subset,
-    all are first compared with one of them; then those still apart are compared with each other. Null,
-    empty and blank texts have no shingles and stay alone. Subsets tell unlike sets apart from about
-    70 %; further down, more and more pairs are compared.
+    all are first compared with one of them, then those still apart with the one that shares most subsets,
+    and what is left with each other. Null, empty and blank texts have no shingles and stay alone.
+    Subsets tell unlike sets apart from about 70 %; further down, more and more pairs are compared.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
 
@@ -141,12 +142,10 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         return confirmed_links(rows, firsts, _close(pairs, sketches, percent), words, percent)
 
     links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
-    roots = components(links)
-    placed = cut_lineage(members.join(roots.withColumnRenamed("node", "code"), "code", "left").select(
-        "subset", "code", F.coalesce("root", "code").alias("root")))
-    split = placed.groupBy("subset").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = cut_lineage(placed.join(split.select("subset"), "subset").join(
-        one_each.select("code", "n", "short"), "code").select("subset", "code", "root", "n", "short"))
+    apart = cut_lineage(still_apart(members, links, "subset"))
+    links = links.union(linked(spokes(apart, "subset")))
+    apart = cut_lineage(still_apart(apart, links, "subset").join(one_each.select("code", "n", "short"), "code")
+                        .select("subset", "code", "root", "n", "short"))
     rivals = apart.toDF("subset", "b", "other", "m", "other_short")
     pairs = (apart.join(rivals.hint("merge"), "subset").where("root < other").where(may_be_close(percent, SKETCH_BITS))
              .select(F.col("code").alias("a"), "b").distinct())

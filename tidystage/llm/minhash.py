@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
 from tidystage.llm.shingles import (HASH_BITS, confirmed_links, may_be_close, parity_sketches, set_codes,
-                                   shingle_sets)
+                                   shingle_sets, spokes, still_apart)
 from tidystage.llm.texts import mix, read_documents, text_slices
 from tidystage.session import cut_lineage
 
@@ -92,9 +92,9 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
 
     Rows whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more are
     linked; ``component_id`` is the smallest id reachable by links, and its rows are kept. Equal sets
-    are compared once for all. In a band, all sets are first compared with two of them, and only those
-    still apart with each other. Null, empty and blank texts have no shingles, stay alone and are kept.
-    Repeated rows get equal results. A row without an id is linked with nothing and kept. Bands are for
+    are compared once for all. In a band, all sets are first compared with the one that shares most
+    bands, and only those still apart with each other. Null, empty and blank texts have no shingles,
+    stay alone and are kept. Repeated rows get equal results. A row without an id is linked with nothing and kept. Bands are for
     similarities of 80 % and more; below that, links are missed more and more often.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
@@ -121,8 +121,8 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     filled = described.where("size > 0 AND id IS NOT NULL")
     firsts = cut_lineage(filled.groupBy("code").agg(F.min("id").alias("first")))
     banded = filled.select(F.explode("bands").alias("band"), "code")
-    leads = banded.groupBy("band").agg(F.min("code").alias("lead"), F.max("code").alias("last")).where("lead < last")
-    members = cut_lineage(banded.join(leads, "band"))
+    shared = banded.groupBy("band").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high")
+    members = cut_lineage(banded.join(shared.select("band"), "band").distinct())
     wanted = firsts.join(members.select("code").distinct(), "code", "left_semi").select("code", F.col("first").alias("id"))
     sketches = cut_lineage(filled.join(wanted, ["code", "id"]).select("code", F.col("size").alias("n"), "sketch", "short")
                            .dropDuplicates(["code"]))
@@ -135,13 +135,8 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                  .where(estimated_jaccard(equal, REGISTERS, F.col("m").cast("double"), F.col("n").cast("double")) >= least))
         return confirmed_links(rows, firsts, close.select("a", "b"), words, percent)
 
-    spokes = members.select(F.explode(F.array("lead", "last")).alias("hub"), "code").where("hub <> code")
-    links = linked(spokes.select(F.least("hub", "code").alias("a"), F.greatest("hub", "code").alias("b")).distinct())
-    placed = cut_lineage(members.select("band", "code").distinct()
-                         .join(components(links).withColumnRenamed("node", "code"), "code", "left")
-                         .select("band", "code", F.coalesce("root", "code").alias("root")))
-    split = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    apart = cut_lineage(placed.join(split.select("band"), "band").join(sketches, "code").select("band", "code", "root", "n", "short"))
+    links = linked(spokes(members, "band"))
+    apart = cut_lineage(still_apart(members, links, "band").join(sketches, "code").select("band", "code", "root", "n", "short"))
     rivals = apart.toDF("band", "b", "other", "m", "other_short")
     pairs = (apart.join(rivals.hint("merge"), "band").where("root < other").where(may_be_close(percent, PARITY_BITS))
              .select(F.col("code").alias("a"), "b").distinct())

@@ -60,6 +60,32 @@ def may_be_close(percent: int, bits: int) -> Column:
             & (differing * (100 + percent) <= (F.col("n") + F.col("m")) * (100 - percent)))
 
 
+def hubs(members: DataFrame, group: str) -> DataFrame:
+    """For each ``group`` that ``members`` name, the ``code`` found in most groups, as ``hub``.
+
+    Near copies of one text differ from it less than from each other. The text itself, or the copy with
+    the fewest changes, shares most groups, so a comparison with it ties together what any other would.
+    """
+    times = members.groupBy("code").agg(F.count(F.lit(1)).alias("times"))
+    return members.join(times, "code").groupBy(group).agg(F.max(F.struct("times", "code")).alias("most")).select(
+        group, F.col("most.code").alias("hub"))
+
+
+def spokes(members: DataFrame, group: str) -> DataFrame:
+    """The distinct pairs (a, b) of each group's hub and its other codes."""
+    return (members.join(hubs(members, group), group).where("hub <> code")
+            .select(F.least("hub", "code").alias("a"), F.greatest("hub", "code").alias("b")).distinct())
+
+
+def still_apart(members: DataFrame, links: DataFrame, group: str) -> DataFrame:
+    """(group, code, root) of the groups whose codes ``links`` don't all tie together."""
+    placed = cut_lineage(members.select(group, "code")
+                         .join(components(links).withColumnRenamed("node", "code"), "code", "left")
+                         .select(group, "code", F.coalesce("root", "code").alias("root")))
+    split = placed.groupBy(group).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return placed.join(split.select(group), group)
+
+
 def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set codes whose whole sets are similar enough, tying together all that ``pairs`` can tie.
 

@@ -22,7 +22,7 @@ from tidystage.functions.titles import (EMPLOYMENT_EXCLUDED, EMPLOYMENT_PREFIXES
 from tidystage.operators.quality import guard, problems
 from tidystage.operators.reshape import pivot_cells, title_filter
 from tidystage.operators.sampling import deal_groups, draw_with_replacement, pool_problems
-from tidystage.session import cut_lineage, fresh_dir
+from tidystage.session import cut_lineage, fresh_dir, spread
 from tidystage.sources import payloads
 from tidystage.sources.fetch import (HttpTransport, Pace, fetch_and_land, fetch_searches, latest_responses,
                                      series_requests)
@@ -201,7 +201,8 @@ def align(catalog: DataFrame, responses: DataFrame, stored: DataFrame | None = N
     """``(panels, pool)``: aligned rows of every complete panel, and the panels that exist.
 
     A panel exists when all three of its series have a usable response; its rows are the dates
-    present in all three series. The three joins are equi-joins on ``(series_id, date)``. ``stored`` is the
+    present in all three series. The three joins are equi-joins on ``(series_id, date)``; merge hints keep
+    observations, which pack into few bytes, from being sent whole to every task. ``stored`` is the
     observations table if it was written before, so that no response is parsed again.
     """
     rows = complete_rows(catalog)
@@ -211,9 +212,9 @@ def align(catalog: DataFrame, responses: DataFrame, stored: DataFrame | None = N
             .join(have.withColumnRenamed("series_id", "_f"), "_f", "left_semi")
             .join(have.withColumnRenamed("series_id", "_m"), "_m", "left_semi"))
     g = obs.select(F.col("series_id").alias("panel_id"), "date", F.col("value").alias("gdp"))
-    f = obs.select(F.col("series_id").alias("_f"), "date", F.col("value").alias("females"))
-    m = obs.select(F.col("series_id").alias("_m"), "date", F.col("value").alias("males"))
-    panels = (pool.join(g, "panel_id").join(f, ["_f", "date"]).join(m, ["_m", "date"])
+    f = spread(obs.select(F.col("series_id").alias("_f"), "date", F.col("value").alias("females")), "_f", "date")
+    m = spread(obs.select(F.col("series_id").alias("_m"), "date", F.col("value").alias("males")), "_m", "date")
+    panels = (pool.join(g.hint("merge"), "panel_id").join(f.hint("merge"), ["_f", "date"]).join(m.hint("merge"), ["_m", "date"])
               .select("panel_id", "country", "date", "gdp", "females", "males"))
     return panels, pool.select("panel_id", "country")
 

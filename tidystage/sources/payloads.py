@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidystage.functions.dates import strict_iso_date
 from tidystage.operators.quality import guard, problems
+from tidystage.session import spread
 
 TAGS = "tags"
 SEARCH = "tags/series"
@@ -100,7 +101,7 @@ def observation_responses(responses: DataFrame) -> DataFrame:
 def chosen_observation_responses(responses: DataFrame) -> DataFrame:
     """Per series, the usable observation response with the latest ``fetched_at``
     (ties: greatest ``request_id``), as ``(series_id, request_id, body)``."""
-    obs = observation_responses(responses).where(usable(F.lit(OBSERVATIONS)))
+    obs = spread(observation_responses(responses).where(usable(F.lit(OBSERVATIONS))), "series_id")
     pick = F.max_by(F.struct("request_id", "body"), F.struct("fetched_at", "request_id"))
     return obs.groupBy("series_id").agg(pick.alias("_c")).select("series_id", "_c.request_id", "_c.body")
 

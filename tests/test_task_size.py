@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.plans import panel
+from tidystage.plans.store import finished_datasets
 from tidystage.sources import payloads
-from tidystage.sources.tables import SCHEMAS
+from tidystage.sources.tables import SCHEMAS, read_table
 
 SERIES = 40
 
@@ -45,3 +46,8 @@ def test_responses_are_parsed_by_several_tasks(spark):
 
 def test_panels_are_joined_in_parts(spark, sf0001, capsys):
     assert not sends_observations(panel.aligned_panels(spark, sf0001), capsys)
+
+
+def test_store_builds_panels_in_parts(spark, sf0001, capsys):
+    tables = {name: read_table(spark, sf0001, name) for name in SCHEMAS}
+    assert not sends_observations(finished_datasets(tables)["panels"].build(), capsys)

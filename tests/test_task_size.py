@@ -51,3 +51,11 @@ def test_panels_are_joined_in_parts(spark, sf0001, capsys):
 def test_store_builds_panels_in_parts(spark, sf0001, capsys):
     tables = {name: read_table(spark, sf0001, name) for name in SCHEMAS}
     assert not sends_observations(finished_datasets(tables)["panels"].build(), capsys)
+
+
+def test_growth_is_computed_by_several_tasks(spark):
+    rows = [(f"p{i}", "x", dt.date(2020, 1, d), 1.0 + d, 2.0, 3.0) for i in range(SERIES) for d in (1, 2)]
+    panels = spark.createDataFrame(rows, "panel_id string, country string, date date, gdp double, females double, males double")
+    found = panel.panel_growth_of(panels)
+    assert found.where("previous_date IS NOT NULL AND gdp_pct_change = 50").count() == SERIES
+    assert tasks(found.where("previous_date IS NOT NULL")) > 1

@@ -640,8 +640,8 @@ def panel_growth_of(panels: DataFrame) -> DataFrame:
         prev = F.lag(c).over(w)
         return F.when(prev != 0, (F.col(c) - prev) / F.abs(prev) * 100.0).alias(f"{c}_pct_change")
 
-    return panels.select("panel_id", "country", "date", F.lag("date").over(w).alias("previous_date"),
-                         pct("gdp"), pct("females"), pct("males"))
+    return spread(panels, "panel_id").select("panel_id", "country", "date", F.lag("date").over(w).alias("previous_date"),
+                                             pct("gdp"), pct("females"), pct("males"))
 
 
 def panel_growth(spark: SparkSession, root: str) -> DataFrame:

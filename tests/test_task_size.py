@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystage.plans import panel
+from tidystage.plans import county, panel
 from tidystage.plans.store import finished_datasets
 from tidystage.sources import payloads
 from tidystage.sources.tables import SCHEMAS, read_table
@@ -59,3 +59,10 @@ def test_growth_is_computed_by_several_tasks(spark):
     found = panel.panel_growth_of(panels)
     assert found.where("previous_date IS NOT NULL AND gdp_pct_change = 50").count() == SERIES
     assert tasks(found.where("previous_date IS NOT NULL")) > 1
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark, sf0001, capsys):
+    capsys.readouterr()
+    county.daily_repeats(spark, sf0001).explain()
+    before = capsys.readouterr().out.split("Exchange", 1)[1]
+    assert "Scan" in before and "Aggregate" not in before

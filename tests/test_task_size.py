@@ -9,7 +9,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidystage.plans import county, panel
+from tidystage.plans import county, panel, vintage
 from tidystage.plans.store import finished_datasets
 from tidystage.sources import payloads
 from tidystage.sources.tables import SCHEMAS, read_table
@@ -66,3 +66,9 @@ def test_repeated_rows_are_counted_after_the_shuffle(spark, sf0001, capsys):
     county.daily_repeats(spark, sf0001).explain()
     before = capsys.readouterr().out.split("Exchange", 1)[1]
     assert "Scan" in before and "Aggregate" not in before
+
+
+def test_revisions_are_found_by_several_tasks(spark):
+    found = vintage.revisions(responses(spark))
+    assert {(r.change, r.old_value, r.new_value) for r in found.collect()} == {("revised", 11.0, 12.0)}
+    assert found.count() == SERIES and tasks(found) > 1

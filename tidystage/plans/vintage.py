@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidystage.functions.dates import strict_iso_date
 from tidystage.plans.panel import _usable_sql
+from tidystage.session import spread
 from tidystage.sources import payloads
 from tidystage.sources.tables import read_table
 
@@ -24,12 +25,13 @@ def revisions(responses: DataFrame) -> DataFrame:
         "series_id", "request_id", F.row_number().over(by_time).alias("n"), fetch.alias("fetch"),
         F.lead(fetch).over(by_time).alias("next_fetch"))
     record = f"struct<observations: array<struct<{payloads.OBSERVATION_RECORD}>>>"
-    values = (usable.select("series_id", "request_id", F.explode(F.from_json("body", record).observations).alias("o"))
+    values = (spread(usable, "series_id", "request_id")
+              .select("series_id", "request_id", F.explode(F.from_json("body", record).observations).alias("o"))
               .select("series_id", "request_id", strict_iso_date(F.col("o.date")).alias("date"),
                       payloads.parse_value(F.col("o.value")).alias("value"))
               .groupBy("series_id", "request_id", "date").agg(F.max("value").alias("value")))
     by_date = Window.partitionBy("series_id", "date").orderBy("n")
-    placed = values.join(fetches, ["series_id", "request_id"]).select(
+    placed = spread(values.join(fetches, ["series_id", "request_id"]), "series_id", "date").select(
         "*", F.lag("n").over(by_date).alias("before"), F.lag("value").over(by_date).alias("old"),
         F.lead("n").over(by_date).alias("after"))
     none = F.lit(None).cast("double")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidystage.plans import county, panel, vintage
 from tidystage.plans.store import finished_datasets
-from tidystage.sources import payloads
+from tidystage.sources import payloads, staging
 from tidystage.sources.tables import SCHEMAS, read_table
 
 SERIES = 40
@@ -72,3 +72,12 @@ def test_revisions_are_found_by_several_tasks(spark):
     found = vintage.revisions(responses(spark))
     assert {(r.change, r.old_value, r.new_value) for r in found.collect()} == {("revised", 11.0, 12.0)}
     assert found.count() == SERIES and tasks(found) > 1
+
+
+def test_staged_copies_have_small_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(staging, "PART_RECORDS", 10)
+    source = tmp_path / "source.csv"
+    source.write_text("a,b\n" + "".join(f'{i},"x\ny"\n' for i in range(35)))
+    assert [tuple(r) for r in staging.stage_sources(spark, {"s": str(source)}, str(tmp_path / "raw")).collect()] == [("s", 35, None)]
+    files = list((tmp_path / "raw" / "s_nyt").glob("*/part-*.csv"))
+    assert len(files) == 4

@@ -22,6 +22,8 @@ from tidystage.sources.tables import require_columns
 
 #: Downloads are cut into parts of about this size, which later jobs read side by side.
 PART_BYTES = 64 << 20
+#: Most records in a file of a copy that Spark writes. A record may span lines, so one task reads a whole file.
+PART_RECORDS = 500_000
 
 
 def read_url(url: str) -> Iterator[bytes]:
@@ -112,7 +114,7 @@ def stage_sources(spark: SparkSession, sources: Mapping[str, str], raw_dir: str,
                 copy = download(spark, uri, folder, read)
             else:
                 copy = f"{folder}/{uuid.uuid4().hex}"
-                read_text_csv(spark, uri).write.options(**CSV_WRITE).csv(copy)
+                read_text_csv(spark, uri).write.options(**CSV_WRITE, maxRecordsPerFile=PART_RECORDS).csv(copy)
             staged = read_text_csv(spark, copy)
             require_columns(staged.columns, list((columns or {}).get(name, [])), uri)
             rows = staged.count()

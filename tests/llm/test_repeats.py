@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from tests.llm.rows import documents, odd_texts, prose
-from tidystage.llm.repeats import LENGTH, without_repeats
+from tidystage.llm.repeats import LENGTH, repeated_spans, string_runs, without_repeats
 
 
 def expected(texts):
@@ -35,3 +37,14 @@ def test_spans(spark):
 
 def test_empty_table(spark):
     assert without_repeats(documents(spark, [])).collect() == []
+
+
+def test_phrases_in_other_company_are_not_compared_string_by_string(spark):
+    rng = random.Random(3)
+    phrase = prose(rng, 30)[:90]  # too short to be a repeat
+    texts = [prose(rng, 40) + phrase + prose(rng, 40) for _ in range(50)]
+    assert repeated_spans(documents(spark, texts)).count() == 0
+    found = [string_runs(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t)])) for t in texts]
+    parts, wholes = (np.concatenate([f[i] for f in found]) for i in (2, 3))
+    shared = np.isin(parts, [p for p, n in zip(*np.unique(parts, return_counts=True)) if n == 50])
+    assert shared.sum() >= 50 and len(np.unique(wholes[shared])) == shared.sum()

@@ -7,7 +7,8 @@ parts, and what is unique at one length is not looked at again:
    strings mostly share it, so a run of them is one row. Parts that occur once settle their runs.
 2. Runs with a repeated part are compared as a whole, with all the bytes that their strings cover.
    Of equal runs, all but the first are repeats throughout.
-3. Only where different runs share a part are single strings compared.
+3. Only where different runs share a part are single strings compared. Each reaches at least ``SIDE``
+   bytes beyond its part on one side, so runs that no other equals there need no comparison.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidystage.llm.texts import SpanHashes, read_documents, text_slices
-from tidystage.session import cut_lineage
+from tidystage.llm.texts import SpanHashes, mix, read_documents, text_slices
+from tidystage.session import stored
 
 LENGTH, PART = 100, 34
+SIDE = (LENGTH - PART) // 2
 
 
 def _least_parts(hashes: np.ndarray, span: int) -> np.ndarray:
@@ -38,9 +40,14 @@ def _least_parts(hashes: np.ndarray, span: int) -> np.ndarray:
 
 
 def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(row, start in the row, number of strings, part hash, hash of all bytes covered) of each run."""
+    """(row, place, part hash, hash of all bytes covered) of each run.
+
+    A place holds the start in the row, 7 bits for the part's distance from there, and 7 for the number of
+    strings. The last hash ends in 12 bits each for the bytes left and right of the part, 0 if no string
+    reaches ``SIDE`` bytes that way.
+    """
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     hashes = SpanHashes(data)
     parts = hashes.windows(PART)
     at = _least_parts(parts, LENGTH - PART + 1)
@@ -48,8 +55,14 @@ def string_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     starts = np.flatnonzero(np.arange(len(at)) + LENGTH <= offsets[row + 1])
     new = np.flatnonzero(np.diff(at[starts], prepend=-1) != 0)
     first, n = starts[new], np.diff(np.r_[new, len(starts)])
-    whole = SpanHashes(data, 1).of(first, first + n - 1 + LENGTH)
-    return row[first], first - offsets[row[first]], n, parts[at[first]].view(np.int64), whole.view(np.int64)
+    part, end = at[first], first + n - 1 + LENGTH
+    whole = mix(SpanHashes(data, 1).of(first, end) + n.astype(np.uint64)) >> np.uint64(24)
+    for start, reached in ((part - SIDE, part - first >= SIDE), (part + PART, end - part - PART >= SIDE)):
+        start = np.where(reached, start, 0)
+        side = np.where(reached, hashes.of(start, start + SIDE) % np.uint64(4095) + np.uint64(1), np.uint64(0))
+        whole = whole << np.uint64(12) | side
+    place = (first - offsets[row[first]]) << 14 | (part - first) << 7 | n
+    return row[first], place, parts[part].view(np.int64), whole.view(np.int64)
 
 
 def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -65,34 +78,47 @@ def repeated_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
             for part, data, offsets in text_slices(batch):
                 row, *columns = string_runs(data, offsets)
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), *map(pa.array, columns)],
-                                                 ["id", "start", "n", "part", "whole"])
+                                                 ["id", "place", "part", "whole"])
 
     def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_slices(batch):
                 runs = part.column("runs")
                 row = np.repeat(np.arange(part.num_rows), np.diff(runs.offsets.to_numpy()))
-                start, n = (runs.flatten().field(f).to_numpy() for f in ("start", "n"))
-                at = np.repeat(start, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                row = np.repeat(row, n)
+                place, left, right = (runs.flatten().field(f).to_numpy(zero_copy_only=False) for f in ("place", "left", "right"))
+                n = place & 127
+                k = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                before = np.repeat(place >> 7 & 127, n) - k  # bytes of the string before its part
+                wanted = ((before < SIDE) | np.repeat(left, n)) & ((LENGTH - PART - before < SIDE) | np.repeat(right, n))
+                row, at = np.repeat(row, n)[wanted], (np.repeat(place >> 14, n) + k)[wanted]
                 here = offsets[row] + at
                 codes = [pa.array(SpanHashes(data, k).of(here, here + LENGTH).view(np.int64)) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(row)), pa.array(at), *codes], ["id", "start", "x", "y"])
 
-    runs = rows.mapInArrow(list_runs, "id long, start long, n long, part long, whole long")
-    shared = runs.groupBy("part").count().where("count > 1").select("part")
-    runs = cut_lineage(runs.join(shared.hint("merge"), "part"))
-    place = F.struct("id", "start")
-    firsts = cut_lineage(runs.groupBy("part", "whole", "n").agg(F.min(place).alias("first")))
-    copies = runs.join(firsts, ["part", "whole", "n"]).where(place > F.col("first")).select(
-        "id", "start", (F.col("start") + F.col("n") - 1 + LENGTH).alias("end"))
-    unlike = firsts.groupBy("part").count().where("count > 1").select("part")
-    by_text = firsts.join(unlike, "part").groupBy(F.col("first.id").alias("id")).agg(
-        F.collect_list(F.struct(F.col("first.start").alias("start"), "n")).alias("runs"))
-    strings = cut_lineage(rows.join(by_text.hint("merge"), "id").mapInArrow(list_strings, "id long, start long, x long, y long"))
-    earliest = strings.groupBy("x", "y").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    single = strings.join(earliest, ["x", "y"]).where(place > F.col("first")).select("id", "start", (F.col("start") + LENGTH).alias("end"))
-    return copies.union(single)
+    def repeated(place: str, *same: str) -> Column:  # whether a row of equal columns ``same`` stands earlier
+        own = F.struct("id", place)
+        return own > F.first(own).over(Window.partitionBy(*same).orderBy("id", place))
+
+    def shared(side: Column) -> Column:  # whether another run with this part has the same bytes on a side
+        return (side > 0) & (F.count_if(~F.col("copy")).over(Window.partitionBy("part", side)) > 1)
+
+    # One shuffle settles the runs: what has no part in common with another is gone after it.
+    runs = rows.mapInArrow(list_runs, "id long, place long, part long, whole long")
+    by_part = Window.partitionBy("part")
+    left, right = F.shiftright("whole", 12).bitwiseAND(4095), F.col("whole").bitwiseAND(4095)
+    found = stored(runs.select("*", repeated("place", "part", "whole").alias("copy"),
+                               (F.min("whole").over(by_part) < F.max("whole").over(by_part)).alias("unlike"))
+                   .where("copy OR unlike").select("id", "place", "copy", shared(left).alias("left"), shared(right).alias("right"))
+                   .where("copy OR left OR right"))
+    start = F.shiftright("place", 14)
+    copies = found.where("copy").select("id", start.alias("start"), (start + F.col("place").bitwiseAND(127) - 1 + LENGTH).alias("end"))
+    by_text = found.where("NOT copy").groupBy("id").agg(F.collect_set(F.struct("place", "left", "right")).alias("runs"))
+    # All texts move by id once, for these strings and for whatever a caller then joins with the texts.
+    listed = rows.join(by_text.hint("merge"), "id", "left").withColumn("runs", F.coalesce("runs", F.array().cast(
+        "array<struct<place:bigint,left:boolean,right:boolean>>")))
+    strings = listed.mapInArrow(list_strings, "id long, start long, x long, y long")
+    single = strings.select("id", "start", repeated("start", "x", "y").alias("copy")).where("copy")
+    return copies.union(single.select("id", "start", (F.col("start") + LENGTH).alias("end")))
 
 
 def without_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

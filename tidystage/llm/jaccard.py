@@ -21,7 +21,7 @@ from tidystage.llm.components import components
 from tidystage.llm.shingles import (confirmed_links, may_be_close, parity_sketches, set_codes, shingle_sets, spokes,
                                    still_apart)
 from tidystage.llm.texts import mix, read_documents, text_slices
-from tidystage.session import cut_lineage
+from tidystage.session import cut_lineage, packed
 
 #: Ratio of the greatest to the smallest size in a class.
 CLASS_RATIO = 1.4
@@ -128,24 +128,25 @@ def similar_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
                 yield pa.RecordBatch.from_arrays([pa.array(subsets), pa.array(codes[owner])], ["subset", "code"])
 
     described = cut_lineage(rows.mapInArrow(describe, "id long, size long, code long, short array<long>, bits array<long>"))
-    firsts = described.where("size > 0").groupBy("code").agg(F.min("id").alias("first"))
-    one_each = described.where("size > 0").groupBy("code").agg(
-        F.any_value("size").alias("n"), F.any_value("short").alias("short"), F.any_value("bits").alias("bits"))
-    sketches = one_each.select("code", F.struct("n", "bits").alias("sketch"))
+    firsts = packed(described.where("size > 0").groupBy("code").agg(F.min("id").alias("first")))
     # One ordered pass finds the sets that share a subset, whatever their number, row by row.
     others = (rows.mapInArrow(enumerate_subsets, "subset long, code long").repartition("subset")
               .sortWithinPartitions("subset", "code").mapInArrow(_with_lead, "subset long, code long, lead long"))
-    others = cut_lineage(others)
-    members = others.select("subset", "code").union(others.select("subset", "lead").distinct())
+    others = packed(others, longs=3)
+    members = packed(others.select("subset", "code").union(others.select("subset", "lead").distinct()))
+    one_each = packed(described.where("size > 0").groupBy("code").agg(
+        F.any_value("size").alias("n"), F.any_value("short").alias("short"), F.any_value("bits").alias("bits"))
+        .join(members.select("code").distinct(), "code", "left_semi"), longs=F.size("short") + F.size("bits") + 2)
+    sketches = one_each.select("code", F.struct("n", "bits").alias("sketch"))
 
     def linked(pairs: DataFrame) -> DataFrame:
         return confirmed_links(rows, firsts, _close(pairs, sketches, percent), words, percent)
 
     links = linked(others.select(F.col("lead").alias("a"), F.col("code").alias("b")).distinct())
-    apart = cut_lineage(still_apart(members, links, "subset"))
+    apart = still_apart(members, links, "subset")
     links = links.union(linked(spokes(apart, "subset")))
-    apart = cut_lineage(still_apart(apart, links, "subset").join(one_each.select("code", "n", "short"), "code")
-                        .select("subset", "code", "root", "n", "short"))
+    apart = packed(still_apart(apart, links, "subset").join(one_each.select("code", "n", "short"), "code")
+                   .select("subset", "code", "root", "n", "short"), longs=F.size("short") + 4)
     rivals = apart.toDF("subset", "b", "other", "m", "other_short")
     pairs = (apart.join(rivals.hint("merge"), "subset").where("root < other").where(may_be_close(percent, SKETCH_BITS))
              .select(F.col("code").alias("a"), "b").distinct())

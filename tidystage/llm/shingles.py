@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidystage.llm.components import components
 from tidystage.llm.texts import LOWER, IdFilter, SpanHashes, mix, text_slices, word_bounds
-from tidystage.session import cut_lineage
+from tidystage.session import packed
 
 HASH_BITS = 44
 
@@ -67,8 +67,8 @@ def hubs(members: DataFrame, group: str) -> DataFrame:
     the fewest changes, shares most groups, so a comparison with it ties together what any other would.
     """
     times = members.groupBy("code").agg(F.count(F.lit(1)).alias("times"))
-    return members.join(times, "code").groupBy(group).agg(F.max(F.struct("times", "code")).alias("most")).select(
-        group, F.col("most.code").alias("hub"))
+    return packed(members.join(times, "code").groupBy(group).agg(F.max(F.struct("times", "code")).alias("most")).select(
+        group, F.col("most.code").alias("hub")))
 
 
 def spokes(members: DataFrame, group: str) -> DataFrame:
@@ -78,12 +78,12 @@ def spokes(members: DataFrame, group: str) -> DataFrame:
 
 
 def still_apart(members: DataFrame, links: DataFrame, group: str) -> DataFrame:
-    """(group, code, root) of the groups whose codes ``links`` don't all tie together."""
-    placed = cut_lineage(members.select(group, "code")
-                         .join(components(links).withColumnRenamed("node", "code"), "code", "left")
-                         .select(group, "code", F.coalesce("root", "code").alias("root")))
+    """(group, code, root) of the groups whose codes ``links`` don't all tie together, packed."""
+    placed = packed(members.select(group, "code")
+                    .join(components(links).withColumnRenamed("node", "code"), "code", "left")
+                    .select(group, "code", F.coalesce("root", "code").alias("root")), longs=3)
     split = placed.groupBy(group).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    return placed.join(split.select(group), group)
+    return packed(placed.join(split.select(group), group), longs=3)
 
 
 def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -93,7 +93,7 @@ def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words:
     compared for one partner of each first, then for the pairs that are still apart. Texts stay where
     they are: tasks list the sets of ids that pass a filter of fixed size, and joins leave out the others.
     """
-    pairs = cut_lineage(pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b"))
+    pairs = packed(pairs.join(firsts.toDF("a", "x"), "a").join(firsts.toDF("b", "y"), "b"), longs=4)
     wanted = IdFilter(pairs.select(F.explode(F.array("x", "y")).alias("id")))
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,15 +105,16 @@ def confirmed_links(rows: DataFrame, firsts: DataFrame, pairs: DataFrame, words:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(set_codes(row, shingles, part.num_rows)[1]), sets], ["id", "code", "shingles"])
 
-    sets = cut_lineage(rows.where("id IS NOT NULL").mapInArrow(list_shingles, "id long, code long, shingles array<long>"))
+    sets = packed(rows.where("id IS NOT NULL").mapInArrow(list_shingles, "id long, code long, shingles array<long>"),
+                  longs=F.size("shingles") + 2)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         sized = (pairs.join(sets.toDF("x", "a", "left").hint("merge"), ["x", "a"])
                  .join(sets.toDF("y", "b", "right").hint("merge"), ["y", "b"])
                  .select("a", "b", F.size("left").alias("m"), F.size("right").alias("n"),
                          F.size(F.array_intersect("left", "right")).alias("both")))
-        return cut_lineage(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent)
-                           .select("a", "b").distinct())
+        return packed(sized.where(F.col("both") * 100 >= (F.col("m") + F.col("n") - F.col("both")) * percent)
+                      .select("a", "b").distinct())
 
     links = confirmed(pairs.groupBy("b", "y").agg(F.min(F.struct("a", "x")).alias("least")).select("least.*", "b", "y"))
     roots = components(links)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidystage.plans import county, panel, vintage
-from tidystage.plans.store import finished_datasets
+from tidystage.plans.store import difference, finished_datasets
 from tidystage.sources import payloads, staging
 from tidystage.sources.tables import SCHEMAS, read_table
 
@@ -53,6 +53,14 @@ def test_store_builds_panels_in_parts(spark, sf0001, capsys):
     assert not sends_observations(finished_datasets(tables)["panels"].build(), capsys)
 
 
+def test_versions_are_compared_after_the_shuffle(spark, capsys):
+    rows = spark.range(9).selectExpr("id", "id / 2 AS half")
+    capsys.readouterr()
+    difference(rows, rows.where("id > 2")).explain()
+    before = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "Union" in before and "Aggregate" not in before
+
+
 def test_growth_is_computed_by_several_tasks(spark):
     rows = [(f"p{i}", "x", dt.date(2020, 1, d), 1.0 + d, 2.0, 3.0) for i in range(SERIES) for d in (1, 2)]
     panels = spark.createDataFrame(rows, "panel_id string, country string, date date, gdp double, females double, males double")

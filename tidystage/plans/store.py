@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidystage.operators.quality import guard
 from tidystage.plans import canopy, county, grants, panel, salaries
 from tidystage.plans.dictionary import panels_vintage
+from tidystage.session import spread
 from tidystage.sinks.files import list_files, make_file, remove_own
 
 
@@ -54,7 +55,8 @@ def finished_datasets(tables: Mapping[str, DataFrame]) -> dict[str, Dataset]:
 def difference(new: DataFrame, old: DataFrame | None, weight: str | None = None) -> DataFrame:
     """One row: ``rows`` of ``new``, and how many it ``added`` to and ``removed`` from ``old``, repeats counted.
 
-    Equal rows of both sides are added up with opposite signs, on the mappers already; nulls are equal.
+    Equal rows of both sides are added up with opposite signs; nulls are equal. Few rows repeat within a
+    version, so adding up before the shuffle would only fill the readers' memory.
     """
     columns = [c for c in new.columns if c != weight]
     n = (F.lit(1) if weight is None else F.col(weight)).cast("bigint")
@@ -62,7 +64,7 @@ def difference(new: DataFrame, old: DataFrame | None, weight: str | None = None)
     if old is not None:
         both = both.unionByName(old.select(*columns, F.lit(0).cast("bigint").alias("_new"), (-n).alias("_more")))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
-    return both.groupBy(*columns).agg(F.sum("_new").alias("_new"), F.sum("_more").alias("_more")).agg(
+    return spread(both, *columns).groupBy(*columns).agg(F.sum("_new").alias("_new"), F.sum("_more").alias("_more")).agg(
         total("_new").alias("rows"), total(F.greatest("_more", F.lit(0))).alias("added"),
         total(F.greatest(-F.col("_more"), F.lit(0))).alias("removed"))
 

@@ -26,7 +26,7 @@ from tidystage.llm.components import components
 from tidystage.llm.shingles import (HASH_BITS, confirmed_links, may_be_close, parity_sketches, set_codes,
                                    shingle_sets, spokes, still_apart)
 from tidystage.llm.texts import mix, read_documents, text_slices
-from tidystage.session import cut_lineage
+from tidystage.session import cut_lineage, packed
 
 REGISTERS = 384
 MANTISSA_BITS = 10
@@ -119,13 +119,13 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
     described = cut_lineage(rows.mapInArrow(
         describe, "id long, size long, code long, sketch array<long>, short array<long>, bands array<long>"))
     filled = described.where("size > 0 AND id IS NOT NULL")
-    firsts = cut_lineage(filled.groupBy("code").agg(F.min("id").alias("first")))
+    firsts = packed(filled.groupBy("code").agg(F.min("id").alias("first")))
     banded = filled.select(F.explode("bands").alias("band"), "code")
     shared = banded.groupBy("band").agg(F.min("code").alias("low"), F.max("code").alias("high")).where("low < high")
-    members = cut_lineage(banded.join(shared.select("band"), "band").distinct())
+    members = packed(banded.join(shared.select("band"), "band").distinct())
     wanted = firsts.join(members.select("code").distinct(), "code", "left_semi").select("code", F.col("first").alias("id"))
-    sketches = cut_lineage(filled.join(wanted, ["code", "id"]).select("code", F.col("size").alias("n"), "sketch", "short")
-                           .dropDuplicates(["code"]))
+    sketches = packed(filled.join(wanted, ["code", "id"]).select("code", F.col("size").alias("n"), "sketch", "short")
+                      .dropDuplicates(["code"]), longs=F.size("sketch") + F.size("short") + 2)
 
     def linked(pairs: DataFrame) -> DataFrame:
         equal = F.aggregate(F.zip_with("x", "y", _equal_registers), F.lit(0), lambda n, k: n + k)
@@ -136,7 +136,8 @@ def minhash_classes(docs: DataFrame, words: int = 5, percent: int = 80, id: str
         return confirmed_links(rows, firsts, close.select("a", "b"), words, percent)
 
     links = linked(spokes(members, "band"))
-    apart = cut_lineage(still_apart(members, links, "band").join(sketches, "code").select("band", "code", "root", "n", "short"))
+    apart = packed(still_apart(members, links, "band").join(sketches, "code").select("band", "code", "root", "n", "short"),
+                   longs=F.size("short") + 4)
     rivals = apart.toDF("band", "b", "other", "m", "other_short")
     pairs = (apart.join(rivals.hint("merge"), "band").where("root < other").where(may_be_close(percent, PARITY_BITS))
              .select(F.col("code").alias("a"), "b").distinct())
